@@ -41,4 +41,4 @@ def month_start(c: str | Column) -> Column:
 
 def epoch_millis_utc(c: str | Column) -> Column:
     """Milliseconds since 1970-01-01 UTC as the zone-less UTC wall time (negative allowed)."""
-    return F.timestampadd("MILLISECOND", _col(c).cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", _col(c).cast("long"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
