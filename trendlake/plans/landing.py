@@ -56,7 +56,7 @@ def bronze_price_pairs(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _one_snapshot(df: DataFrame, day: str, stamp: str = "extraction_at") -> DataFrame:
     rows = df.filter(F.col(stamp).startswith(day))
-    if rows.isEmpty():
+    if not day or rows.isEmpty():
         raise ValueError(f"no snapshot for {day}")
     return rows
 
@@ -86,8 +86,8 @@ def silver_search_interest(records: DataFrame, day: str, keywords: Sequence[str]
 
 def silver_pageviews(payloads: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """(typed items of one snapshot date, quarantined items whose date is not a real yyyyMMdd)."""
-    items = pageview_items_with_dates(payloads).filter(F.col("snapshot_date") == F.lit(day).cast("date"))
-    if items.isEmpty():
+    items = pageview_items_with_dates(payloads).filter(F.col("extraction_at").startswith(day))
+    if not day or items.isEmpty():
         raise ValueError(f"no snapshot for {day}")
     good = items.filter(F.col("day").isNotNull()).select(
         F.col("day").alias("date"),
@@ -159,7 +159,7 @@ def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str
 
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
     payloads = read_landed(spark, landed_dir, "pageview_payloads")
-    return silver_pageviews(payloads, day or latest_snapshot_with(payloads))[0]
+    return silver_pageviews(payloads, day or latest_snapshot_with(decode_pageviews(payloads)))[0]
 
 
 def build_long_run_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
