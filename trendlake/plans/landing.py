@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from trendlake.functions.stamps import bar_date, snapshot_date, stamp_instant
 from trendlake.operators.monthly import monthly_interest, monthly_views
 from trendlake.plans.histories import interest_history, pageview_history
 from trendlake.plans.panel import PANEL_KEYWORDS
-from trendlake.session import read_landed
+from trendlake.session import fresh_dir, read_landed
+from trendlake.sources.sinks import write_snapshots
 from trendlake.sources.payloads import (
     decode_pageviews,
     decode_price_pairs,
@@ -119,16 +121,32 @@ def long_run_history(payloads: DataFrame, years: int = 20, series: str | None =
     )
 
 
+def land_snapshots(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as dated snapshots under ``path`` and return a scan of the stored dataset."""
+    if write_snapshots(df, path) == 0 and not os.path.exists(path):
+        return df
+    return spark.read.parquet(path)
+
+
 def build_bronze_price_bars(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return bronze_price_bars(read_landed(spark, landed_dir, "price_bars"))
+    """Lands every bar into a fresh dated snapshot dataset and returns the stored rows."""
+    df = bronze_price_bars(read_landed(spark, landed_dir, "price_bars"))
+    return land_snapshots(spark, df, os.path.join(fresh_dir(spark, "bronze"), "price_bars"))
 
 
 def build_bronze_pageviews(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return bronze_pageviews(read_landed(spark, landed_dir, "pageview_payloads"))
+    """Lands every decoded pageview item into a fresh dated snapshot dataset and returns the stored rows."""
+    df = bronze_pageviews(read_landed(spark, landed_dir, "pageview_payloads"))
+    return land_snapshots(spark, df, os.path.join(fresh_dir(spark, "bronze"), "pageviews"))
 
 
 def build_bronze_price_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return bronze_price_pairs(read_landed(spark, landed_dir, "price_pair_payloads"))[0]
+    """Decoded long-run price pairs, written as Parquet with the rejected payload ids beside them."""
+    pairs, rejects = bronze_price_pairs(read_landed(spark, landed_dir, "price_pair_payloads"))
+    out = fresh_dir(spark, "bronze")
+    pairs.write.parquet(os.path.join(out, "price_pairs"))
+    rejects.write.parquet(os.path.join(out, "price_pair_rejects"))
+    return spark.read.parquet(os.path.join(out, "price_pairs"))
 
 
 def build_bronze_search_interest(spark: SparkSession, landed_dir: str) -> DataFrame:
