@@ -63,16 +63,26 @@ def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     return rounded_ratio(total, count, places).cast(MEASURE)
 
 
+def _cents(c: Column) -> Column:
+    """A 2-place measure as an integer number of hundredths."""
+    return (c.cast(MEASURE) * 100).cast("decimal(38,0)")
+
+
 def percent_change(current: Column, previous: Column) -> Column:
     """``(current - previous) / previous * 100`` on 2-place measures, to 2 places.
 
     The denominator is the signed previous value. NULL if either side is NULL or the
-    previous value is 0. Operands stay ``decimal(18,2)`` so the quotient keeps enough
-    places for the rounding to be exact.
+    previous value is 0. Computed on integer hundredths with an exact rounded division,
+    so no intermediate scale can move a value across a half.
     """
-    cur = current.cast(MEASURE)
-    prev = previous.cast(MEASURE)
-    return F.round(F.try_divide((cur - prev) * 100, prev), 2).cast(MEASURE)
+    cur, prev = _cents(current), _cents(previous)
+    return rounded_ratio((cur - prev) * 100, prev, 2).cast(MEASURE)
+
+
+def scaled_position(x: Column, lo: Column, hi: Column) -> Column:
+    """``(x - lo) / (hi - lo) * 100`` on 2-place measures, to 2 places; NULL when ``hi == lo``."""
+    xc, loc, hic = _cents(x), _cents(lo), _cents(hi)
+    return rounded_ratio((xc - loc) * 100, hic - loc, 2).cast(MEASURE)
 
 
 def pearson_from_sums(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, syy: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.numeric import MEASURE, pair_terms, pearson_from_sums, percent_change
+from trendlake.functions.numeric import MEASURE, pair_terms, pearson_from_sums, percent_change, scaled_position
 
 
 def _series(keys: Sequence[str]):
@@ -30,9 +30,7 @@ def minmax_normalize(df: DataFrame, columns: Mapping[str, str], keys: Sequence[s
         x = F.col(src).cast(MEASURE)
         lo = F.min(x).over(w)
         hi = F.max(x).over(w)
-        out = out.withColumn(
-            target, F.round(F.try_divide((x - lo) * 100, hi - lo), 2).cast(MEASURE)
-        )
+        out = out.withColumn(target, scaled_position(x, lo, hi))
     return out
 
 
