@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.stamps import snapshot_date
 
+#: Read-side NULL marker that never occurs in text, so an empty quoted field stays ''
+#: while an empty unquoted field (how NULL is written) still reads as NULL.
+NULL_SENTINEL = "\u0000"
 #: Parquet layout of bronze snapshots: zstd pages, row groups of 100,000 rows.
 SNAPSHOT_COMPRESSION = "zstd"
 SNAPSHOT_ROW_GROUP_ROWS = 100_000
@@ -100,6 +103,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_SENTINEL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
