@@ -2,6 +2,9 @@
 
 Bodies are parsed on the executors with ``from_json`` against explicit schemas, so a
 malformed body becomes NULL instead of failing the job, and rows stay distributed.
+Arrays are exploded with the ``_outer`` generators and the empty rows filtered after:
+a plain ``posexplode`` makes the optimizer add a ``size(from_json(body)) > 0`` filter
+below the scan, which parses every body twice.
 """
 
 from __future__ import annotations
@@ -43,8 +46,8 @@ def decode_pageviews(payloads: DataFrame) -> DataFrame:
         F.from_json("body", PAGEVIEW_BODY).getField("items").alias("items"),
     )
     items = parsed.select(
-        "payload_id", "extraction_at", F.posexplode("items").alias("item_index", "item")
-    )
+        "payload_id", "extraction_at", F.posexplode_outer("items").alias("item_index", "item")
+    ).filter(F.col("item_index").isNotNull())
     return items.select(
         "payload_id",
         F.col("item_index").cast("int").alias("item_index"),
@@ -93,8 +96,8 @@ def decode_price_pairs(payloads: DataFrame) -> DataFrame:
         F.from_json("body", PRICE_PAIR_BODY).getField("data").alias("data"),
     )
     pairs = parsed.select(
-        "payload_id", "series", "extraction_at", F.posexplode("data").alias("position", "pair")
-    )
+        "payload_id", "series", "extraction_at", F.posexplode_outer("data").alias("position", "pair")
+    ).filter(F.col("position").isNotNull())
     return pairs.select(
         "payload_id",
         "series",
@@ -130,8 +133,8 @@ def decode_news(payloads: DataFrame) -> DataFrame:
     )
     records = parsed.select(
         "payload_id", "query", "page", "extraction_at",
-        F.posexplode("records").alias("position", "r"),
-    )
+        F.posexplode_outer("records").alias("position", "r"),
+    ).filter(F.col("position").isNotNull())
     titled = records.filter(F.col("r.title").isNotNull() & (F.col("r.title") != ""))
     return titled.select(
         "payload_id",
