@@ -211,3 +211,20 @@ def test_date_dimension(spark):
     assert dim.count() == 18628
     r = dim.filter(F.col("date") == D("2024-05-05")).collect()[0]
     assert (r.day_of_week, r.is_weekend, r.month_name, r.quarter) == (7, True, "May      ", 2)
+
+
+def test_rescale_chain_links_fetches(spark):
+    from trendlake.operators.rescale import rescale_chain
+
+    frame = "2015-01-01 2024-01-01"
+    rows = []
+    # made-up fetches: the middle one is on half the newest scale, the oldest on a quarter
+    for stamp, factor, months in [("2022-01-01T00:00:00+00:00", 4, (1, 2, 3)),
+                                  ("2023-01-01T00:00:00+00:00", 2, (2, 3, 4)),
+                                  ("2024-01-01T00:00:00+00:00", 1, (3, 4, 5))]:
+        for m in months:
+            rows.append(("k", "", dt.datetime(2015, m, 1), 80 // factor, False, frame, stamp))
+    rows.append(("k", "", dt.datetime(2015, 5, 1), 10, False, "today 3-m", "2024-02-01T00:00:00+00:00"))
+    recs = spark.createDataFrame(rows, "keyword string, geo string, date timestamp_ntz, interest bigint, isPartial boolean, timeframe string, extraction_at string")
+    got = {r.date.month: (r.interest, r.scale_factor, r.fetches) for r in rescale_chain(recs).collect()}
+    assert got == {1: (80.0, 4.0, 1), 2: (80.0, 2.0, 2), 3: (80.0, 1.0, 3), 4: (80.0, 1.0, 2), 5: (80.0, 1.0, 1)}

@@ -56,3 +56,10 @@ def build_upsert_search_interest(spark: SparkSession, landed_dir: str) -> DataFr
 def build_upsert_pageviews(spark: SparkSession, landed_dir: str) -> DataFrame:
     """One current row per pageview series and date, latest payload winning."""
     return pageview_history(spark, landed_dir)
+
+
+def build_interest_rescale_chain(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each keyword and geo's full-history fetches chain-linked onto the newest fetch's scale."""
+    from trendlake.operators.rescale import rescale_chain
+
+    return rescale_chain(read_landed(spark, landed_dir, "interest_records"))
