@@ -11,6 +11,7 @@ from pathlib import Path
 
 
 def reference_sql() -> dict[str, str]:
-    """Reference SQL of the jobs that have it, keyed by job name."""
+    """Reference SQL of the batch and streaming jobs that have it, keyed by job name."""
     here = Path(__file__).parent
-    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
+    folders = (here, here.parent / "streaming")
+    return {p.stem: p.read_text() for folder in folders for p in sorted(folder.glob("*.sql"))}
