@@ -58,7 +58,7 @@ def golden(spark):
 
 
 def test_panel_rows(golden):
-    rows = golden.collect()
+    rows = golden.orderBy("month").collect()
     assert [r.month for r in rows] == [d("2024-01-01"), d("2024-02-01"), d("2024-03-01"), d("2024-05-01"), d("2024-06-01")]
     got = [(str(r.oil_avg_usd), str(r.oil_min_usd), str(r.oil_max_usd), str(r.google_interest_all),
             r.wiki_views_total, str(r.oil_normalized), str(r.wiki_normalized)) for r in rows]

@@ -94,7 +94,7 @@ def monthly_panel(
         "google_interest_all", *names,
         F.col("wiki_views_total").cast("bigint").alias("wiki_views_total"),
         "wiki_views_avg_daily", "oil_normalized", "wiki_normalized",
-    ).orderBy("month")
+    )
 
 
 def panel_metrics(keywords: Sequence[str] = PANEL_KEYWORDS) -> dict[str, str]:
@@ -163,20 +163,24 @@ def panel_month_coverage(price_m: DataFrame, interest_m: DataFrame, views_m: Dat
     return out.select(*on, "has_price", "has_interest", "has_views", "in_calendar", "in_panel").orderBy(*on)
 
 
-def build_monthly_panel(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Flagship monthly fact from the landed tables with the default series."""
+def _panel(spark: SparkSession, landed_dir: str) -> DataFrame:
     return monthly_panel(spark, price_history(spark, landed_dir), interest_history(spark, landed_dir),
                          pageview_history(spark, landed_dir))
 
 
+def build_monthly_panel(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Flagship monthly fact from the landed tables with the default series, ordered by month."""
+    return _panel(spark, landed_dir).orderBy("month")
+
+
 def build_event_impact(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Spike events of the flagship panel's seven measures."""
-    return event_impact(build_monthly_panel(spark, landed_dir), panel_metrics())
+    return event_impact(_panel(spark, landed_dir), panel_metrics())
 
 
 def build_correlation_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Rolling 3, 6 and 12-row correlations of the flagship panel's price with its other measures."""
-    return correlation_stats(build_monthly_panel(spark, landed_dir), "oil_avg_usd", panel_correlation_measures())
+    return correlation_stats(_panel(spark, landed_dir), "oil_avg_usd", panel_correlation_measures())
 
 
 def build_panel_month_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:

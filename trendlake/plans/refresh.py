@@ -79,7 +79,8 @@ def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFr
     counts.append(("silver.dim_date", n))
 
     gold_dir = os.path.join(root, "gold")
-    panel, n = _replace(monthly_panel(spark, prices, interest, views), os.path.join(gold_dir, "fact_monthly_panel"))
+    panel, n = _replace(monthly_panel(spark, prices, interest, views).orderBy("month"),
+                        os.path.join(gold_dir, "fact_monthly_panel"))
     counts.append(("gold.fact_monthly_panel", n))
     _, n = _replace(event_impact(panel, panel_metrics()), os.path.join(gold_dir, "fact_event_impact"))
     counts.append(("gold.fact_event_impact", n))
