@@ -24,11 +24,11 @@ def stack_metrics(df: DataFrame, ids: Sequence[str], metrics: Mapping[str, str],
             F.lit(name).alias("metric"),
             F.col(src).cast(MEASURE).alias("current_value"),
             F.col(f"{prev_prefix}{src}").cast(MEASURE).alias("prev_value"),
-            percent_change(F.col(src), F.col(f"{prev_prefix}{src}")).alias("pct_change"),
         )
         for name, src in metrics.items()
     ]
-    return df.select(*ids, F.inline(F.array(*structs)))
+    stacked = df.select(*ids, F.inline(F.array(*structs)))
+    return stacked.withColumn("pct_change", percent_change(F.col("current_value"), F.col("prev_value")))
 
 
 def threshold_events(changes: DataFrame, threshold: float = DEFAULT_THRESHOLD, change: str = "pct_change") -> DataFrame:

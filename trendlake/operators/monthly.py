@@ -90,20 +90,23 @@ def monthly_interest(
     mean is rounded half away from zero from its exact sum and count.
     """
     names = list(names) if names is not None else [slug(k) for k in keywords]
-    aggs = [exact_mean(F.sum("interest"), F.count("interest")).alias(all_name)]
-    for kw, name in zip(keywords, names):
+    aggs = [F.sum("interest").alias("_s0"), F.count("interest").alias("_n0")]
+    for i, kw in enumerate(keywords, start=1):
         hit = F.when(F.col("keyword") == F.lit(kw), F.col("interest"))
-        aggs.append(exact_mean(F.sum(hit), F.count(hit)).alias(name))
-    return series.groupBy(*keys, month_start("date").alias("month")).agg(*aggs)
+        aggs += [F.sum(hit).alias(f"_s{i}"), F.count(hit).alias(f"_n{i}")]
+    sums = series.groupBy(*keys, month_start("date").alias("month")).agg(*aggs)
+    means = [exact_mean(F.col("_s0"), F.col("_n0")).alias(all_name)]
+    means += [exact_mean(F.col(f"_s{i}"), F.col(f"_n{i}")).alias(name) for i, name in enumerate(names, start=1)]
+    return sums.select(*keys, "month", *means)
 
 
 def monthly_views(views: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key and month: reported items, total views and their mean to 2 places."""
-    return views.groupBy(*keys, month_start("date").alias("month")).agg(
+    sums = views.groupBy(*keys, month_start("date").alias("month")).agg(
         F.count("views").alias("items"),
         F.sum("views").alias("views_total"),
-        exact_mean(F.sum("views"), F.count("views")).alias("views_avg"),
     )
+    return sums.withColumn("views_avg", exact_mean(F.col("views_total"), F.col("items")))
 
 
 def interest_sums(series: DataFrame, keys: Sequence[str]) -> DataFrame:

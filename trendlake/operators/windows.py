@@ -25,13 +25,16 @@ def minmax_normalize(df: DataFrame, columns: Mapping[str, str], keys: Sequence[s
     Minimum and maximum are over the whole series; NULL for a flat series or a NULL value.
     """
     w = _series(keys)
-    out = df
-    for src, target in columns.items():
-        x = F.col(src).cast(MEASURE)
-        lo = F.min(x).over(w)
-        hi = F.max(x).over(w)
-        out = out.withColumn(target, scaled_position(x, lo, hi))
-    return out
+    bounds = {}
+    for i, src in enumerate(columns):
+        bounds[f"_lo{i}"] = F.min(F.col(src).cast(MEASURE)).over(w)
+        bounds[f"_hi{i}"] = F.max(F.col(src).cast(MEASURE)).over(w)
+    out = df.withColumns(bounds)
+    scaled = {
+        target: scaled_position(F.col(src), F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+        for i, (src, target) in enumerate(columns.items())
+    }
+    return out.withColumns(scaled).drop(*bounds)
 
 
 def previous_values(df: DataFrame, time: str, columns: Sequence[str], keys: Sequence[str] = (), prefix: str = "prev_") -> DataFrame:
@@ -52,19 +55,22 @@ def rolling_correlation(
     window: int,
     keys: Sequence[str] = (),
 ) -> list[Column]:
-    """Columns of Pearson r between ``anchor`` and each ``{source: target}`` over the last ``window`` rows.
+    """Window sums behind Pearson r of ``anchor`` with each ``{source: target}`` over the last ``window`` rows.
 
-    Returns expressions to place in one ``select`` so frames of several widths share one
-    exchange and one sort. Pairs with a NULL are skipped; fewer than two pairs or a
-    constant side give NULL. Sums are exact decimals.
+    Returns named window columns (count and exact decimal sums of x, y, xy, x², y² over
+    pairs without a NULL) to place in one ``select``, so frames of several widths share
+    one exchange and one sort; :func:`correlation_from_window_sums` turns them into r.
     """
     base = Window.partitionBy(*keys).orderBy(time) if keys else Window.orderBy(time)
     w = base.rowsBetween(1 - window, 0)
     cols = []
     for src, target in others.items():
         t = pair_terms(F.col(anchor), F.col(src), "p")
-        sums = {k: F.sum(v).over(w) for k, v in t.items()}
-        cols.append(
-            pearson_from_sums(sums["p_n"], sums["p_x"], sums["p_y"], sums["p_xy"], sums["p_xx"], sums["p_yy"]).alias(target)
-        )
+        cols.extend(F.sum(v).over(w).alias(f"{target}__{window}{k[1:]}") for k, v in t.items())
     return cols
+
+
+def correlation_from_window_sums(target: str, window: int) -> Column:
+    """Pearson r from the window sums named by :func:`rolling_correlation`."""
+    name = f"{target}__{window}"
+    return pearson_from_sums(*(F.col(f"{name}_{s}") for s in ("n", "x", "y", "xy", "xx", "yy")))

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from trendlake.functions.numeric import MEASURE
 from trendlake.operators.events import label_events, stack_metrics, threshold_events
 from trendlake.operators.monthly import calendar_months, monthly_interest, monthly_price_stats, monthly_views, slug
-from trendlake.operators.windows import minmax_normalize, previous_values, rolling_correlation
+from trendlake.operators.windows import (
+    correlation_from_window_sums,
+    minmax_normalize,
+    previous_values,
+    rolling_correlation,
+)
 from trendlake.plans.histories import interest_history, pageview_history, price_history, view_series
 
 #: Default series of the flagship panel: the benchmark crude ticker, four tracked
@@ -126,18 +131,14 @@ def correlation_stats(panel: DataFrame, anchor: str, others: dict[str, str],
     All frames are computed in one ``select`` (one exchange, one sort) and then
     unstacked with ``inline``.
     """
-    framed = {}
-    per_window = []
-    for w in windows:
-        cols = rolling_correlation(panel, "month", anchor, others, w, keys)
-        for target, col in zip(others.values(), cols):
-            framed[f"{target}__{w}"] = col
-        per_window.append(
-            F.struct(F.lit(w).cast("int").alias("window_months"),
-                     *[F.col(f"{t}__{w}").alias(t) for t in others.values()])
-        )
-    with_frames = panel.select(*keys, "month", *[c.alias(n) for n, c in framed.items()])
-    wide = with_frames.select(*keys, "month", F.inline(F.array(*per_window)))
+    sums = [c for w in windows for c in rolling_correlation(panel, "month", anchor, others, w, keys)]
+    with_sums = panel.select(*keys, "month", *sums)
+    per_window = [
+        F.struct(F.lit(w).cast("int").alias("window_months"),
+                 *[correlation_from_window_sums(t, w).alias(t) for t in others.values()])
+        for w in windows
+    ]
+    wide = with_sums.select(*keys, "month", F.inline(F.array(*per_window)))
     return wide.orderBy(*keys, "month", "window_months")
 
 
