@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.operators.shaping import select_series
 from trendlake.plans.histories import interest_history
 from trendlake.plans.landing import long_run_history
 from trendlake.plans.news import EXTRACT_QUERY, news_extract
@@ -25,10 +26,7 @@ LONG_RUN_YEARS = 20
 def interest_extract(history: DataFrame, keyword: str = EXTRACT_KEYWORD, geo: str = "",
                      start: str = EXTRACT_START, end: str = EXTRACT_END) -> DataFrame:
     """One keyword's worldwide series from its latest full fetch, ``date`` and a column named by the keyword."""
-    rows = history.filter(
-        (F.col("keyword") == keyword) & (F.col("geo") == geo)
-        & (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") <= F.lit(end).cast("date"))
-    )
+    rows = select_series(history.filter(F.col("geo") == geo), "keyword", [keyword], start, end)
     return rows.select("date", F.col("interest").alias(keyword)).orderBy("date")
 
 

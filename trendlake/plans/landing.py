@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.numeric import clean_double
 from trendlake.functions.stamps import bar_date, snapshot_date, stamp_instant
 from trendlake.operators.monthly import monthly_interest, monthly_views
+from trendlake.operators.shaping import align_series, select_series, trailing_years
 from trendlake.plans.histories import interest_history, pageview_history
 from trendlake.plans.panel import PANEL_KEYWORDS
 from trendlake.session import fresh_dir, read_landed
@@ -39,8 +40,8 @@ def bronze_search_interest(records: DataFrame, keywords: Sequence[str] = PANEL_K
     are NULL and a keyword without records gives an all-NULL column. ``isPartial`` is
     dropped but its rows stay. A repeated (keyword, stamp, date) keeps its largest value.
     """
-    mine = records.filter((F.col("geo") == geo) & F.col("keyword").isin(*keywords))
-    wide = mine.groupBy("extraction_at", "date").pivot("keyword", list(keywords)).agg(F.max("interest"))
+    mine = select_series(records.filter(F.col("geo") == geo), "keyword", keywords)
+    wide = align_series(mine, "date", "keyword", "interest", keywords, keys=("extraction_at",))
     return wide.select(
         "date", *[F.col(f"`{k}`") for k in keywords], "extraction_at",
         snapshot_date("extraction_at").alias("snapshot_date"),
@@ -115,10 +116,7 @@ def long_run_history(payloads: DataFrame, years: int = 20, series: str | None =
     )
     chosen = valid.join(latest, ["series", "payload_id"], "left_semi")
     pairs = decode_price_pairs(chosen)
-    last_year = pairs.groupBy("payload_id").agg(F.max(F.year("date")).alias("y"))
-    return pairs.join(last_year, "payload_id").filter(F.year("date") > F.col("y") - years).select(
-        "series", "date", "price_usd"
-    )
+    return trailing_years(pairs, "date", years, keys=("payload_id",)).select("series", "date", "price_usd")
 
 
 def land_snapshots(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from trendlake.functions.text import spike_label, spike_type
 from trendlake.operators.events import threshold_events
 from trendlake.operators.monthly import monthly_price_stats
 from trendlake.operators.windows import minmax_normalize, previous_values, with_percent_change
+from trendlake.operators.shaping import edge_rows
 from trendlake.plans.histories import price_history
 from trendlake.session import read_landed
 
@@ -83,12 +84,8 @@ def correlation_vs_benchmark(stats: DataFrame, benchmark: str = BENCHMARK_TICKER
 
 def latest_bars(history: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recent bars of every ticker, ``recency`` 1 for the latest."""
-    w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    return (
-        history.select("ticker", "date", "close", F.row_number().over(w).alias("recency"))
-        .filter(F.col("recency") <= n)
-        .select("ticker", F.col("recency").cast("int").alias("recency"), "date", "close")
-    )
+    last = edge_rows(history.select("ticker", "date", "close"), "date", n, last=True, keys=("ticker",))
+    return last.select("ticker", F.col("position").cast("int").alias("recency"), "date", "close")
 
 
 def forward_fill_weekdays(history: DataFrame) -> DataFrame:

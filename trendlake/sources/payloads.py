@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.stamps import epoch_millis_utc, snapshot_date
+from trendlake.operators.shaping import require_text
 
 PAGEVIEW_ITEM = (
     "struct<project:string, article:string, granularity:string, timestamp:string,"
@@ -135,8 +136,7 @@ def decode_news(payloads: DataFrame) -> DataFrame:
         "payload_id", "query", "page", "extraction_at",
         F.posexplode_outer("records").alias("position", "r"),
     ).filter(F.col("position").isNotNull())
-    titled = records.filter(F.col("r.title").isNotNull() & (F.col("r.title") != ""))
-    return titled.select(
+    return require_text(records.select(
         "payload_id",
         (F.col("position") + 1).cast("int").alias("position"),
         "query",
@@ -147,4 +147,4 @@ def decode_news(payloads: DataFrame) -> DataFrame:
         F.col("r.link").alias("link"),
         F.col("r.desc").alias("desc"),
         "extraction_at",
-    )
+    ), "title")

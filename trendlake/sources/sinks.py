@@ -113,3 +113,26 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a relational table whole with the frame's rows."""
     df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+
+def materialize_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Ensure the table's namespace exists, replace the table with the frame and return a scan of it.
+
+    ``path`` stores the table outside the warehouse folder (an external table), which is
+    how shared storage is named on a cluster.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    writer = df.write.mode("overwrite")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
+def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None,
+               url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read chosen columns of a catalog table, or of a relational table over JDBC when ``url`` is given."""
+    df = spark.read.jdbc(url, name, properties=properties or {}) if url else spark.table(name)
+    return df.select(*columns) if columns else df
