@@ -103,10 +103,14 @@ def latest_interest_fetch(records: DataFrame, prefix: str = "2015-01-01 ") -> Da
         F.max(F.struct(stamp_instant("extraction_at").alias("at"), F.col("extraction_at"))).alias("w")
     ).select("keyword", "geo", F.col("w.extraction_at").alias("extraction_at"))
     kept = full.join(latest, ["keyword", "geo", "extraction_at"], "inner")
-    return kept.groupBy("keyword", "geo", bar_date("date").alias("date")).agg(
+    # Only one stamp per series survives the join, so grouping by it as well changes
+    # nothing but lets a shuffled join's partitioning serve the aggregation too.
+    per_date = kept.groupBy("keyword", "geo", "extraction_at", bar_date("date").alias("date")).agg(
         F.max("interest").alias("interest"),
         F.bool_or("isPartial").alias("is_partial"),
-        F.max(stamp_instant("extraction_at")).alias("extraction_at"),
+    )
+    return per_date.select(
+        "keyword", "geo", "date", "interest", "is_partial", stamp_instant("extraction_at").alias("extraction_at")
     )
 
 
