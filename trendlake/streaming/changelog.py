@@ -22,25 +22,44 @@ def landed_stream(spark: SparkSession, landed_dir: str, name: str, files_per_bat
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(landed_dir)
 
 
-def log_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``; a replay replaces it, never duplicates."""
+def log_batch(df: DataFrame, path: str, batch_id: int, buckets_of: str | None = None, buckets: int = 64) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``; a replay replaces it, never duplicates.
+
+    With ``buckets_of``, rows are also partitioned by a hash bucket of that column, so
+    readers that need only some keys scan only their buckets.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    parts = ["batch_id"]
+    if buckets_of is not None:
+        out = out.withColumn("bucket", key_bucket(F.col(buckets_of), buckets))
+        parts = ["bucket", "batch_id"]
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The latest logged row of every key (by ``batch_id``), without the ``batch_id`` column."""
+def key_bucket(c, buckets: int = 64):
+    """Stable hash bucket of a key column."""
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
+                 buckets: Sequence[int] | None = None) -> DataFrame:
+    """The latest logged row of every key (by ``batch_id``), without the log's own columns.
+
+    ``buckets`` limits the scan to those hash buckets (partition pruning).
+    """
     if not os.path.exists(path) and "://" not in path:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != "batch_id"]
+    if buckets is not None and "bucket" in log.columns:
+        log = log.filter(F.col("bucket").isin(*buckets))
+    cols = [c for c in log.columns if c not in ("batch_id", "bucket")]
     latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, [*keys, "batch_id"]).select(*cols)
 

@@ -14,7 +14,14 @@ from trendlake.operators.monthly import monthly_price_stats
 from trendlake.plans.landing import PRICE_BAR_COLUMNS
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
 from trendlake.session import fresh_dir
-from trendlake.streaming.changelog import current_rows, for_each_batch, landed_stream, log_batch, run_until_caught_up
+from trendlake.streaming.changelog import (
+    current_rows,
+    for_each_batch,
+    key_bucket,
+    landed_stream,
+    log_batch,
+    run_until_caught_up,
+)
 
 MERGED_KEYS = ("ticker", "date")
 MERGED_SCHEMA = (
@@ -69,10 +76,12 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
     changes_path = os.path.join(root, "alert_changes")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        log_batch(changed, merged_path, batch_id)
+        log_batch(changed, merged_path, batch_id, buckets_of="ticker")
         if not derive:
             return
-        merged = current_rows(spark, merged_path, MERGED_KEYS)
+        # Only the buckets of tickers touched by this batch are re-read (at most 64 values).
+        touched_buckets = [r[0] for r in changed.select(key_bucket(F.col("ticker"))).distinct().collect()]
+        merged = current_rows(spark, merged_path, MERGED_KEYS, buckets=touched_buckets)
         touched = changed.select("ticker", month_start("date").alias("month")).distinct()
         stats = monthly_price_stats(merged.join(touched.select("ticker").distinct(), "ticker", "left_semi"))
         log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id)
