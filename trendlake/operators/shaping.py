@@ -51,8 +51,11 @@ def trailing_years(df: DataFrame, time: str, years: int = 20, keys: Sequence[str
     aggregate joined back on the keys.
     """
     if not keys:
-        last_year = df.agg(F.max(F.year(time)).alias("_y"))
-        return df.join(F.broadcast(last_year), F.year(time) > F.col("_y") - years).drop("_y")
+        # One series: its last year is a one-row aggregate, broadcast on a constant key.
+        last_year = df.agg(F.max(F.year(time)).alias("_y")).withColumn("_one", F.lit(1))
+        tagged = df.withColumn("_one", F.lit(1))
+        joined = tagged.join(F.broadcast(last_year), "_one")
+        return joined.filter(F.year(time) > F.col("_y") - years).drop("_y", "_one")
     last = df.groupBy(*keys).agg(F.max(F.year(time)).alias("_y"))
     return df.join(last, list(keys)).filter(F.year(time) > F.col("_y") - years).drop("_y")
 

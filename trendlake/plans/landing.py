@@ -28,8 +28,13 @@ from trendlake.sources.payloads import (
 PRICE_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "extraction_at")
 
 
-def bronze_price_bars(bars: DataFrame) -> DataFrame:
-    """Every landed bar as given (repeats and NaN kept), plus its local ``snapshot_date``."""
+def bronze_price_bars(bars: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Every landed bar as given (repeats and NaN kept), plus its local ``snapshot_date``.
+
+    ``tickers`` optionally keeps only those instruments (the filter reaches the scan).
+    """
+    if tickers is not None:
+        bars = select_series(bars, "ticker", tickers, time="date") if tickers else bars.limit(0)
     return bars.select(*PRICE_BAR_COLUMNS, snapshot_date("extraction_at").alias("snapshot_date"))
 
 
@@ -40,6 +45,8 @@ def bronze_search_interest(records: DataFrame, keywords: Sequence[str] = PANEL_K
     are NULL and a keyword without records gives an all-NULL column. ``isPartial`` is
     dropped but its rows stay. A repeated (keyword, stamp, date) keeps its largest value.
     """
+    if not keywords:
+        return records.select("date", "extraction_at", snapshot_date("extraction_at").alias("snapshot_date")).limit(0)
     mine = select_series(records.filter(F.col("geo") == geo), "keyword", keywords)
     wide = align_series(mine, "date", "keyword", "interest", keywords, keys=("extraction_at",))
     return wide.select(
