@@ -20,13 +20,15 @@ def gap_free_numbers(df: DataFrame, groups: Sequence[str], order: Sequence[str |
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     keys = [F.col(g) for g in groups] + order_cols
     ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    counts = ranged.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    local = Window.partitionBy("_slice", *groups).orderBy(*order_cols)
+    # The slice id is written once into the window's shuffle; the per-slice counts and
+    # the numbered rows both read that same materialised exchange, so they always agree.
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    counts = numbered.groupBy("_slice", *groups).agg(F.max("_local").alias("_n"))
     earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select("_slice", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_slice", *groups).orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
     return (
         numbered.join(offsets, ["_slice", *groups])
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
