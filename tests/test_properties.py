@@ -66,3 +66,17 @@ def test_exact_percent_change_and_scaling(spark, triples):
         assert r.p == (None if b == 0 else _round2((a - b) * 100 / b))
         lo, hi = min(b, c), max(b, c)
         assert r.s == (None if hi == lo else _round2((a - lo) * 100 / (hi - lo)))
+
+
+def test_keyed_monthly_stats_equal_per_key_runs(spark, small_dir):
+    from trendlake.operators.monthly import monthly_price_stats
+    from trendlake.plans.histories import price_history
+
+    history = price_history(spark, small_dir).cache()
+    keyed = monthly_price_stats(history)
+    tickers = [r.ticker for r in history.select("ticker").distinct().orderBy("ticker").limit(3).collect()]
+    for t in tickers:
+        one = monthly_price_stats(history.filter(F.col("ticker") == t), keys=()).select(F.lit(t).alias("ticker"), "*")
+        mine = keyed.filter(F.col("ticker") == t)
+        assert one.exceptAll(mine).count() == 0 and mine.exceptAll(one).count() == 0
+    history.unpersist()
