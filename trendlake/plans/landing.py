@@ -159,7 +159,10 @@ def build_bronze_search_interest(spark: SparkSession, landed_dir: str) -> DataFr
 
 
 def build_pageview_payload_quarantine(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return pageview_rejects(read_landed(spark, landed_dir, "pageview_payloads"))
+    """Writes the payloads that yield no items, with the reason, to a fresh quarantine table."""
+    path = os.path.join(fresh_dir(spark, "quarantine"), "pageview_payloads")
+    pageview_rejects(read_landed(spark, landed_dir, "pageview_payloads")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_snapshot_with(df: DataFrame) -> str:
@@ -181,8 +184,13 @@ def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str
 
 
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
+    """Types one snapshot date's pageview items into a fresh silver table, quarantining impossible dates."""
     payloads = read_landed(spark, landed_dir, "pageview_payloads")
-    return silver_pageviews(payloads, day or latest_snapshot_with(decode_pageviews(payloads)))[0]
+    good, bad = silver_pageviews(payloads, day or latest_snapshot_with(decode_pageviews(payloads)))
+    out = fresh_dir(spark, "silver")
+    good.write.parquet(os.path.join(out, "ev_wiki_trends"))
+    bad.write.parquet(os.path.join(out, "ev_wiki_trends_quarantine"))
+    return spark.read.parquet(os.path.join(out, "ev_wiki_trends"))
 
 
 def build_long_run_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:

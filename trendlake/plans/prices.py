@@ -8,6 +8,8 @@ raw landings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trendlake.operators.monthly import monthly_price_stats
 from trendlake.operators.windows import minmax_normalize, previous_values, with_percent_change
 from trendlake.operators.shaping import edge_rows
 from trendlake.plans.histories import price_history
-from trendlake.session import read_landed
+from trendlake.session import fresh_dir, read_landed
 
 BENCHMARK_TICKER = "XBR1=F"
 
@@ -287,9 +289,21 @@ def build_extract_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
     return extract_profile(read_landed(spark, landed_dir, "price_bars"))
 
 
+def validate_bars(bars: DataFrame, out_dir: str) -> DataFrame:
+    """Write failing bars with reasons to ``out_dir``/quarantine and passing bars to ``out_dir``/passed.
+
+    Returns a scan of the quarantine. Both sides come from one check expression, so
+    every input row lands in exactly one of them.
+    """
+    passing, failing = split_valid_bars(bars)
+    failing.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    passing.write.mode("overwrite").parquet(os.path.join(out_dir, "passed"))
+    return bars.sparkSession.read.parquet(os.path.join(out_dir, "quarantine"))
+
+
 def build_price_bar_validation(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Failing landed bars with their reasons (the quarantine side of the split)."""
-    return split_valid_bars(read_landed(spark, landed_dir, "price_bars"))[1]
+    """Routes landed bars to a quarantine (with reasons) or on to silver; returns the quarantine."""
+    return validate_bars(read_landed(spark, landed_dir, "price_bars"), fresh_dir(spark, "bar-validation"))
 
 
 def latest_snapshot_dates(bars: DataFrame, n: int = 2) -> list[str]:
