@@ -19,7 +19,7 @@ from trendlake.functions.calendar import (
     iso_day_of_week,
     month_name,
 )
-from trendlake.functions.numeric import MEASURE, exact_mean, mean_of_prices, round_measure
+from trendlake.functions.numeric import exact_mean, mean_of_prices, round_measure
 from trendlake.functions.stamps import month_start
 
 
@@ -115,14 +115,3 @@ def interest_sums(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("interest").alias("interest_sum"), F.count("interest").alias("interest_n")
     )
 
-
-__all__ = [
-    "MEASURE",
-    "calendar_months",
-    "date_dimension",
-    "interest_sums",
-    "monthly_interest",
-    "monthly_price_stats",
-    "monthly_views",
-    "slug",
-]

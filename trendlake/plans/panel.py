@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.numeric import MEASURE
 from trendlake.operators.events import label_events, stack_metrics, threshold_events
 from trendlake.operators.monthly import calendar_months, monthly_interest, monthly_price_stats, monthly_views, slug
 from trendlake.operators.windows import (
@@ -191,5 +190,3 @@ def build_panel_month_coverage(spark: SparkSession, landed_dir: str) -> DataFram
     )
     return panel_month_coverage(price_m, interest_m, views_m, spark)
 
-
-__all__ = ["MEASURE"]

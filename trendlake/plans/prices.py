@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.calendar import is_weekday, next_weekday, previous_weekday, weekdays_before
-from trendlake.functions.numeric import MEASURE, clean_double, pearson_from_sums, pair_terms, round_measure
+from trendlake.functions.numeric import MEASURE, clean_double, pair_terms, pearson_from_sums
 from trendlake.functions.stamps import bar_date, month_start, snapshot_date, stamp_instant
-from trendlake.functions.text import spike_label, spike_type
+from trendlake.functions.text import spike_label
 from trendlake.operators.events import threshold_events
 from trendlake.operators.monthly import monthly_price_stats
 from trendlake.operators.windows import minmax_normalize, previous_values, with_percent_change
@@ -69,7 +69,6 @@ def correlation_vs_benchmark(stats: DataFrame, benchmark: str = BENCHMARK_TICKER
         stats.filter((F.col("ticker") == benchmark) & F.col("avg_close").isNotNull())
         .select("month", F.col("avg_close").alias("bench"))
     )
-    others = stats.filter(F.col("ticker") != benchmark).select("ticker")
     pairs = stats.filter(F.col("ticker") != benchmark).join(bench, "month", "left")
     terms = pair_terms(F.col("avg_close"), F.col("bench"), "p")
     sums = pairs.select("ticker", *[v.alias(k) for k, v in terms.items()]).groupBy("ticker").agg(
@@ -80,7 +79,6 @@ def correlation_vs_benchmark(stats: DataFrame, benchmark: str = BENCHMARK_TICKER
         F.col("p_n").cast("int").alias("months"),
         pearson_from_sums(F.col("p_n"), F.col("p_x"), F.col("p_y"), F.col("p_xy"), F.col("p_xx"), F.col("p_yy")).alias("corr"),
     )
-    del others
     return out
 
 
@@ -319,5 +317,3 @@ def build_snapshot_diff(spark: SparkSession, landed_dir: str) -> DataFrame:
     a, b = (days[0], days[-1]) if days else ("", "")
     return snapshot_diff(bars, a, b)
 
-
-__all__ = ["round_measure", "spike_type"]
