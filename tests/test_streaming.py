@@ -91,3 +91,26 @@ def test_news_and_interest_streams(spark, odd_dir, tmp_path):
     _same(got, want)
     series = latest_fetch_series(current_rows(spark, rows, ("keyword", "geo", "extraction_at", "date")))
     _same(series, latest_interest_fetch(records))
+
+
+def test_pageview_stream_restart_matches_batch(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from trendlake.sources.payloads import pageview_items_with_dates, pageview_rejects
+    from trendlake.streaming.feeds import pageviews_silver_stream
+
+    payloads = spark.read.parquet(os.path.join(odd_dir, "pageview_payloads.parquet"))
+    landed = str(tmp_path / "landed")
+    parts = _land_in_parts(payloads, os.path.join(landed, "pageview_payloads.parquet"), 3)
+    root = str(tmp_path / "pageviews")
+    parts[0]()
+    pageviews_silver_stream(landed_stream(spark, landed, "pageview_payloads", 1), root)
+    parts[1]()
+    parts[2]()
+    pageviews_silver_stream(landed_stream(spark, landed, "pageview_payloads", 1), root)
+    silver = spark.read.parquet(os.path.join(root, "silver")).drop("batch_id")
+    items = pageview_items_with_dates(payloads)
+    assert silver.count() == items.filter(F.col("day").isNotNull()).count()
+    assert silver.select("payload_id", "item_index").distinct().count() == silver.count()
+    rejects = spark.read.parquet(os.path.join(root, "payload_quarantine")).drop("batch_id")
+    _same(rejects, pageview_rejects(payloads))
