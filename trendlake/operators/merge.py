@@ -8,8 +8,6 @@ tie-breaks, so the result does not depend on row order, batching or reruns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 def _nulls_lowest(c: Column) -> list[Column]:
     """Two sort fields that order NULL (and NaN) below every value."""
-    clean = clean_double(c) if c is not None else c
+    clean = clean_double(c)
     return [clean.isNotNull(), F.coalesce(clean, F.lit(0.0))]
 
 
@@ -138,11 +136,3 @@ def merge_pageviews(items: DataFrame) -> DataFrame:
         F.col("w.at").alias("extraction_at"),
         F.col("w.payload_id").alias("payload_id"),
     )
-
-
-def pick_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Rows of the winner per key group, by the largest ``order`` (aggregate, then join back)."""
-    ordered = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    winners = df.groupBy(*keys).agg(F.max(ordered).alias("_w"))
-    tagged = df.withColumn("_o", ordered)
-    return tagged.join(winners, list(keys)).filter(F.col("_o") == F.col("_w")).drop("_o", "_w")

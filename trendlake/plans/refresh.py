@@ -31,17 +31,7 @@ from trendlake.plans.panel import (
     panel_metrics,
 )
 from trendlake.session import fresh_dir, read_landed
-from trendlake.sources.sinks import write_snapshots
-
-
-def _replace(df: DataFrame, path: str, *sort_by: str) -> tuple[DataFrame, int]:
-    """Overwrite a Parquet table, counting rows as they are written, and return a scan of it."""
-    obs = Observation(os.path.basename(path))
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if sort_by:
-        counted = counted.sortWithinPartitions(*sort_by)
-    counted.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+from trendlake.sources.sinks import replace_jdbc_table, replace_table, write_snapshots
 
 
 def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFrame:
@@ -69,22 +59,24 @@ def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFr
         "day", F.try_to_date(F.substring("date", 1, 8), "yyyyMMdd")
     )
     silver_dir = os.path.join(root, "silver")
-    prices, n = _replace(merge_price_history(bronze_bars.drop("snapshot_date")), os.path.join(silver_dir, "prices"), "ticker", "date")
+    prices, n = replace_table(merge_price_history(bronze_bars.drop("snapshot_date")), os.path.join(silver_dir, "prices"),
+                              ("ticker", "date"))
     counts.append(("silver.prices", n))
-    interest, n = _replace(latest_interest_fetch(records), os.path.join(silver_dir, "search_interest"), "keyword", "geo", "date")
+    interest, n = replace_table(latest_interest_fetch(records), os.path.join(silver_dir, "search_interest"),
+                                 ("keyword", "geo", "date"))
     counts.append(("silver.search_interest", n))
-    views, n = _replace(merge_pageviews(bronze_items), os.path.join(silver_dir, "pageviews"))
+    views, n = replace_table(merge_pageviews(bronze_items), os.path.join(silver_dir, "pageviews"))
     counts.append(("silver.pageviews", n))
-    _, n = _replace(date_dimension(spark), os.path.join(silver_dir, "dim_date"))
+    _, n = replace_table(date_dimension(spark), os.path.join(silver_dir, "dim_date"))
     counts.append(("silver.dim_date", n))
 
     gold_dir = os.path.join(root, "gold")
-    panel, n = _replace(monthly_panel(spark, prices, interest, views).orderBy("month"),
-                        os.path.join(gold_dir, "fact_monthly_panel"))
+    panel, n = replace_table(monthly_panel(spark, prices, interest, views).orderBy("month"),
+                             os.path.join(gold_dir, "fact_monthly_panel"))
     counts.append(("gold.fact_monthly_panel", n))
-    _, n = _replace(event_impact(panel, panel_metrics()), os.path.join(gold_dir, "fact_event_impact"))
+    _, n = replace_table(event_impact(panel, panel_metrics()), os.path.join(gold_dir, "fact_event_impact"))
     counts.append(("gold.fact_event_impact", n))
-    _, n = _replace(
+    _, n = replace_table(
         correlation_stats(panel, "oil_avg_usd", panel_correlation_measures()),
         os.path.join(gold_dir, "fact_correlation_stats"),
     )
@@ -133,7 +125,7 @@ def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, day: str, roo
         if jdbc_url is None:
             counted.write.mode("overwrite").option("path", os.path.join(root, name)).saveAsTable(name)
         else:
-            counted.write.jdbc(jdbc_url, name, mode="overwrite", properties=properties or {})
+            replace_jdbc_table(counted, jdbc_url, name, properties)
         counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -67,15 +67,18 @@ def read_snapshot(spark: SparkSession, path: str, day: str) -> DataFrame:
     return df
 
 
-def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet table whole and return a scan of what was written.
+def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Replace a Parquet table whole; return a scan of what was written and its row count.
 
-    Reading back the written table cuts the lineage, so later facts read the stored
-    table rather than recomputing it.
+    Rows are counted as they are written. Reading back the written table cuts the
+    lineage, so later steps read the stored table rather than recomputing it.
     """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    obs = Observation(f"rows:{path}")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if sort_by:
+        counted = counted.sortWithinPartitions(*sort_by)
+    counted.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
 def export_csv(df: DataFrame, path: str) -> int:
