@@ -11,7 +11,7 @@ from trendlake.operators.shaping import select_series
 from trendlake.plans.histories import interest_history
 from trendlake.plans.landing import long_run_history
 from trendlake.plans.news import EXTRACT_QUERY, news_extract
-from trendlake.session import fresh_dir, read_landed
+from trendlake.session import fresh_dir, read_payloads
 from trendlake.sources.sinks import export_csv
 
 #: Defaults of the weekly extracts: the keyword and window of the interest extract and
@@ -39,8 +39,8 @@ def research_extracts(spark: SparkSession, landed_dir: str, out_dir: str) -> Dat
     """Write the three extracts under ``out_dir`` independently and report rows written per extract."""
     extracts = {
         "ev_trends": lambda: interest_extract(interest_history(spark, landed_dir)),
-        "oil_price_20year": lambda: long_price_extract(read_landed(spark, landed_dir, "price_pair_payloads")),
-        "ev_news": lambda: news_extract(read_landed(spark, landed_dir, "news_payloads"), EXTRACT_QUERY),
+        "oil_price_20year": lambda: long_price_extract(read_payloads(spark, landed_dir, "price_pair_payloads")),
+        "ev_news": lambda: news_extract(read_payloads(spark, landed_dir, "news_payloads"), EXTRACT_QUERY),
     }
     counts = []
     for name, build in extracts.items():
@@ -54,14 +54,14 @@ def build_research_extracts(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def build_long_price_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Writes the long-run price CSV to a fresh folder and returns its rows."""
-    df = long_price_extract(read_landed(spark, landed_dir, "price_pair_payloads"))
+    df = long_price_extract(read_payloads(spark, landed_dir, "price_pair_payloads"))
     export_csv(df, os.path.join(fresh_dir(spark, "long-price"), "oil_price_20year"))
     return df
 
 
 def build_news_extract_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Writes the news CSV to a fresh folder and returns its rows."""
-    df = news_extract(read_landed(spark, landed_dir, "news_payloads"))
+    df = news_extract(read_payloads(spark, landed_dir, "news_payloads"))
     export_csv(df, os.path.join(fresh_dir(spark, "news"), "ev_news"))
     return df
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
-from trendlake.session import read_landed
+from trendlake.session import read_landed, read_payloads
 from trendlake.sources.payloads import decode_news, decode_pageviews, pageview_items_with_dates
 
 #: The pageview series the panels read: English project, all access methods and agents, monthly.
@@ -23,16 +23,16 @@ def interest_history(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def pageview_history(spark: SparkSession, landed_dir: str) -> DataFrame:
-    payloads = read_landed(spark, landed_dir, "pageview_payloads")
+    payloads = read_payloads(spark, landed_dir, "pageview_payloads")
     return merge_pageviews(pageview_items_with_dates(payloads))
 
 
 def pageview_items(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return decode_pageviews(read_landed(spark, landed_dir, "pageview_payloads"))
+    return decode_pageviews(read_payloads(spark, landed_dir, "pageview_payloads"))
 
 
 def news_records(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return decode_news(read_landed(spark, landed_dir, "news_payloads"))
+    return decode_news(read_payloads(spark, landed_dir, "news_payloads"))
 
 
 def view_series(history: DataFrame, series: dict[str, str] = VIEW_SERIES) -> DataFrame:

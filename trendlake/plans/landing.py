@@ -14,7 +14,7 @@ from trendlake.operators.monthly import monthly_interest, monthly_views
 from trendlake.operators.shaping import align_series, select_series, trailing_years
 from trendlake.plans.histories import interest_history, pageview_history
 from trendlake.plans.panel import PANEL_KEYWORDS
-from trendlake.session import fresh_dir, read_landed
+from trendlake.session import fresh_dir, read_landed, read_payloads
 from trendlake.sources.sinks import write_snapshots
 from trendlake.sources.payloads import (
     decode_pageviews,
@@ -141,13 +141,13 @@ def build_bronze_price_bars(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def build_bronze_pageviews(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Lands every decoded pageview item into a fresh dated snapshot dataset and returns the stored rows."""
-    df = bronze_pageviews(read_landed(spark, landed_dir, "pageview_payloads"))
+    df = bronze_pageviews(read_payloads(spark, landed_dir, "pageview_payloads"))
     return land_snapshots(spark, df, os.path.join(fresh_dir(spark, "bronze"), "pageviews"))
 
 
 def build_bronze_price_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Decoded long-run price pairs, written as Parquet with the rejected payload ids beside them."""
-    pairs, rejects = bronze_price_pairs(read_landed(spark, landed_dir, "price_pair_payloads"))
+    pairs, rejects = bronze_price_pairs(read_payloads(spark, landed_dir, "price_pair_payloads"))
     out = fresh_dir(spark, "bronze")
     pairs.write.parquet(os.path.join(out, "price_pairs"))
     rejects.write.parquet(os.path.join(out, "price_pair_rejects"))
@@ -161,7 +161,7 @@ def build_bronze_search_interest(spark: SparkSession, landed_dir: str) -> DataFr
 def build_pageview_payload_quarantine(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Writes the payloads that yield no items, with the reason, to a fresh quarantine table."""
     path = os.path.join(fresh_dir(spark, "quarantine"), "pageview_payloads")
-    pageview_rejects(read_landed(spark, landed_dir, "pageview_payloads")).write.parquet(path)
+    pageview_rejects(read_payloads(spark, landed_dir, "pageview_payloads")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -185,7 +185,7 @@ def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str
 
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
     """Types one snapshot date's pageview items into a fresh silver table, quarantining impossible dates."""
-    payloads = read_landed(spark, landed_dir, "pageview_payloads")
+    payloads = read_payloads(spark, landed_dir, "pageview_payloads")
     good, bad = silver_pageviews(payloads, day or latest_snapshot_with(decode_pageviews(payloads)))
     out = fresh_dir(spark, "silver")
     good.write.parquet(os.path.join(out, "ev_wiki_trends"))
@@ -194,7 +194,7 @@ def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None
 
 
 def build_long_run_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return long_run_history(read_landed(spark, landed_dir, "price_pair_payloads"))
+    return long_run_history(read_payloads(spark, landed_dir, "price_pair_payloads"))
 
 
 def build_monthly_interest_pivot(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from trendlake.functions.stamps import local_wall_time, snapshot_date, stamp_ins
 from trendlake.functions.text import scrap_id
 from trendlake.operators.sequence import gap_free_numbers
 from trendlake.plans.histories import news_records
-from trendlake.session import read_landed
+from trendlake.session import read_payloads
 from trendlake.sources.payloads import decode_news
 
 #: The query whose latest run the weekly news extract exports.
@@ -147,4 +147,4 @@ def build_approx_top_media(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def build_news_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The default query's latest run, numbered (the CSV writer is in :mod:`trendlake.plans.extracts`)."""
-    return news_extract(read_landed(spark, landed_dir, "news_payloads"))
+    return news_extract(read_payloads(spark, landed_dir, "news_payloads"))

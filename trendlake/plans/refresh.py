@@ -30,7 +30,7 @@ from trendlake.plans.panel import (
     panel_correlation_measures,
     panel_metrics,
 )
-from trendlake.session import fresh_dir, read_landed
+from trendlake.session import fresh_dir, read_landed, read_payloads
 from trendlake.sources.sinks import replace_jdbc_table, replace_table, write_snapshots
 
 
@@ -42,7 +42,7 @@ def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFr
     counts: list[tuple[str, int]] = []
     bars = read_landed(spark, landed_dir, "price_bars")
     records = read_landed(spark, landed_dir, "interest_records")
-    payloads = read_landed(spark, landed_dir, "pageview_payloads")
+    payloads = read_payloads(spark, landed_dir, "pageview_payloads")
 
     bronze = {
         "bronze.price_bars": (bronze_price_bars(bars), "price_bars"),
@@ -114,7 +114,7 @@ def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, day: str, roo
     frames = {
         "silver.oil_prices": silver_prices(read_landed(spark, landed_dir, "price_bars"), day),
         "silver.ev_google_trends": silver_search_interest(read_landed(spark, landed_dir, "interest_records"), day),
-        "silver.ev_wiki_trends": silver_pageviews(read_landed(spark, landed_dir, "pageview_payloads"), day)[0],
+        "silver.ev_wiki_trends": silver_pageviews(read_payloads(spark, landed_dir, "pageview_payloads"), day)[0],
     }
     counts = []
     if jdbc_url is None:
@@ -134,7 +134,7 @@ def build_load_silver_to_warehouse(spark: SparkSession, landed_dir: str) -> Data
     day = common_snapshot_date(
         read_landed(spark, landed_dir, "price_bars"),
         read_landed(spark, landed_dir, "interest_records"),
-        read_landed(spark, landed_dir, "pageview_payloads"),
+        read_payloads(spark, landed_dir, "pageview_payloads"),
     )
     return load_silver_to_warehouse(spark, landed_dir, day, fresh_dir(spark, "relational"))
 

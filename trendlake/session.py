@@ -23,6 +23,21 @@ def read_landed(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(landed_dir, f"{name}.parquet"))
 
 
+def read_payloads(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
+    """Scan a table of raw JSON payloads, spread over the cluster's cores before parsing.
+
+    Parsing JSON costs far more than moving it. A payload table stored as a few large
+    files would be parsed by only a few tasks, so when the scan yields fewer partitions
+    than the default parallelism the rows are first spread round-robin; a table already
+    split into many files is parsed where it is read.
+    """
+    df = read_landed(spark, landed_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone so instants display and compare the same everywhere."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
