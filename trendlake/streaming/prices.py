@@ -84,12 +84,12 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
         merged = current_rows(spark, merged_path, MERGED_KEYS, buckets=touched_buckets)
         touched = changed.select("ticker", month_start("date").alias("month")).distinct()
         stats = monthly_price_stats(merged.join(touched.select("ticker").distinct(), "ticker", "left_semi"))
-        log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id)
+        log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id, buckets_of="ticker")
         tickers = touched.select("ticker").distinct()
         events = price_spike_events(price_monthly_changes(stats))
-        before = current_alerts(spark, root).join(tickers, "ticker", "left_semi")
-        log_batch(events, alerts_path, batch_id)
-        log_batch(tickers, versions_path, batch_id)
+        before = current_alerts(spark, root, touched_buckets).join(tickers, "ticker", "left_semi")
+        log_batch(events, alerts_path, batch_id, buckets_of="ticker")
+        log_batch(tickers, versions_path, batch_id, buckets_of="ticker")
         diff = alert_changes(before, events)
         log_batch(diff, changes_path, batch_id)
 
@@ -103,17 +103,25 @@ ALERT_SCHEMA = (
 )
 
 
-def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts of each ticker's latest alert version (a ticker whose latest version is empty has none)."""
+def current_alerts(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """Alerts of each ticker's latest alert version (a ticker whose latest version is empty has none).
+
+    ``buckets`` limits the scan to those ticker buckets.
+    """
     versions_path = os.path.join(root, "alert_versions")
     alerts_path = os.path.join(root, "alerts")
     if not os.path.exists(versions_path) and "://" not in versions_path:
         return spark.createDataFrame([], ALERT_SCHEMA)
-    latest = spark.read.parquet(versions_path).groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
+    versions = spark.read.parquet(versions_path)
+    if buckets is not None:
+        versions = versions.filter(F.col("bucket").isin(*buckets))
+    latest = versions.groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
     if not os.path.exists(alerts_path) and "://" not in alerts_path:
         return spark.createDataFrame([], ALERT_SCHEMA)
     alerts = spark.read.parquet(alerts_path)
-    return alerts.join(latest, ["ticker", "batch_id"]).drop("batch_id")
+    if buckets is not None:
+        alerts = alerts.filter(F.col("bucket").isin(*buckets))
+    return alerts.join(latest, ["ticker", "batch_id"]).drop("batch_id", "bucket")
 
 
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
