@@ -32,10 +32,13 @@ def read_payloads(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     split into many files is parsed where it is read.
     """
     df = read_landed(spark, landed_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) parse where they read.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def use_utc(spark: SparkSession) -> None:
