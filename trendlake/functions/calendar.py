@@ -28,6 +28,7 @@ def iso_day_of_week(d: Column) -> Column:
 
 
 def is_weekday(d: Column) -> Column:
+    """True for Monday to Friday."""
     return F.weekday(d) < 5
 
 

@@ -27,6 +27,7 @@ def spike_label(name: Column, pct_change: Column, suffix: str = EVENT_SUFFIX) ->
 
 
 def spike_type(pct_change: Column) -> Column:
+    """``spike_up`` for a rise, ``spike_down`` otherwise."""
     return F.when(pct_change > 0, F.lit("spike_up")).otherwise(F.lit("spike_down"))
 
 

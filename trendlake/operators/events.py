@@ -38,4 +38,5 @@ def threshold_events(changes: DataFrame, threshold: float = DEFAULT_THRESHOLD, c
 
 
 def label_events(events: DataFrame, name: str = "metric", change: str = "pct_change") -> DataFrame:
+    """Add ``event_label`` from the metric name and its change."""
     return events.withColumn("event_label", spike_label(F.col(name), F.col(change)))

@@ -44,6 +44,7 @@ def previous_values(df: DataFrame, time: str, columns: Sequence[str], keys: Sequ
 
 
 def with_percent_change(df: DataFrame, current: str, previous: str, target: str = "pct_change") -> DataFrame:
+    """Add the exact rounded percent change of ``current`` against ``previous``."""
     return df.withColumn(target, percent_change(F.col(current), F.col(previous)))
 
 

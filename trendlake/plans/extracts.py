@@ -49,6 +49,7 @@ def research_extracts(spark: SparkSession, landed_dir: str, out_dir: str) -> Dat
 
 
 def build_research_extracts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Writes the three weekly CSV extracts to a fresh folder and reports rows written per extract."""
     return research_extracts(spark, landed_dir, fresh_dir(spark, "extracts"))
 
 
@@ -67,4 +68,5 @@ def build_news_extract_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def build_interest_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Worldwide interest in the tracked keyword from its latest full fetch, for the weekly CSV."""
     return interest_extract(interest_history(spark, landed_dir))

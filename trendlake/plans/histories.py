@@ -14,24 +14,29 @@ VIEW_SERIES = {"project": "en.encyclo", "access": "all-access", "agent": "all-ag
 
 
 def price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Merged price history (one current row per ticker and bar date) from the landed bars."""
     bars = read_landed(spark, landed_dir, "price_bars")
     return merge_price_history(bars)
 
 
 def interest_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each keyword and geo's series from its latest full-history fetch."""
     return latest_interest_fetch(read_landed(spark, landed_dir, "interest_records"))
 
 
 def pageview_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """One current row per pageview series and date from the landed payloads."""
     payloads = read_payloads(spark, landed_dir, "pageview_payloads")
     return merge_pageviews(pageview_items_with_dates(payloads))
 
 
 def pageview_items(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every decoded pageview item, before any date parsing or merging."""
     return decode_pageviews(read_payloads(spark, landed_dir, "pageview_payloads"))
 
 
 def news_records(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Titled news records decoded from the landed payloads."""
     return decode_news(read_payloads(spark, landed_dir, "news_payloads"))
 
 

@@ -56,6 +56,7 @@ def bronze_search_interest(records: DataFrame, keywords: Sequence[str] = PANEL_K
 
 
 def bronze_pageviews(payloads: DataFrame) -> DataFrame:
+    """One bronze row per reported pageview item (see :func:`decode_pageviews`)."""
     return decode_pageviews(payloads)
 
 
@@ -155,6 +156,7 @@ def build_bronze_price_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def build_bronze_search_interest(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Wide bronze interest of the four tracked keywords, worldwide, per fetch stamp and period."""
     return bronze_search_interest(read_landed(spark, landed_dir, "interest_records"))
 
 
@@ -172,11 +174,13 @@ def latest_snapshot_with(df: DataFrame) -> str:
 
 
 def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
+    """One snapshot date's bars typed for silver (the latest date when none is given)."""
     bars = read_landed(spark, landed_dir, "price_bars")
     return silver_prices(bars, day or latest_snapshot_with(bars))
 
 
 def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
+    """One snapshot date's tracked interest as long silver rows (the latest date when none is given)."""
     records = read_landed(spark, landed_dir, "interest_records")
     if day is None:
         day = latest_snapshot_with(records.filter((F.col("geo") == "") & F.col("keyword").isin(*PANEL_KEYWORDS)))
@@ -194,6 +198,7 @@ def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None
 
 
 def build_long_run_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each long-run series' last twenty calendar years from its latest valid payload."""
     return long_run_history(read_payloads(spark, landed_dir, "price_pair_payloads"))
 
 

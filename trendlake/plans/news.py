@@ -126,22 +126,27 @@ def build_bronze_news(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def build_numbered_news_by_query(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every query's titled records numbered gap-free in arrival order."""
     return numbered_by_query(news_records(spark, landed_dir))
 
 
 def build_news_dedup_links(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """One row per distinct news link with its first sighting and counts."""
     return dedup_links(news_records(spark, landed_dir))
 
 
 def build_news_published_dates(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each titled record's free-text date resolved to a calendar date."""
     return published_dates(news_records(spark, landed_dir))
 
 
 def build_news_volume_by_media(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Titled records and distinct links per media outlet and query."""
     return volume_by_media(news_records(spark, landed_dir))
 
 
 def build_approx_top_media(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten media outlets supplying the most titled records."""
     return top_media(news_records(spark, landed_dir))
 
 

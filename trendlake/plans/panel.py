@@ -142,6 +142,7 @@ def correlation_stats(panel: DataFrame, anchor: str, others: dict[str, str],
 
 
 def panel_correlation_measures(keywords: Sequence[str] = PANEL_KEYWORDS) -> dict[str, str]:
+    """Panel measures correlated with the price and their output column names."""
     measures = {"google_interest_all": "corr_oil_vs_google_all"}
     measures.update({f"google_{slug(k)}": f"corr_oil_vs_{slug(k)}" for k in keywords})
     measures["wiki_views_total"] = "corr_oil_vs_wiki"

@@ -240,50 +240,62 @@ def build_monthly_price_stats(spark: SparkSession, landed_dir: str) -> DataFrame
 
 
 def build_normalize_monthly_prices(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each ticker's monthly mean close scaled 0-100 between its own extremes."""
     return normalize_monthly_prices(_stats(spark, landed_dir))
 
 
 def build_price_monthly_changes(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Month-over-month percent change of each ticker's monthly mean close."""
     return price_monthly_changes(_stats(spark, landed_dir))
 
 
 def build_price_spike_events(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each ticker's monthly moves of at least 15 percent, labelled."""
     return price_spike_events(price_monthly_changes(_stats(spark, landed_dir)))
 
 
 def build_top_spikes(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The twenty largest monthly moves across all tickers."""
     return top_spikes(price_monthly_changes(_stats(spark, landed_dir)))
 
 
 def build_correlation_vs_benchmark(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each ticker's correlation with the benchmark over shared months."""
     return correlation_vs_benchmark(_stats(spark, landed_dir))
 
 
 def build_latest_bars_per_ticker(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The five most recent merged bars of every ticker."""
     return latest_bars(price_history(spark, landed_dir))
 
 
 def build_forward_fill_daily_prices(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """A gap-free weekday close per ticker, carrying the last known close forward."""
     return forward_fill_weekdays(price_history(spark, landed_dir))
 
 
 def build_ticker_coverage_gaps(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Runs of at least five missing weekdays in each ticker's merged history."""
     return coverage_gaps(price_history(spark, landed_dir))
 
 
 def build_approx_monthly_close_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Approximate monthly median and 90th percentile of each ticker's merged closes."""
     return monthly_close_quantiles(price_history(spark, landed_dir))
 
 
 def build_price_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Bars whose close was revised between fetches."""
     return price_revisions(read_landed(spark, landed_dir, "price_bars"))
 
 
 def build_backfilled_bars(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Bars that first landed more than thirty days after their date."""
     return backfilled_bars(read_landed(spark, landed_dir, "price_bars"))
 
 
 def build_extract_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows and bar-date range of each ticker's snapshot."""
     return extract_profile(read_landed(spark, landed_dir, "price_bars"))
 
 

@@ -66,6 +66,7 @@ def duplicate_rows(df: DataFrame, name: str, prekey: Sequence[str] = ()) -> Data
 
 
 def duplicate_rows_report(spark: SparkSession, landed_dir: str, tables: Sequence[str] = LANDED_TABLES) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every landed table, one row per table."""
     parts = [duplicate_rows(read_landed(spark, landed_dir, t), t, PREKEYS.get(t, ())) for t in tables]
     return reduce(DataFrame.unionByName, parts)
 
@@ -93,12 +94,15 @@ def approx_distinct_articles(items: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def build_duplicate_rows_report(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every landed table."""
     return duplicate_rows_report(spark, landed_dir)
 
 
 def build_keyword_variants(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Search keywords landed under several spellings that differ only in case or blanks."""
     return keyword_variants(read_landed(spark, landed_dir, "interest_records"))
 
 
 def build_approx_distinct_articles_by_project(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Estimated distinct articles per pageview project."""
     return approx_distinct_articles(pageview_items(spark, landed_dir))

@@ -85,6 +85,7 @@ def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFr
 
 
 def build_medallion_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Runs the full refresh into a fresh warehouse folder and reports each table's rows."""
     return medallion_refresh(spark, landed_dir, fresh_dir(spark, "warehouse"))
 
 
@@ -131,6 +132,7 @@ def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, day: str, roo
 
 
 def build_load_silver_to_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Loads the latest snapshot date shared by all three feeds into the relational silver tables."""
     day = common_snapshot_date(
         read_landed(spark, landed_dir, "price_bars"),
         read_landed(spark, landed_dir, "interest_records"),

@@ -43,6 +43,7 @@ def topic_keywords(topics: DataFrame) -> DataFrame:
 
 
 def topic_price_months(topics: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each topic's monthly price stats, from its ticker's series."""
     stats = monthly_price_stats(prices)
     return topic_rows(topics).select("topic_id", "ticker").join(stats, "ticker").select(
         "topic_id", "month",
@@ -53,6 +54,7 @@ def topic_price_months(topics: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def topic_interest_months(topics: DataFrame, interest: DataFrame) -> DataFrame:
+    """Each topic's monthly mean interest over its keywords in its geo, exact from sums and counts."""
     sums = interest_sums(interest, keys=("keyword", "geo"))
     joined = topic_keywords(topics).join(sums, ["keyword", "geo"])
     agg = joined.groupBy("topic_id", "month").agg(F.sum("interest_sum").alias("s"), F.sum("interest_n").alias("n"))
@@ -60,6 +62,7 @@ def topic_interest_months(topics: DataFrame, interest: DataFrame) -> DataFrame:
 
 
 def topic_view_months(topics: DataFrame, views: DataFrame) -> DataFrame:
+    """Each topic's monthly pageview total and mean for its article."""
     per_article = monthly_views(view_series(views), keys=("article",))
     return topic_rows(topics).select("topic_id", "article").join(per_article, "article").select(
         "topic_id", "month",
@@ -70,6 +73,7 @@ def topic_view_months(topics: DataFrame, views: DataFrame) -> DataFrame:
 
 def monthly_panel_by_topic(spark: SparkSession, topics: DataFrame, prices: DataFrame,
                            interest: DataFrame, views: DataFrame) -> DataFrame:
+    """The monthly price, interest and pageview panel of every topic, normalised per topic."""
     panel = assemble_panel(
         spark,
         topic_price_months(topics, prices),
@@ -191,37 +195,45 @@ def _inputs(spark: SparkSession, landed_dir: str):
 
 
 def build_monthly_panel_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The monthly panel of every tracked topic."""
     topics, prices, interest, views = _inputs(spark, landed_dir)
     return monthly_panel_by_topic(spark, topics, prices, interest, views)
 
 
 def build_event_impact_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Month-over-month spike events of every topic's panel."""
     panel = build_monthly_panel_by_topic(spark, landed_dir)
     return event_impact(panel, TOPIC_METRICS, keys=("topic_id",), ids=())
 
 
 def build_correlation_stats_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rolling 3, 6 and 12-row correlations of every topic's panel."""
     panel = build_monthly_panel_by_topic(spark, landed_dir)
     return correlation_stats(panel, "oil_avg_usd", TOPIC_CORRELATIONS, keys=("topic_id",))
 
 
 def build_lead_lag_correlation(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each topic's price correlated with its interest shifted by -6 to 6 months."""
     topics, prices, interest, _ = _inputs(spark, landed_dir)
     return lead_lag_correlation(topics, prices, interest)
 
 
 def build_joint_spikes_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Months where a topic's price and interest both spiked."""
     return joint_spikes(build_event_impact_by_topic(spark, landed_dir))
 
 
 def build_interest_on_price_regression(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each topic's least-squares line of interest on price."""
     return interest_on_price_regression(build_monthly_panel_by_topic(spark, landed_dir))
 
 
 def build_topic_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How much data each topic's ticker, keywords and article have."""
     topics, prices, interest, views = _inputs(spark, landed_dir)
     return topic_coverage(topics, prices, interest, views)
 
 
 def build_topic_news_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly titled news records and distinct links for each topic's keywords."""
     return topic_news_counts(read_landed(spark, landed_dir, "topics"), news_records(spark, landed_dir))

@@ -68,12 +68,14 @@ def _changelog_stream(updates: DataFrame, path: str, checkpoint: str) -> Streami
 
 
 def build_stream_pageviews_silver(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed payloads into typed pageview rows with quarantines; returns the rows."""
     root = fresh_dir(spark, "stream-pageviews")
     pageviews_silver_stream(landed_stream(spark, landed_dir, "pageview_payloads"), root)
     return spark.read.parquet(os.path.join(root, "silver")).drop("batch_id")
 
 
 def build_stream_news_dedup(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed news payloads into first sightings per link; returns the current links."""
     root = fresh_dir(spark, "stream-news")
     path = os.path.join(root, "links")
     _changelog_stream(news_first_sightings(landed_stream(spark, landed_dir, "news_payloads")), path,
@@ -82,6 +84,7 @@ def build_stream_news_dedup(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def build_stream_interest_latest_fetch(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed interest records; returns each series' latest full fetch."""
     root = fresh_dir(spark, "stream-interest")
     path = os.path.join(root, "fetch_rows")
     _changelog_stream(interest_fetch_rows(landed_stream(spark, landed_dir, "interest_records")), path,

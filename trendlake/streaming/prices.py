@@ -148,18 +148,21 @@ def build_stream_price_bars_bronze(spark: SparkSession, landed_dir: str) -> Data
 
 
 def build_stream_price_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed bars into the merged price table; returns its current rows."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root, derive=False)
     return current_rows(spark, os.path.join(root, "merged"), MERGED_KEYS, MERGED_SCHEMA)
 
 
 def build_stream_monthly_price_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed bars and keeps monthly stats current; returns them."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root)
     return current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"))
 
 
 def build_stream_price_spike_alerts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Streams the landed bars and keeps spike alerts current; returns the current alerts."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root)
     return current_alerts(spark, root)
