@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="trendlake-tests-")
+    warehouse = tempfile.mkdtemp(prefix="trendlake-warehouse-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("trendlake-tests")
@@ -19,6 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", warehouse)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
