@@ -43,3 +43,21 @@ def test_refresh_rerun_changes_nothing(spark, data_root, tmp_path):
     panel = spark.read.parquet(os.path.join(root, "gold", "fact_monthly_panel"))
     bounds = panel.agg(F.min("oil_normalized"), F.max("oil_normalized")).collect()[0]
     assert bounds[0] is None or (bounds[0] >= 0 and bounds[1] <= 100)
+
+
+def test_refresh_after_a_partial_run_ends_like_a_clean_run(spark, data_root, tmp_path):
+    from trendlake.plans.landing import bronze_price_bars
+    from trendlake.sources.sinks import write_snapshots
+
+    landed = os.path.join(data_root, "odd")
+    clean = {r.table_name: r.row_count for r in medallion_refresh(spark, landed, str(tmp_path / "clean")).collect()}
+    partial = str(tmp_path / "partial")
+    # a run stopped after landing half of the bars: only some snapshot dates were written
+    bars = spark.read.parquet(os.path.join(landed, "price_bars.parquet"))
+    write_snapshots(bronze_price_bars(bars.randomSplit([1.0, 1.0], seed=3)[0]), os.path.join(partial, "bronze", "price_bars"))
+    resumed = {r.table_name: r.row_count for r in medallion_refresh(spark, landed, partial).collect()}
+    assert resumed == clean
+    for table in ("gold/fact_monthly_panel", "gold/fact_event_impact", "silver/prices"):
+        a = spark.read.parquet(os.path.join(str(tmp_path / "clean"), table))
+        b = spark.read.parquet(os.path.join(partial, table))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
