@@ -61,3 +61,16 @@ def test_refresh_after_a_partial_run_ends_like_a_clean_run(spark, data_root, tmp
         a = spark.read.parquet(os.path.join(str(tmp_path / "clean"), table))
         b = spark.read.parquet(os.path.join(partial, table))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_news_extract_csv_reads_back_unchanged(spark, small_dir, tmp_path):
+    from trendlake.plans.news import news_extract
+    from trendlake.session import read_payloads
+    from trendlake.sources.sinks import export_csv, read_csv
+
+    rows = news_extract(read_payloads(spark, small_dir, "news_payloads"))
+    path = str(tmp_path / "ev_news")
+    written = export_csv(rows, path)
+    back = read_csv(spark, path, "scrapID string, title string, date string, media string, link string, desc string")
+    assert written == rows.count() == back.count()
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
