@@ -99,3 +99,21 @@ def test_csv_round_trip(spark, tmp_path):
     assert [tuple(r) for r in back] == rows
     assert export_csv(df.limit(0), str(tmp_path / "empty")) == 0
     assert not os.path.exists(str(tmp_path / "empty"))
+
+
+def test_hot_snapshot_date_is_written_by_several_tasks(spark, tmp_path):
+    hot = [(f"T{i % 50}", float(i), "2024-01-02T10:00:00+07:00") for i in range(4000)]
+    cold = [("X", float(i), f"2024-01-{d:02d}T10:00:00+07:00") for i, d in enumerate(range(3, 10))]
+    df = spark.createDataFrame(hot + cold, "ticker string, close double, extraction_at string").repartition(4)
+    path = str(tmp_path / "bronze")
+    # small test data would otherwise be coalesced into one partition, as large data is not
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        assert write_snapshots(df, path) == 4007
+    finally:
+        spark.conf.set(key, before)
+    hot_files = [f for f in os.listdir(os.path.join(path, "snapshot_date=2024-01-02")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    assert spark.read.parquet(path).count() == 4007
