@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import chat_format, decontaminate, language_id, simhash, source_mix, token_files, toxicity, url_rules, vector_search
+from trendlake.llm import chat_format, decontaminate, language_id, repeated_text, simhash, source_mix, token_files, toxicity, url_rules, vector_search
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -125,3 +125,9 @@ def judge_page_urls(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The ten nearest vectors, by inner product, of every hundredth embedding."""
     return vector_search.top_k(read_table(spark, corpus_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def cut_repeated_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and the checksum of what is left."""
+    left = repeated_text.remove_repeats(read_table(spark, corpus_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

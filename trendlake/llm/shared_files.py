@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import uuid
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from urllib.request import url2pathname
 
@@ -74,3 +75,15 @@ def load_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a file written by :func:`save_arrays`."""
     with np.load(io.BytesIO(read_array(uri, np.uint8).tobytes())) as found:
         return {k: found[k] for k in found.files}
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession):
+    """Let Spark delete a query's shuffle files as soon as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -18,7 +18,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out, out=out)
@@ -43,8 +44,8 @@ class WordScan:
         self.starts = np.searchsorted(self.begins, text_starts)
         # A word's polynomial is a difference of running sums, shifted back to position 0.
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * _powers(ODD, len(data)), out=self._sums[1:])
-        self._shift = _powers(pow(ODD, -1, 1 << 64), len(data))[self.begins]
+        np.cumsum(values[data] * powers(ODD, len(data)), out=self._sums[1:])
+        self._shift = powers(pow(ODD, -1, 1 << 64), len(data))[self.begins]
 
     def __len__(self) -> int:
         return len(self.begins)
