@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from trendlake.functions.numeric import percent_change
 from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
 from trendlake.operators.monthly import date_dimension, monthly_interest, monthly_price_stats
+from trendlake.operators.rescale import stitch_fetches
 from trendlake.operators.sequence import gap_free_numbers
 from trendlake.operators.windows import minmax_normalize
-from trendlake.plans.news import published_dates
+from trendlake.plans.news import numbered_by_query, published_dates
 from trendlake.plans.prices import coverage_gaps, forward_fill_weekdays, monthly_close_quantiles, split_valid_bars
 from trendlake.plans.quality import keyword_variants
 from trendlake.functions.text import scrap_id
@@ -132,7 +133,7 @@ def test_gap_free_numbers_match_row_number(spark):
     rows = [("hot" if random.random() < 0.6 else f"q{random.randint(0, 5)}", random.randint(0, 10**6), i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "q string, t long, id long").repartition(5)
-    got = gap_free_numbers(df, ["q"], ["t", "id"], out="n")
+    got = gap_free_numbers(df, ["q"], ["t", "id"], F.floor(F.col("t") / 10**5), out="n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("q").orderBy("t", "id")).cast("long"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert spark.createDataFrame([(1000,), (7,)], "n int").select(scrap_id(F.col("n"))).collect()[0][0] == "SCRAP-1000"
@@ -257,3 +258,51 @@ def test_price_upsert_in_any_order_equals_full_merge(spark, data_root, tmp_path)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     again = upsert_price_table(spark, parts[0], root).drop("stamps")
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+
+
+def test_news_numbers_have_no_gaps_over_many_small_partitions(spark):
+    # Made-up records: one query holds most of them, spread over many days and payloads.
+    random.seed(9)
+    rows = [
+        ("hot" if random.random() < 0.7 else "cold", f"2024-{random.randint(1, 9):02d}-{random.randint(1, 28):02d}T07:00:00+07:00", 1, i, 0, f"t{i}", "m", "l")
+        for i in range(4000)
+    ]
+    records = spark.createDataFrame(rows, "query string, extraction_at string, page int, payload_id long, position int, title string, media string, link string")
+    order = Window.partitionBy("query").orderBy("extraction_at", "page", "payload_id", "position")
+    want = {(r.query, r.title): r.n for r in records.withColumn("n", F.row_number().over(order)).collect()}
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = {(r.query, r.title): int(r.scrapID.removeprefix("SCRAP-")) for r in numbered_by_query(records).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
+
+
+def test_relative_dates_of_any_length(spark):
+    texts = ["3 days ago", "1234567890 hours ago", "999999999 days ago", "99999999999999999999999 days ago"]
+    rows = [(i, 0, "2024-07-01T07:00:00+07:00", t) for i, t in enumerate(texts)]
+    found = published_dates(spark.createDataFrame(rows, "payload_id long, position int, extraction_at string, date string")).orderBy("payload_id").collect()
+    assert [(r.published_date, r.date_kind) for r in found] == [(D("2024-06-28"), "relative"), (None, "unparsed"), (None, "unparsed"), (None, "unparsed")]
+
+
+def test_daily_fetches_join_the_history_on_its_scale(spark):
+    # Made-up series: true interest grows by the day; each fetch is scaled to its own maximum.
+    true = {D("2024-01-01") + dt.timedelta(days=i): 200.0 + i for i in range(150)}
+    months = {}
+    for day, v in true.items():
+        months.setdefault(day.replace(day=1), []).append(v)
+    means = {m: sum(v) / len(v) for m, v in months.items()}
+    rows = [("k", "", dt.datetime.combine(m, dt.time()), round(100 * v / max(means.values())), False, "2015-01-01 2024-06-01", "2024-06-01T07:00:00+07:00") for m, v in means.items()]
+    for first, stamp in ((0, "2024-04-01T07:00:00+07:00"), (55, "2024-05-28T07:00:00+07:00")):
+        days = list(true)[first : first + 91]
+        top = max(true[d] for d in days)
+        rows += [("k", "", dt.datetime.combine(d, dt.time()), round(100 * true[d] / top), False, "today 3-m", stamp) for d in days]
+    schema = "keyword string, geo string, date timestamp_ntz, interest long, isPartial boolean, timeframe string, extraction_at string"
+    got = stitch_fetches(spark.createDataFrame(rows, schema)).collect()
+    daily = {r.date: r.interest for r in got if r.period == "day"}
+    assert set(daily) == set(list(true)[:146]) and len(got) == len(daily) + len(means)
+    assert all(abs(daily[d] - 100 * true[d] / max(means.values())) < 2 for d in daily)

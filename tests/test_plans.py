@@ -10,14 +10,14 @@ def _plan(df) -> str:
 
 
 def test_panel_pushes_series_filters_to_scans(spark, small_dir):
-    plan = _plan(panel.build_monthly_panel(spark, small_dir))
+    plan = _plan(panel.landed_panel(spark, small_dir))
     assert "XBR1=F" in plan.split("FileScan parquet [ticker")[1].split("\n")[0]
     assert "StartsWith(timeframe" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_price_merge_shuffles_raw_rows_once(spark, small_dir):
-    plan = _plan(histories.build_upsert_price_history(spark, small_dir))
+    plan = _plan(histories.price_history(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<ticker:string,date:timestamp_ntz" in plan
 
@@ -33,7 +33,7 @@ def test_keyed_jobs_have_no_single_partition_exchange(spark, small_dir):
                topics.build_lead_lag_correlation(spark, small_dir),
                prices.build_price_monthly_changes(spark, small_dir),
                prices.build_forward_fill_daily_prices(spark, small_dir),
-               histories.build_upsert_search_interest(spark, small_dir)):
+               histories.interest_history(spark, small_dir)):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "EvalPython" not in plan

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.reference import canon_rows, duckdb_rows
+from trendlake.operators.rescale import rescale_chain
 from trendlake.plans import reference_sql
 from trendlake.streaming import feeds as stream_feeds
 from trendlake.streaming import prices as stream_prices
@@ -16,7 +17,7 @@ JOBS = {
     "upsert_price_history": histories.build_upsert_price_history,
     "upsert_search_interest": histories.build_upsert_search_interest,
     "upsert_pageviews": histories.build_upsert_pageviews,
-    "interest_rescale_chain": histories.build_interest_rescale_chain,
+    "full_history_chain": lambda spark, landed: rescale_chain(read_landed(spark, landed, "interest_records")),
     "monthly_price_stats": prices.build_monthly_price_stats,
     "extract_profile": prices.build_extract_profile,
     "backfilled_bars": prices.build_backfilled_bars,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from trendlake.operators.monthly import monthly_price_stats
 from trendlake.plans.news import dedup_links
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
 from trendlake.sources.payloads import decode_news
+from trendlake.streaming import prices as price_streams
 from trendlake.streaming.changelog import current_rows, landed_stream
 from trendlake.streaming.feeds import _changelog_stream, interest_fetch_rows, latest_fetch_series, news_first_sightings
 from trendlake.streaming.prices import MERGED_KEYS, bronze_bars_stream, current_alerts, price_stream_job
@@ -114,3 +116,38 @@ def test_pageview_stream_restart_matches_batch(spark, odd_dir, tmp_path):
     assert silver.select("payload_id", "item_index").distinct().count() == silver.count()
     rejects = spark.read.parquet(os.path.join(root, "payload_quarantine")).drop("batch_id")
     _same(rejects, pageview_rejects(payloads))
+
+
+BAR_SCHEMA = "ticker string, date timestamp, open double, high double, low double, close double, volume bigint, extraction_at string"
+
+
+def _made_up_bars(spark, closes, day):
+    """Bars invented for the test: one a month for each close, fetched on ``day``."""
+    rows = [("T", dt.datetime(2024, m + 1, 5), c, c, c, c, 1, f"{day}T07:00:00+07:00") for m, c in enumerate(closes)]
+    return spark.createDataFrame(rows, BAR_SCHEMA).coalesce(1)
+
+
+def test_alert_stream_restarts_after_a_stop_before_the_changes_are_written(spark, tmp_path, monkeypatch):
+    landed, root = str(tmp_path / "landed"), f"file://{tmp_path}/prices"
+    path = f"{landed}/price_bars.parquet"
+    _made_up_bars(spark, [100.0, 150.0, 150.0], "2024-06-01").write.parquet(path)
+    price_stream_job(spark, landed_stream(spark, f"file://{landed}", "price_bars"), root)
+    assert [str(r.pct_change) for r in current_alerts(spark, root).collect()] == ["50.00"]
+
+    _made_up_bars(spark, [100.0, 150.0, 300.0], "2024-07-01").write.mode("append").parquet(path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(price_streams, "alert_changes", lambda *a: 1 / 0)
+        with pytest.raises(Exception):
+            price_stream_job(spark, landed_stream(spark, f"file://{landed}", "price_bars"), root)
+    price_stream_job(spark, landed_stream(spark, f"file://{landed}", "price_bars"), root)
+    assert sorted(str(r.pct_change) for r in current_alerts(spark, root).collect()) == ["100.00", "50.00"]
+    changes = spark.read.parquet(f"{root}/alert_changes").orderBy("batch_id", "month").collect()
+    assert [(r.change, str(r.pct_change)) for r in changes] == [("raised", "50.00"), ("raised", "100.00")]
+
+
+def test_alert_stream_without_any_alert(spark, tmp_path):
+    landed, root = str(tmp_path / "landed"), str(tmp_path / "prices")
+    for day in ("2024-06-01", "2024-07-01"):
+        _made_up_bars(spark, [100.0, 101.0], day).write.mode("append").parquet(f"{landed}/price_bars.parquet")
+        price_stream_job(spark, landed_stream(spark, landed, "price_bars"), root)
+    assert current_alerts(spark, root).count() == 0

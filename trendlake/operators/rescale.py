@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.stamps import bar_date, stamp_instant
+from trendlake.functions.stamps import bar_date, month_start, stamp_instant
 from trendlake.operators.merge import full_history_fetches
 
 SERIES = ("keyword", "geo")
@@ -88,3 +88,45 @@ def rescale_chain(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
         F.col("w.scale").alias("scale_factor"),
         "fetches",
     )
+
+
+#: Days that a fetch must report of a month for the two to be compared.
+FULL_MONTH_DAYS = 28
+
+
+def rescale_daily(records: DataFrame, monthly: DataFrame, timeframe: str = "today 3-m") -> DataFrame:
+    """Put the short daily fetches on the scale of a ``monthly`` history of the same series.
+
+    A fetch is multiplied by the ratio of the history to the fetch's own monthly means, over the
+    months that it covers whole. Fetches without such a month, or all zero there, have no known
+    scale and give nothing. Each day takes the newest fetch that reported it.
+    """
+    days = records.filter((F.col("timeframe") == timeframe) & F.col("interest").isNotNull()).groupBy(
+        *SERIES, "extraction_at", bar_date("date").alias("date")
+    ).agg(F.max("interest").alias("value"))
+    means = days.groupBy(*SERIES, "extraction_at", month_start("date").alias("month")).agg(
+        F.avg("value").alias("own"), F.count(F.lit(1)).alias("days")
+    ).filter(F.col("days") >= FULL_MONTH_DAYS)
+    known = monthly.select(*SERIES, F.col("date").alias("month"), F.col("interest").alias("history"))
+    sums = means.join(known, [*SERIES, "month"]).groupBy(*SERIES, "extraction_at").agg(
+        F.sum("own").alias("own"), F.sum("history").alias("history")
+    )
+    scales = sums.filter((F.col("own") > 0) & (F.col("history") > 0)).select(
+        *SERIES, "extraction_at", (F.col("history") / F.col("own")).alias("scale")
+    )
+    scaled = days.join(scales, [*SERIES, "extraction_at"]).withColumn("at", stamp_instant("extraction_at"))
+    newest = F.max_by(F.struct("value", "scale", "at"), F.struct("at", "extraction_at"))
+    return scaled.groupBy(*SERIES, "date").agg(newest.alias("w"), F.count(F.lit(1)).cast("int").alias("fetches")).select(
+        *SERIES, "date",
+        F.round(F.col("w.value") * F.col("w.scale"), 4).alias("interest"),
+        F.col("w.at").alias("source_extraction_at"),
+        F.col("w.scale").alias("scale_factor"),
+        "fetches",
+    )
+
+
+def stitch_fetches(records: DataFrame) -> DataFrame:
+    """Monthly histories and daily fetches of every series on one scale; ``period`` is month or day."""
+    monthly = rescale_chain(records)
+    both = monthly.withColumn("period", F.lit("month")).unionByName(rescale_daily(records, monthly).withColumn("period", F.lit("day")))
+    return both.select(*SERIES, "period", "date", "interest", "source_extraction_at", "scale_factor", "fetches")

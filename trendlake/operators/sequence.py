@@ -1,36 +1,38 @@
 """Gap-free numbering in a total order without sending a whole group through one task.
 
-``row_number`` over ``Window.partitionBy(group)`` puts every row of a group into one
-task, which breaks when one search query holds a quarter of all records. Here rows are
-range-partitioned on (group, order) so a hot group spreads over many tasks; each task
-numbers its slice locally and adds the count of the group's rows in earlier slices,
-taken from a small per-(slice, group) count table.
+``row_number`` over ``Window.partitionBy(group)`` puts every row of a group into one task, which
+breaks when one search query holds a quarter of all records. Here each group is cut into slices
+by a value of the row itself, such as the day. Rows are numbered within their slice, and the
+number of the group's rows in earlier slices is added, from a table of one row for each slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def gap_free_numbers(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], out: str = "seq") -> DataFrame:
-    """Add ``out``: 1, 2, ... within each group following ``order``, which must be unique per group."""
+def gap_free_numbers(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], slices: Column, out: str = "seq") -> DataFrame:
+    """Add ``out``: 1, 2, ... within each group following ``order``, which must be unique per group.
+
+    ``slices`` must never fall as ``order`` rises; NULL comes first. It depends on the row alone,
+    so however the data are partitioned, both sides of the join below see the same slices.
+    """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    keys = [F.col(g) for g in groups] + order_cols
-    ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice", *groups).orderBy(*order_cols)
-    # The slice id is written once into the window's shuffle; the per-slice counts and
-    # the numbered rows both read that same materialised exchange, so they always agree.
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy("_slice", *groups).agg(F.max("_local").alias("_n"))
-    earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1
+    sliced = df.withColumn("_slice", slices)
+    numbered = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order_cols)))
+    counts = sliced.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_slice", *groups]
+    offsets = counts.select(
+        *[F.col(k).alias(f"_of{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    offsets = counts.select("_slice", *groups, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    same = reduce(Column.__and__, [numbered[k].eqNullSafe(offsets[f"_of{i}"]) for i, k in enumerate(keys)])
     return (
-        numbered.join(offsets, ["_slice", *groups])
+        numbered.join(offsets, same)
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_slice", "_offset", "_local")
+        .drop("_offset", "_local", "_slice", *[f"_of{i}" for i in range(len(keys))])
     )

@@ -18,13 +18,12 @@ from trendlake.sources.sinks import export_csv
 #: the long-run series exported with its last twenty calendar years.
 EXTRACT_KEYWORD = "electric car"
 EXTRACT_START = "2015-01-01"
-EXTRACT_END = "2025-12-31"
 LONG_RUN_SERIES = "crude_spot_monthly"
 LONG_RUN_YEARS = 20
 
 
 def interest_extract(history: DataFrame, keyword: str = EXTRACT_KEYWORD, geo: str = "",
-                     start: str = EXTRACT_START, end: str = EXTRACT_END) -> DataFrame:
+                     start: str = EXTRACT_START, end: str | None = None) -> DataFrame:
     """One keyword's worldwide series from its latest full fetch, ``date`` and a column named by the keyword."""
     rows = select_series(history.filter(F.col("geo") == geo), "keyword", [keyword], start, end)
     return rows.select("date", F.col("interest").alias(keyword)).orderBy("date")
@@ -68,5 +67,7 @@ def build_news_extract_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def build_interest_extract(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Worldwide interest in the tracked keyword from its latest full fetch, for the weekly CSV."""
-    return interest_extract(interest_history(spark, landed_dir))
+    """Writes the CSV of worldwide interest in the tracked keyword to a fresh folder and returns its rows."""
+    df = interest_extract(interest_history(spark, landed_dir))
+    export_csv(df, os.path.join(fresh_dir(spark, "interest"), "ev_trends"))
+    return df

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
 from trendlake.session import read_landed, read_payloads
 from trendlake.sources.payloads import decode_news, decode_pageviews, pageview_items_with_dates
+from trendlake.sources.sinks import stored_table
 
 #: The pageview series the panels read: English project, all access methods and agents, monthly.
 VIEW_SERIES = {"project": "en.encyclo", "access": "all-access", "agent": "all-agents", "granularity": "monthly"}
@@ -48,23 +49,23 @@ def view_series(history: DataFrame, series: dict[str, str] = VIEW_SERIES) -> Dat
     return history.filter(cond)
 
 
-def build_upsert_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Merged price history: one current row per ticker and bar date."""
-    return price_history(spark, landed_dir)
+def build_upsert_price_history(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Stores the merged price history: one current row per ticker and bar date."""
+    return stored_table(price_history(spark, landed_dir), "price-history", table)
 
 
-def build_upsert_search_interest(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Each keyword and geo's series from its latest full-history fetch."""
-    return interest_history(spark, landed_dir)
+def build_upsert_search_interest(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Stores each keyword and geo's series from its latest full-history fetch."""
+    return stored_table(interest_history(spark, landed_dir), "interest-history", table)
 
 
-def build_upsert_pageviews(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """One current row per pageview series and date, latest payload winning."""
-    return pageview_history(spark, landed_dir)
+def build_upsert_pageviews(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Stores one current row per pageview series and date, latest payload winning."""
+    return stored_table(pageview_history(spark, landed_dir), "pageview-history", table)
 
 
 def build_interest_rescale_chain(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Each keyword and geo's full-history fetches chain-linked onto the newest fetch's scale."""
-    from trendlake.operators.rescale import rescale_chain
+    """Each keyword and geo's fetches, monthly and daily, stitched into one series on the newest history's scale."""
+    from trendlake.operators.rescale import stitch_fetches
 
-    return rescale_chain(read_landed(spark, landed_dir, "interest_records"))
+    return stitch_fetches(read_landed(spark, landed_dir, "interest_records"))

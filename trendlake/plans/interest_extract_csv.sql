@@ -15,5 +15,5 @@ FROM full_rows r
 JOIN latest l ON r.keyword = l.keyword AND r.geo = l.geo AND r.extraction_at = l.extraction_at
 GROUP BY r.keyword, r.geo, CAST(r.date AS DATE)
 )
-WHERE keyword = 'electric car' AND geo = '' AND date BETWEEN DATE '2015-01-01' AND DATE '2025-12-31'
+WHERE keyword = 'electric car' AND geo = '' AND date >= DATE '2015-01-01'
 ORDER BY date

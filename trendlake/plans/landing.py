@@ -14,8 +14,8 @@ from trendlake.operators.monthly import monthly_interest, monthly_views
 from trendlake.operators.shaping import align_series, select_series, trailing_years
 from trendlake.plans.histories import interest_history, pageview_history
 from trendlake.plans.panel import PANEL_KEYWORDS
-from trendlake.session import fresh_dir, read_landed, read_payloads
-from trendlake.sources.sinks import write_snapshots
+from trendlake.session import fresh_dir, path_exists, read_landed, read_payloads
+from trendlake.sources.sinks import stored_table, write_snapshots
 from trendlake.sources.payloads import (
     decode_pageviews,
     decode_price_pairs,
@@ -129,7 +129,7 @@ def long_run_history(payloads: DataFrame, years: int = 20, series: str | None =
 
 def land_snapshots(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as dated snapshots under ``path`` and return a scan of the stored dataset."""
-    if write_snapshots(df, path) == 0 and not os.path.exists(path):
+    if write_snapshots(df, path) == 0 and not path_exists(spark, path):
         return df
     return spark.read.parquet(path)
 
@@ -173,18 +173,18 @@ def latest_snapshot_with(df: DataFrame) -> str:
     return row["d"] if row and row["d"] else ""
 
 
-def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
-    """One snapshot date's bars typed for silver (the latest date when none is given)."""
+def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
+    """Replaces the silver price table with one snapshot date's bars (the latest date when none is given)."""
     bars = read_landed(spark, landed_dir, "price_bars")
-    return silver_prices(bars, day or latest_snapshot_with(bars))
+    return stored_table(silver_prices(bars, day or latest_snapshot_with(bars)), "silver-prices", table)
 
 
-def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
-    """One snapshot date's tracked interest as long silver rows (the latest date when none is given)."""
+def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
+    """Replaces the silver interest table with one snapshot date's tracked series (the latest date when none is given)."""
     records = read_landed(spark, landed_dir, "interest_records")
     if day is None:
         day = latest_snapshot_with(records.filter((F.col("geo") == "") & F.col("keyword").isin(*PANEL_KEYWORDS)))
-    return silver_search_interest(records, day)
+    return stored_table(silver_search_interest(records, day), "silver-interest", table)
 
 
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from trendlake.operators.sequence import gap_free_numbers
 from trendlake.plans.histories import news_records
 from trendlake.session import read_payloads
 from trendlake.sources.payloads import decode_news
+from trendlake.sources.sinks import stored_table
 
 #: The query whose latest run the weekly news extract exports.
 EXTRACT_QUERY = "electric car"
@@ -20,7 +21,7 @@ ARRIVAL_ORDER = ("at", "page", "payload_id", "position")
 def numbered_by_query(records: DataFrame) -> DataFrame:
     """Every query's records numbered gap-free in arrival order, ``SCRAP-001`` onwards."""
     rows = records.withColumn("at", stamp_instant("extraction_at"))
-    numbered = gap_free_numbers(rows, ["query"], ARRIVAL_ORDER, out="n")
+    numbered = gap_free_numbers(rows, ["query"], ARRIVAL_ORDER, F.to_date("at"), out="n")
     return numbered.select("query", scrap_id(F.col("n")).alias("scrapID"), "title", "media", "link")
 
 
@@ -34,7 +35,7 @@ def latest_query_run(payloads: DataFrame, query: str = EXTRACT_QUERY) -> DataFra
 def news_extract(payloads: DataFrame, query: str = EXTRACT_QUERY) -> DataFrame:
     """Titled records of one query's latest run, numbered gap-free in arrival order."""
     records = decode_news(latest_query_run(payloads, query)).withColumn("at", stamp_instant("extraction_at"))
-    numbered = gap_free_numbers(records, [], ARRIVAL_ORDER, out="n")
+    numbered = gap_free_numbers(records, [], ARRIVAL_ORDER, F.date_trunc("hour", "at"), out="n")
     return numbered.orderBy("n").select(
         scrap_id(F.col("n")).alias("scrapID"), "title", "date", "media", "link", "desc"
     )
@@ -69,24 +70,25 @@ def published_dates(records: DataFrame) -> DataFrame:
     """Resolve each record's free-text date: ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``<n> <unit>`` ago.
 
     Relative dates count back from the stamp's local wall time in its own offset.
-    Anything else, an impossible date or NULL, is ``unparsed`` with a NULL date.
+    Anything else, an impossible date, one before year 1 or NULL, is ``unparsed`` with a NULL date.
     """
     text = F.regexp_replace(F.col("date"), r"^\s+|\s+$", "")
     iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     dmy = F.when(text.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
     units = "|".join(RELATIVE_UNITS)
-    rel_pattern = rf"(?i)^(\d{{1,9}}) ({units})$"
+    rel_pattern = rf"(?i)^(\d+) ({units})$"
     amount = F.regexp_extract(text, rel_pattern, 1)
     unit = F.lower(F.regexp_extract(text, rel_pattern, 2))
-    n = amount.cast("long")
+    n = amount.try_cast("long")
     wall = local_wall_time("extraction_at")
     minutes = (
         F.when(unit == "menit lalu", n)
-        .when(unit.isin("jam lalu", "hours ago"), n * 60)
-        .when(unit.isin("hari yang lalu", "days ago"), n * 1440)
+        .when(unit.isin("jam lalu", "hours ago"), F.try_multiply(n, F.lit(60)))
+        .when(unit.isin("hari yang lalu", "days ago"), F.try_multiply(n, F.lit(1440)))
     )
+    since_year_1 = F.timestamp_diff("MINUTE", F.lit("0001-01-01 00:00:00").cast("timestamp"), wall)
     relative = F.when(
-        text.rlike(rel_pattern), F.to_date(F.timestamp_add("MINUTE", -minutes, wall))
+        text.rlike(rel_pattern) & (minutes < since_year_1), F.to_date(F.timestamp_add("MINUTE", -minutes, wall))
     )
     absolute = F.coalesce(iso, dmy)
     kind = (
@@ -120,9 +122,9 @@ def top_media(records: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "media", "records")
 
 
-def build_bronze_news(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Titled news records decoded from every landed payload."""
-    return news_records(spark, landed_dir)
+def build_bronze_news(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Titled news records decoded from every landed payload, stored as a bronze table."""
+    return stored_table(news_records(spark, landed_dir), "bronze-news", table)
 
 
 def build_numbered_news_by_query(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from trendlake.operators.windows import (
     rolling_correlation,
 )
 from trendlake.plans.histories import interest_history, pageview_history, price_history, view_series
+from trendlake.sources.sinks import stored_table
 
 #: Default series of the flagship panel: the benchmark crude ticker, four tracked
 #: search keywords (exact text) and one encyclopedia article.
@@ -113,14 +114,16 @@ def event_impact(panel: DataFrame, metrics: dict[str, str], threshold: float = 1
                  keys: Sequence[str] = (), ids: Sequence[str] = ("year", "quarter", "month_name")) -> DataFrame:
     """Month-over-month moves of at least ``threshold`` percent in each metric, labelled.
 
-    The previous value is the previous panel row's, whatever the gap in months.
+    The previous value is the previous panel row's, whatever the gap in months. The events
+    of a single series come in order; those of many are left where they are.
     """
     with_prev = previous_values(panel, "month", list(metrics.values()), keys)
     stacked = stack_metrics(with_prev, [*keys, "month", *ids], metrics)
     events = label_events(threshold_events(stacked, threshold))
-    return events.select(
+    events = events.select(
         *keys, "month", *ids, "metric", "current_value", "prev_value", "pct_change", "event_type", "event_label"
-    ).orderBy(*keys, "month", "metric")
+    )
+    return events if keys else events.orderBy("month", "metric")
 
 
 def correlation_stats(panel: DataFrame, anchor: str, others: dict[str, str],
@@ -138,7 +141,7 @@ def correlation_stats(panel: DataFrame, anchor: str, others: dict[str, str],
         for w in windows
     ]
     wide = with_sums.select(*keys, "month", F.inline(F.array(*per_window)))
-    return wide.orderBy(*keys, "month", "window_months")
+    return wide if keys else wide.orderBy("month", "window_months")
 
 
 def panel_correlation_measures(keywords: Sequence[str] = PANEL_KEYWORDS) -> dict[str, str]:
@@ -164,24 +167,27 @@ def panel_month_coverage(price_m: DataFrame, interest_m: DataFrame, views_m: Dat
     return out.select(*on, "has_price", "has_interest", "has_views", "in_calendar", "in_panel").orderBy(*on)
 
 
-def _panel(spark: SparkSession, landed_dir: str) -> DataFrame:
+def landed_panel(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The flagship monthly panel, worked out from the landed tables."""
     return monthly_panel(spark, price_history(spark, landed_dir), interest_history(spark, landed_dir),
                          pageview_history(spark, landed_dir))
 
 
-def build_monthly_panel(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Flagship monthly fact from the landed tables with the default series, ordered by month."""
-    return _panel(spark, landed_dir).orderBy("month")
+def build_monthly_panel(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the flagship monthly fact and returns it, ordered by month."""
+    return stored_table(landed_panel(spark, landed_dir), "monthly-panel", table).orderBy("month")
 
 
-def build_event_impact(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Spike events of the flagship panel's seven measures."""
-    return event_impact(_panel(spark, landed_dir), panel_metrics())
+def build_event_impact(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the table of spike events in the flagship panel's seven measures and returns it in order."""
+    events = event_impact(landed_panel(spark, landed_dir), panel_metrics())
+    return stored_table(events, "event-impact", table).orderBy("month", "metric")
 
 
-def build_correlation_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Rolling 3, 6 and 12-row correlations of the flagship panel's price with its other measures."""
-    return correlation_stats(_panel(spark, landed_dir), "oil_avg_usd", panel_correlation_measures())
+def build_correlation_stats(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the table of rolling correlations of the flagship panel's price and returns it in order."""
+    stats = correlation_stats(landed_panel(spark, landed_dir), "oil_avg_usd", panel_correlation_measures())
+    return stored_table(stats, "correlation-stats", table).orderBy("month", "window_months")
 
 
 def build_panel_month_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:

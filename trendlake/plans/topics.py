@@ -116,15 +116,15 @@ def lead_lag_correlation(topics: DataFrame, prices: DataFrame, interest: DataFra
 
 def joint_spikes(events: DataFrame) -> DataFrame:
     """Months where a topic's price and interest both spiked, and whether in the same direction."""
-    oil = events.filter(F.col("metric") == "oil_price").select(
-        "topic_id", "month", F.col("pct_change").alias("oil_pct_change"), F.col("event_type").alias("oil_type")
+    spikes = {"oil": "oil_price", "interest": "google_all"}
+    of = lambda metric, c: F.max(F.when(F.col("metric") == metric, F.col(c)))
+    both = events.filter(F.col("metric").isin(*spikes.values())).groupBy("topic_id", "month").agg(
+        *[of(m, "pct_change").alias(f"{k}_pct_change") for k, m in spikes.items()],
+        *[of(m, "event_type").alias(f"{k}_type") for k, m in spikes.items()],
     )
-    itr = events.filter(F.col("metric") == "google_all").select(
-        "topic_id", "month", F.col("pct_change").alias("interest_pct_change"), F.col("event_type").alias("itr_type")
-    )
-    return oil.join(itr, ["topic_id", "month"]).select(
+    return both.filter(F.col("oil_type").isNotNull() & F.col("interest_type").isNotNull()).select(
         "topic_id", "month", "oil_pct_change", "interest_pct_change",
-        (F.col("oil_type") == F.col("itr_type")).alias("same_direction"),
+        (F.col("oil_type") == F.col("interest_type")).alias("same_direction"),
     )
 
 

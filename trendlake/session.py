@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,21 +25,8 @@ def read_landed(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
-    """Scan a table of raw JSON payloads, spread over the cluster's cores before parsing.
-
-    Parsing JSON costs far more than moving it. A payload table stored as a few large
-    files would be parsed by only a few tasks, so when the scan yields fewer partitions
-    than the default parallelism the rows are first spread round-robin; a table already
-    split into many files is parsed where it is read.
-    """
-    df = read_landed(spark, landed_dir, name)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (remote clients) parse where they read.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Scan a table of raw JSON payloads; their bodies are parsed by the tasks that read them."""
+    return read_landed(spark, landed_dir, name)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -64,13 +52,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one run's outputs."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """The path of a new folder under the shared folder for one run's outputs; writing to it creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _status(spark: SparkSession, path: str):
+    """What the path's own file system says about it: local disk, HDFS, an object store."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(there) if files.exists(there) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, on whatever storage it names."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.stamps import snapshot_date
+from trendlake.session import fresh_dir
 
 #: Read-side NULL marker that never occurs in text, so an empty quoted field stays ''
 #: while an empty unquoted field (how NULL is written) still reads as NULL.
@@ -81,6 +82,14 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> tupl
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
+def stored_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return a scan of it.
+
+    Without a path the table gets a new folder under the shared one.
+    """
+    return replace_table(df, path or fresh_dir(df.sparkSession, name))[0]
+
+
 def export_csv(df: DataFrame, path: str) -> int:
     """Write a CSV folder with a header, overwriting; return the rows written (0 writes nothing).
 

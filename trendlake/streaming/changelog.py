@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendlake.session import is_folder, path_exists
+
 
 def landed_stream(spark: SparkSession, landed_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of one landed table (a ``<name>.parquet`` file or folder) as they arrive."""
@@ -17,7 +19,7 @@ def landed_stream(spark: SparkSession, landed_dir: str, name: str, files_per_bat
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(landed_dir)
 
@@ -46,17 +48,26 @@ def key_bucket(c, buckets: int = 64):
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
+def read_log(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows of a log with their ``batch_id`` and ``bucket``; none if nothing was logged yet.
+
+    ``before`` leaves out that batch and later ones: a batch that runs again after a stop must
+    not read what its first attempt wrote, because it replaces those files.
+    """
+    schema = f"{schema}, bucket int, batch_id long"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(path)
+    return log if before is None else log.filter(F.col("batch_id") < before)
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
                  buckets: Sequence[int] | None = None) -> DataFrame:
     """The latest logged row of every key (by ``batch_id``), without the log's own columns.
 
     ``buckets`` limits the scan to those hash buckets (partition pruning).
     """
-    if not os.path.exists(path) and "://" not in path:
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = read_log(spark, path, schema) if schema else spark.read.parquet(path)
     if buckets is not None and "bucket" in log.columns:
         log = log.filter(F.col("bucket").isin(*buckets))
     cols = [c for c in log.columns if c not in ("batch_id", "bucket")]

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.functions.stamps import bar_date, stamp_instant
 from trendlake.session import fresh_dir
 from trendlake.sources.payloads import decode_news, pageview_items_with_dates, pageview_rejects
-from trendlake.streaming.changelog import current_rows, for_each_batch, landed_stream, log_batch, run_until_caught_up
+from trendlake.streaming.changelog import current_rows, for_each_batch, landed_stream, log_batch, read_log, run_until_caught_up
+
+
+SILVER_SCHEMA = (
+    "payload_id bigint, item_index int, date date, extraction_at timestamp, project string, article string,"
+    " access string, agent string, granularity string, views bigint"
+)
 
 
 def pageviews_silver_stream(payloads: DataFrame, root: str) -> StreamingQuery:
@@ -71,7 +77,7 @@ def build_stream_pageviews_silver(spark: SparkSession, landed_dir: str) -> DataF
     """Streams the landed payloads into typed pageview rows with quarantines; returns the rows."""
     root = fresh_dir(spark, "stream-pageviews")
     pageviews_silver_stream(landed_stream(spark, landed_dir, "pageview_payloads"), root)
-    return spark.read.parquet(os.path.join(root, "silver")).drop("batch_id")
+    return read_log(spark, os.path.join(root, "silver"), SILVER_SCHEMA).drop("batch_id", "bucket")
 
 
 def build_stream_news_dedup(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from trendlake.streaming.changelog import (
     key_bucket,
     landed_stream,
     log_batch,
+    read_log,
     run_until_caught_up,
 )
 
@@ -81,13 +82,13 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
             return
         # Only the buckets of tickers touched by this batch are re-read (at most 64 values).
         touched_buckets = [r[0] for r in changed.select(key_bucket(F.col("ticker"))).distinct().collect()]
-        merged = current_rows(spark, merged_path, MERGED_KEYS, buckets=touched_buckets)
+        merged = current_rows(spark, merged_path, MERGED_KEYS, MERGED_SCHEMA, touched_buckets)
         touched = changed.select("ticker", month_start("date").alias("month")).distinct()
         stats = monthly_price_stats(merged.join(touched.select("ticker").distinct(), "ticker", "left_semi"))
         log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id, buckets_of="ticker")
         tickers = touched.select("ticker").distinct()
         events = price_spike_events(price_monthly_changes(stats))
-        before = current_alerts(spark, root, touched_buckets).join(tickers, "ticker", "left_semi")
+        before = current_alerts(spark, root, touched_buckets, before=batch_id).join(tickers, "ticker", "left_semi")
         log_batch(events, alerts_path, batch_id, buckets_of="ticker")
         log_batch(tickers, versions_path, batch_id, buckets_of="ticker")
         diff = alert_changes(before, events)
@@ -97,30 +98,25 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
     return run_until_caught_up(writer, os.path.join(root, "checkpoint"))
 
 
+MONTHLY_SCHEMA = (
+    "ticker string, month date, bars bigint, avg_close decimal(18,2), min_close decimal(18,2), max_close decimal(18,2)"
+)
 ALERT_SCHEMA = (
     "ticker string, month date, avg_close decimal(18,2), prev_avg decimal(18,2), pct_change decimal(18,2),"
     " event_type string, event_label string"
 )
 
 
-def current_alerts(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+def current_alerts(spark: SparkSession, root: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
     """Alerts of each ticker's latest alert version (a ticker whose latest version is empty has none).
 
-    ``buckets`` limits the scan to those ticker buckets.
+    ``buckets`` limits the scan to those ticker buckets, ``before`` to batches before that one.
     """
-    versions_path = os.path.join(root, "alert_versions")
-    alerts_path = os.path.join(root, "alerts")
-    if not os.path.exists(versions_path) and "://" not in versions_path:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    versions = spark.read.parquet(versions_path)
+    versions = read_log(spark, os.path.join(root, "alert_versions"), "ticker string", before)
+    alerts = read_log(spark, os.path.join(root, "alerts"), ALERT_SCHEMA, before)
     if buckets is not None:
-        versions = versions.filter(F.col("bucket").isin(*buckets))
+        versions, alerts = (log.filter(F.col("bucket").isin(*buckets)) for log in (versions, alerts))
     latest = versions.groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
-    if not os.path.exists(alerts_path) and "://" not in alerts_path:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    alerts = spark.read.parquet(alerts_path)
-    if buckets is not None:
-        alerts = alerts.filter(F.col("bucket").isin(*buckets))
     return alerts.join(latest, ["ticker", "batch_id"]).drop("batch_id", "bucket")
 
 
@@ -158,7 +154,7 @@ def build_stream_monthly_price_stats(spark: SparkSession, landed_dir: str) -> Da
     """Streams the landed bars and keeps monthly stats current; returns them."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root)
-    return current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"))
+    return current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"), MONTHLY_SCHEMA)
 
 
 def build_stream_price_spike_alerts(spark: SparkSession, landed_dir: str) -> DataFrame:
