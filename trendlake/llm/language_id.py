@@ -59,11 +59,16 @@ def _distinct_words(piece: TextPiece) -> tuple[np.ndarray, np.ndarray, np.ndarra
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     letters = _letters()[points].astype(np.uint64)
     inside = np.concatenate([[False], letters != 0, [False]])
-    begins, ends = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    opening = inside[1:-1] & ~inside[:-2]
+    begins, ends = np.flatnonzero(opening), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
     if not len(begins):
         empty = np.empty(0, np.int64)
         return np.empty(0, np.uint64), np.zeros(1, np.int64), empty, np.zeros(len(text_starts), np.int64), empty
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(letters + (np.arange(len(letters)) - np.repeat(np.concatenate([[0], begins]), np.diff(np.concatenate([[0], begins, [len(letters)]])))).astype(np.uint64) * np.uint64(1 << LETTER_BITS)) * (letters != 0))])
+    # A word's hash sums up its letters, each mixed with its place in the word.
+    at = np.arange(len(letters))
+    place = (at - np.maximum.accumulate(np.where(opening, at, 0))).astype(np.uint64)
+    marks = np.where(letters != 0, mixed(letters | place << np.uint64(LETTER_BITS)), np.uint64(0))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(marks)])
     _, first, word_of = np.unique(sums[ends] - sums[begins], return_index=True, return_inverse=True)
     # Lay the distinct words out end to end, each with an edge before and after it.
     lengths = ends - begins
@@ -203,7 +208,10 @@ def fit_languages(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> str:
                 loss = [-np.log(np.maximum(_shares(entropies, s)[rows, np.array(right)[rows]], 1e-9)).sum() for s in SHARPNESS]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(SHARPNESS))), pa.array(loss, pa.float64())], names=["at", "loss"])
 
-    sample = known.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_ROWS) if len(languages) > 1 else known.limit(0)
+    # Only hashes are sorted; the texts below the last of them stay where they are.
+    place = F.xxhash64("text", "lang")
+    last = known.select(place.alias("place")).orderBy("place").limit(CALIBRATION_ROWS).agg(F.max("place")).first()[0]
+    sample = known.where(place < last) if len(languages) > 1 else known.limit(0)
     loss = {r["at"]: r["loss"] for r in sample.mapInArrow(losses, "at long, loss double").groupBy("at").agg(F.sum("loss").alias("loss")).collect()}
     best = SHARPNESS[min(loss, key=loss.get)] if loss else 1.0
     return save_arrays(folder, **models.arrays, sharpness=np.array([best]))
