@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from trendlake.llm.text_batches import text_pieces
 
 NULL_ID = -(1 << 63)
 
-#: Pieces whose ids a worker remembers at most; it then forgets them all. Bounds memory only.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a worker remembers at most, the first it meets. Bounds memory only.
+REMEMBERED_PIECES = 1_000_000
 
 # White space as the byte-level split pattern knows it. A text may be cut before any run of it:
 # no piece of that pattern reaches from a visible character into white space.
@@ -56,13 +56,17 @@ class PieceEncoder:
         """The ids of each text as the bytes of a flat array."""
         pieces = [_PIECES.findall(t) for t in texts]
         new = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {}
-            new = list(set().union(*pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
+        size = np.dtype(self.dtype).itemsize
+        ends = list(accumulate(len(ids) * size for ids in found))
+        self.known.update(zip(new, (flat[a:b] for a, b in zip([0, *ends], ends))))
         get = self.known.__getitem__
-        return [b"".join(map(get, p)) for p in pieces]
+        encoded = [b"".join(map(get, p)) for p in pieces]
+        if len(self.known) > REMEMBERED_PIECES:  # frequent pieces came early; the latest are rare
+            for piece in new:
+                del self.known[piece]
+        return encoded
 
 
 def _encoder(tokenizer_json: str, dtype: str) -> PieceEncoder:
