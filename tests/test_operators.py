@@ -231,16 +231,16 @@ def test_rescale_chain_links_fetches(spark):
     assert got == {1: (80.0, 4.0, 1), 2: (80.0, 2.0, 2), 3: (80.0, 1.0, 3), 4: (80.0, 1.0, 2), 5: (80.0, 1.0, 1)}
 
 
-def test_duplicate_rows_with_and_without_prekey(spark):
+def test_duplicate_rows_with_and_without_digests(spark):
     from trendlake.plans.quality import duplicate_rows
 
     rows = [(1, "a", float("nan")), (1, "a", float("nan")), (1, "b", None), (1, "b", None), (2, None, 1.0),
             (None, "x", 2.0), (None, "x", 2.0), (3, "c", 0.0)]
     df = spark.createDataFrame(rows, "k long, t string, v double")
     plain = duplicate_rows(df, "t").collect()[0]
-    keyed = duplicate_rows(df, "t", ("k",)).collect()[0]
+    digested = duplicate_rows(df, "t", ("t",)).collect()[0]
     assert (plain.row_count, plain.distinct_rows, plain.duplicate_rows) == (8, 5, 3)
-    assert (keyed.row_count, keyed.distinct_rows, keyed.duplicate_rows) == (8, 5, 3)
+    assert (digested.row_count, digested.distinct_rows, digested.duplicate_rows) == (8, 5, 3)
 
 
 def test_price_upsert_in_any_order_equals_full_merge(spark, data_root, tmp_path):

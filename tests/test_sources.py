@@ -106,10 +106,10 @@ def test_hot_snapshot_date_is_written_by_several_tasks(spark, tmp_path):
     cold = [("X", float(i), f"2024-01-{d:02d}T10:00:00+07:00") for i, d in enumerate(range(3, 10))]
     df = spark.createDataFrame(hot + cold, "ticker string, close double, extraction_at string").repartition(4)
     path = str(tmp_path / "bronze")
-    # small test data would otherwise be coalesced into one partition, as large data is not
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    # a task's usual size would hold all of this small test data
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "8k")
     try:
         assert write_snapshots(df, path) == 4007
     finally:

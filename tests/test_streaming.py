@@ -13,9 +13,9 @@ from trendlake.plans.news import dedup_links
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
 from trendlake.sources.payloads import decode_news
 from trendlake.streaming import prices as price_streams
-from trendlake.streaming.changelog import current_rows, landed_stream
-from trendlake.streaming.feeds import _changelog_stream, interest_fetch_rows, latest_fetch_series, news_first_sightings
-from trendlake.streaming.prices import MERGED_KEYS, bronze_bars_stream, current_alerts, price_stream_job
+from trendlake.streaming.changelog import current_rows, landed_stream, merge_batch, stored_rows
+from trendlake.streaming.feeds import _changelog_stream, interest_series, interest_series_stream, news_first_sightings
+from trendlake.streaming.prices import MERGED_SCHEMA, bronze_bars_stream, current_alerts, price_stream_job
 
 
 def _same(a, b):
@@ -51,7 +51,7 @@ def test_price_stream_restart_matches_batch(spark, odd_dir, tmp_path):
     land[3]()
     price_stream_job(spark, landed_stream(spark, landed, "price_bars", files_per_batch=1), root)
 
-    merged = current_rows(spark, os.path.join(root, "merged"), MERGED_KEYS)
+    merged = stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA)
     _same(merged, merge_price_history(bars))
     monthly = current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"))
     stats = monthly_price_stats(merge_price_history(bars))
@@ -80,19 +80,30 @@ def test_news_and_interest_streams(spark, odd_dir, tmp_path):
     landed = str(tmp_path / "landed")
     news_parts = _land_in_parts(payloads, os.path.join(landed, "news_payloads.parquet"), 3)
     interest_parts = _land_in_parts(records, os.path.join(landed, "interest_records.parquet"), 3)
-    links, rows = str(tmp_path / "links"), str(tmp_path / "rows")
+    links = str(tmp_path / "links")
     for step in range(3):
         news_parts[step]()
         interest_parts[step]()
         _changelog_stream(news_first_sightings(landed_stream(spark, landed, "news_payloads", 1)), links,
                           str(tmp_path / "ck-news"))
-        _changelog_stream(interest_fetch_rows(landed_stream(spark, landed, "interest_records", 1)), rows,
-                          str(tmp_path / "ck-interest"))
+        interest_series_stream(landed_stream(spark, landed, "interest_records", 1), str(tmp_path / "interest"))
     got = current_rows(spark, links, ("link",))
     want = dedup_links(decode_news(payloads)).select("link", "first_seen", "title", "media")
     _same(got, want)
-    series = latest_fetch_series(current_rows(spark, rows, ("keyword", "geo", "extraction_at", "date")))
-    _same(series, latest_interest_fetch(records))
+    _same(interest_series(spark, str(tmp_path / "interest")), latest_interest_fetch(records))
+
+
+def test_a_merge_stopped_while_replacing_buckets_goes_on(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "k string, n long"
+    add = lambda old, new: old.unionByName(new).groupBy("k").agg({"n": "sum"}).toDF("k", "n")  # repeating it would show
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    merge_batch(batch(("a", 1), ("b", 1)), path, 0, schema, "k", add)
+    touched = merge_batch(batch(("a", 5)), path, 1, schema, "k", add)
+    assert ("a", 6) in [tuple(r) for r in touched.collect()]
+    merge_batch(batch(("a", 5)), path, 1, schema, "k", add)  # the same batch again
+    assert sorted(map(tuple, stored_rows(spark, path, schema).collect())) == [("a", 6), ("b", 1)]
+    merge_batch(batch(), path, 2, schema, "k", add)
+    assert stored_rows(spark, path, schema).count() == 2
 
 
 def test_pageview_stream_restart_matches_batch(spark, odd_dir, tmp_path):

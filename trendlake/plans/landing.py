@@ -190,7 +190,11 @@ def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
     """Types one snapshot date's pageview items into a fresh silver table, quarantining impossible dates."""
     payloads = read_payloads(spark, landed_dir, "pageview_payloads")
-    good, bad = silver_pageviews(payloads, day or latest_snapshot_with(decode_pageviews(payloads)))
+    if day is None:
+        day = latest_snapshot_with(payloads)
+        if decode_pageviews(payloads.filter(F.substring("extraction_at", 1, 10) == day)).isEmpty():
+            day = latest_snapshot_with(decode_pageviews(payloads))  # the newest payloads hold no items
+    good, bad = silver_pageviews(payloads, day)
     out = fresh_dir(spark, "silver")
     good.write.parquet(os.path.join(out, "ev_wiki_trends"))
     bad.write.parquet(os.path.join(out, "ev_wiki_trends_quarantine"))

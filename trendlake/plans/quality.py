@@ -12,62 +12,28 @@ from trendlake.plans.histories import pageview_items
 from trendlake.session import LANDED_TABLES, read_landed
 
 
-#: Narrow columns that two equal rows must share, per landed table. Equal rows are
-#: looked for only among rows sharing these values, so wide payload bodies are not
-#: shuffled when their ids already tell rows apart.
-PREKEYS = {
-    "price_bars": ("ticker", "date", "extraction_at"),
-    "interest_records": ("keyword", "geo", "date", "extraction_at"),
-    "pageview_payloads": ("payload_id",),
-    "price_pair_payloads": ("payload_id",),
-    "news_payloads": ("payload_id",),
-    "topics": ("topic_id",),
-}
-
-
-def duplicate_rows(df: DataFrame, name: str, prekey: Sequence[str] = ()) -> DataFrame:
+#: Wide text columns that are compared by their SHA-256, so their text is not shuffled.
+DIGESTED = {"pageview_payloads": ("body",), "price_pair_payloads": ("body",), "news_payloads": ("body",)}
+
+
+def duplicate_rows(df: DataFrame, name: str, digested: Sequence[str] = ()) -> DataFrame:
     """One row: ``table_name``, rows, distinct rows (NULLs equal, NaNs equal) and exact repeats.
 
-    Rows can only be equal when their ``prekey`` values are equal. Per-prekey counts are
-    a narrow aggregate; a row whose prekey is unique is distinct by itself, and only the
-    rows of shared prekeys are grouped by every column, where map-side partial
-    aggregation collapses copies before the shuffle. With no prekey every row is grouped.
+    The table is read once and grouped by all its columns; copies collapse before the
+    shuffle. Columns named in ``digested`` are compared by their SHA-256.
     """
-    everything = [F.col(f"`{c}`") for c in df.columns]
-    if not prekey:
-        per_row = df.groupBy(*everything).agg(F.count(F.lit(1)).alias("_copies"))
-        return per_row.agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
-            F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        ).withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
-    keys = [f"`{k}`" for k in prekey]
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    totals = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("_n") == 1, 1)), F.lit(0)).cast("long").alias("_lone"),
-    )
-    shared = per_key.filter(F.col("_n") > 1).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    match = [df[k].eqNullSafe(shared[f"_k{i}"]) for i, k in enumerate(keys)]
-    crowded = df.join(shared, match, "left_semi")
-    distinct_crowded = crowded.groupBy(*everything).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).cast("long").alias("_d")
-    )
-    zero = F.lit(0).cast("long")
-    both = totals.select("row_count", "_lone", zero.alias("_d")).unionByName(
-        distinct_crowded.select(zero.alias("row_count"), zero.alias("_lone"), "_d")
-    )
-    return both.agg(
+    compared = [F.sha2(F.col(f"`{c}`"), 256).alias(c) if c in digested else F.col(f"`{c}`") for c in df.columns]
+    per_row = df.groupBy(*compared).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.agg(
         F.lit(name).alias("table_name"),
-        F.sum("row_count").alias("row_count"),
-        (F.sum("_lone") + F.sum("_d")).alias("distinct_rows"),
-        (F.sum("row_count") - F.sum("_lone") - F.sum("_d")).alias("duplicate_rows"),
-    )
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+    ).withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
 
 
 def duplicate_rows_report(spark: SparkSession, landed_dir: str, tables: Sequence[str] = LANDED_TABLES) -> DataFrame:
     """Rows, distinct rows and exact repeats of every landed table, one row per table."""
-    parts = [duplicate_rows(read_landed(spark, landed_dir, t), t, PREKEYS.get(t, ())) for t in tables]
+    parts = [duplicate_rows(read_landed(spark, landed_dir, t), t, DIGESTED.get(t, ())) for t in tables]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -172,17 +172,19 @@ def topic_coverage(topics: DataFrame, prices: DataFrame, interest: DataFrame, vi
 def topic_news_counts(topics: DataFrame, records: DataFrame) -> DataFrame:
     """Monthly titled records and distinct links for each topic's keywords.
 
-    Records are first reduced to (query, month, link) counts, so a popular query joins
-    the topics as a few rows per link rather than as every record.
+    Records are first reduced to (query, month, link) counts. Links are then counted once for
+    each distinct list of keywords, so topics that track the same ones only share its counts.
     """
     per_link = records.groupBy(
         "query", month_start(snapshot_date("extraction_at")).alias("month"), "link"
     ).agg(F.count(F.lit(1)).alias("c"))
-    kws = topic_keywords(topics).select("topic_id", F.col("keyword").alias("query")).distinct()
-    joined = kws.join(per_link, "query")
-    return joined.groupBy("topic_id", "month").agg(
+    tracked = topic_keywords(topics).groupBy("topic_id").agg(F.array_sort(F.collect_set("keyword")).alias("tracked"))
+    lists = tracked.select("tracked").distinct()
+    found = lists.select("tracked", F.explode("tracked").alias("query")).join(per_link, "query")
+    counts = found.groupBy("tracked", "month").agg(
         F.sum("c").alias("records"), F.count_distinct("link").alias("distinct_links")
     )
+    return tracked.join(counts, "tracked").select("topic_id", "month", "records", "distinct_links")
 
 
 def _inputs(spark: SparkSession, landed_dir: str):

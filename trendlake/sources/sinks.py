@@ -39,13 +39,10 @@ def write_snapshots(
             raise ValueError(f"no rows to write to {path}")
         return 0
     obs = Observation("snapshot_rows")
-    # Range-partitioning on (date, row hash) keeps each task to a few dates, so files stay
-    # few, while a date holding a large share of the rows is split over several tasks.
-    # The hash is of the row itself, so a retried task routes every row the same way.
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    ranged = df.repartitionByRange(F.col("snapshot_date"), row_hash)
-    # Counted above the exchange, so the range-bounds sampling pass is not counted too.
-    counted = ranged.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Each task gets a few whole dates, so files stay few; adaptive execution splits a date
+    # that holds a large share of the rows over several tasks.
+    # Counted above the exchange, so a map task that runs again is not counted twice.
+    counted = df.hint("rebalance", "snapshot_date").observe(obs, F.count(F.lit(1)).alias("rows"))
     (
         counted.sortWithinPartitions("snapshot_date")
         .write.mode("overwrite")

@@ -1,4 +1,4 @@
-"""Change logs written by ``foreachBatch``: one partition per micro-batch, read back as current rows."""
+"""What ``foreachBatch`` stores: change logs with a partition per micro-batch, and current tables by hash bucket."""
 
 from __future__ import annotations
 
@@ -75,6 +75,43 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: st
     return log.join(latest, [*keys, "batch_id"]).select(*cols)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that :func:`merge_batch` keeps; none if no batch came yet."""
+    return read_log(spark, path, schema).drop("batch_id", "bucket")
+
+
+def merge_batch(rows: DataFrame, path: str, batch_id: int, schema: str, bucket_of: str,
+                merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64) -> DataFrame:
+    """Merge a micro-batch into the table at ``path``; return all rows of the buckets it touched.
+
+    ``merge`` gets the stored rows of those buckets and the batch's rows, and returns the rows
+    to keep. So a batch costs what its buckets hold, however many batches came before.
+
+    The merged buckets are written beside the table before they replace the old ones. A batch
+    that was stopped while replacing them goes on from there when it runs again. The result is
+    valid until the next batch. One table belongs to one stream and its checkpoint.
+    """
+    spark, beside = rows.sparkSession, f"{path}-next"
+
+    def prepared() -> DataFrame:
+        return read_log(spark, beside, schema)
+
+    last = prepared().select("batch_id").first() if path_exists(spark, f"{beside}/_SUCCESS") else None
+    if last is None or last.batch_id != batch_id:
+        bucket = key_bucket(F.col(bucket_of), buckets)
+        touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]  # at most ``buckets``
+        old = read_log(spark, path, schema).filter(F.col("bucket").isin(*touched)).drop("batch_id", "bucket")
+        merged = merge(old, rows).withColumns({"batch_id": F.lit(batch_id).cast("long"), "bucket": bucket})
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(beside)
+    (
+        prepared().drop("batch_id").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return prepared().drop("batch_id", "bucket")
+
+
 def run_until_caught_up(query_writer, checkpoint: str) -> StreamingQuery:
     """Start a writer with ``availableNow``: process everything present, then stop."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -11,7 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake.functions.stamps import bar_date, stamp_instant
 from trendlake.session import fresh_dir
 from trendlake.sources.payloads import decode_news, pageview_items_with_dates, pageview_rejects
-from trendlake.streaming.changelog import current_rows, for_each_batch, landed_stream, log_batch, read_log, run_until_caught_up
+from trendlake.streaming.changelog import (
+    current_rows,
+    for_each_batch,
+    landed_stream,
+    log_batch,
+    merge_batch,
+    read_log,
+    run_until_caught_up,
+    stored_rows,
+)
 
 
 SILVER_SCHEMA = (
@@ -47,20 +56,44 @@ def news_first_sightings(payloads: DataFrame) -> DataFrame:
 
 
 def interest_fetch_rows(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
-    """Stateful per-(keyword, geo, stamp, date) values of full-history fetches, merged across batches."""
+    """The values of full-history fetches, one row per (keyword, geo, stamp, date)."""
     full = records.filter(F.col("timeframe").startswith(prefix))
     return full.groupBy("keyword", "geo", "extraction_at", bar_date("date").alias("date")).agg(
         F.max("interest").alias("interest"), F.bool_or("isPartial").alias("is_partial")
     )
 
 
-def latest_fetch_series(rows: DataFrame) -> DataFrame:
+FETCH_SCHEMA = "keyword string, geo string, extraction_at string, date date, interest bigint, is_partial boolean"
+
+
+def newest_fetches(rows: DataFrame) -> DataFrame:
     """From per-fetch rows, keep each (keyword, geo)'s latest fetch by instant (ties: larger stamp)."""
     fetches = rows.select("keyword", "geo", "extraction_at").distinct()
     latest = fetches.groupBy("keyword", "geo").agg(
         F.max(F.struct(stamp_instant("extraction_at").alias("at"), F.col("extraction_at"))).getField("extraction_at").alias("extraction_at")
     )
-    return rows.join(latest, ["keyword", "geo", "extraction_at"]).select(
+    return rows.join(latest, ["keyword", "geo", "extraction_at"])
+
+
+def _with_newer_fetches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """A fetch may arrive in pieces, so its rows in both are merged; superseded fetches go."""
+    return newest_fetches(stored.unionByName(new)).groupBy("keyword", "geo", "extraction_at", "date").agg(
+        F.max("interest").alias("interest"), F.bool_or("is_partial").alias("is_partial")
+    )
+
+
+def interest_series_stream(records: DataFrame, root: str) -> StreamingQuery:
+    """Keep the table ``series`` under ``root`` equal to each series' newest full-history fetch."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(interest_fetch_rows(batch), os.path.join(root, "series"), batch_id, FETCH_SCHEMA, "keyword", _with_newer_fetches)
+
+    return run_until_caught_up(records.writeStream.foreachBatch(for_each_batch(on_batch)), os.path.join(root, "checkpoint"))
+
+
+def interest_series(spark: SparkSession, root: str) -> DataFrame:
+    """The current series that :func:`interest_series_stream` keeps."""
+    return stored_rows(spark, os.path.join(root, "series"), FETCH_SCHEMA).select(
         "keyword", "geo", "date", "interest", "is_partial", stamp_instant("extraction_at").alias("extraction_at")
     )
 
@@ -92,11 +125,5 @@ def build_stream_news_dedup(spark: SparkSession, landed_dir: str) -> DataFrame:
 def build_stream_interest_latest_fetch(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Streams the landed interest records; returns each series' latest full fetch."""
     root = fresh_dir(spark, "stream-interest")
-    path = os.path.join(root, "fetch_rows")
-    _changelog_stream(interest_fetch_rows(landed_stream(spark, landed_dir, "interest_records")), path,
-                      os.path.join(root, "checkpoint"))
-    rows = current_rows(
-        spark, path, ("keyword", "geo", "extraction_at", "date"),
-        "keyword string, geo string, extraction_at string, date date, interest bigint, is_partial boolean",
-    )
-    return latest_fetch_series(rows)
+    interest_series_stream(landed_stream(spark, landed_dir, "interest_records"), root)
+    return interest_series(spark, root)

@@ -20,8 +20,10 @@ from trendlake.streaming.changelog import (
     key_bucket,
     landed_stream,
     log_batch,
+    merge_batch,
     read_log,
     run_until_caught_up,
+    stored_rows,
 )
 
 MERGED_KEYS = ("ticker", "date")
@@ -63,11 +65,15 @@ def merged_price_updates(bars: DataFrame) -> DataFrame:
     )
 
 
+def _with_changed_bars(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stored.join(changed, list(MERGED_KEYS), "left_anti").unionByName(changed)
+
+
 def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bool = True) -> StreamingQuery:
     """Run the merged-price stream; per batch also refresh monthly stats and spike alerts of touched tickers.
 
-    Outputs under ``root``: ``merged`` (change log of current bars), ``monthly`` (change
-    log of monthly stats), ``alerts`` + ``alert_versions`` (each touched ticker's current
+    Outputs under ``root``: ``merged`` (the current bars), ``monthly`` (change log of
+    monthly stats), ``alerts`` + ``alert_versions`` (each touched ticker's current
     alert set) and ``alert_changes`` (raised, changed and withdrawn alerts).
     """
     merged_path = os.path.join(root, "merged")
@@ -77,12 +83,11 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
     changes_path = os.path.join(root, "alert_changes")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        log_batch(changed, merged_path, batch_id, buckets_of="ticker")
+        merged = merge_batch(changed, merged_path, batch_id, MERGED_SCHEMA, "ticker", _with_changed_bars)
         if not derive:
             return
         # Only the buckets of tickers touched by this batch are re-read (at most 64 values).
         touched_buckets = [r[0] for r in changed.select(key_bucket(F.col("ticker"))).distinct().collect()]
-        merged = current_rows(spark, merged_path, MERGED_KEYS, MERGED_SCHEMA, touched_buckets)
         touched = changed.select("ticker", month_start("date").alias("month")).distinct()
         stats = monthly_price_stats(merged.join(touched.select("ticker").distinct(), "ticker", "left_semi"))
         log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id, buckets_of="ticker")
@@ -147,7 +152,7 @@ def build_stream_price_upsert(spark: SparkSession, landed_dir: str) -> DataFrame
     """Streams the landed bars into the merged price table; returns its current rows."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root, derive=False)
-    return current_rows(spark, os.path.join(root, "merged"), MERGED_KEYS, MERGED_SCHEMA)
+    return stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA)
 
 
 def build_stream_monthly_price_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
