@@ -16,6 +16,10 @@ from trendlake.plans import extracts, histories, landing, news, panel, prices, q
 
 JOBS = {
     "upsert_price_history": histories.build_upsert_price_history,
+    "price_history_versions": histories.build_price_history_versions,
+    "silver_backfill": landing.build_silver_backfill,
+    "load_silver_to_warehouse": refresh.build_load_silver_to_warehouse,
+    "keywords_tracking_price": prices.build_keywords_tracking_price,
     "upsert_search_interest": histories.build_upsert_search_interest,
     "upsert_pageviews": histories.build_upsert_pageviews,
     "full_history_chain": lambda spark, landed: rescale_chain(read_landed(spark, landed, "interest_records")),

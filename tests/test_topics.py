@@ -9,9 +9,11 @@ import pytest
 
 from trendlake.plans.histories import VIEW_SERIES
 from trendlake.plans.topics import (
+    dashboard_feed,
     interest_on_price_regression,
     joint_spikes,
     lead_lag_correlation,
+    spike_news_context,
     topic_coverage,
     topic_news_counts,
 )
@@ -97,3 +99,47 @@ def test_joint_spikes_need_both_measures(spark):
     ]
     events = spark.createDataFrame(rows, "topic_id long, month date, metric string, pct_change double, event_type string")
     assert sorted(map(tuple, joint_spikes(events).collect())) == [(1, _month(0), 20.0, 30.0, True), (2, _month(2), 16.0, -30.0, False)]
+
+
+def test_spikes_meet_the_news_of_their_month(spark, topics):
+    events = spark.createDataFrame(
+        [(1, _month(0), "oil_price", 20.0, "up"), (1, _month(0), "wiki_views", -20.0, "down"),
+         (1, _month(1), "oil_price", 30.0, "up"), (3, _month(0), "oil_price", 20.0, "up")],
+        "topic_id long, month date, metric string, pct_change double, event_label string",
+    )
+    stamp = "2024-02-01T01:00:00+07:00"
+    # made-up records: payload, position, query, title, date, media, link
+    news = [
+        (1, 1, "k1", "later", "2024-01-20", "M", "l1"), (2, 2, "k2", "first", "05/01/2024", "N", "l2"),
+        (2, 3, "k2", "same day", "2024-01-05", "n", "l2"), (3, 1, "k1", "no link", "2024-01-31", None, None),
+        (3, 2, "K1", "another query", "2024-01-01", "M", "l9"), (3, 3, "k1", "undated", "soon", "M", "l8"),
+        (3, 4, "k1", "yesterday", "1 days ago", "M", "l1"),
+    ]
+    records = spark.createDataFrame(
+        [(*n, stamp) for n in news],
+        "payload_id long, position int, query string, title string, date string, media string, link string, extraction_at string",
+    )
+    got = {(r.topic_id, r.month, r.metric): (r.links, r.media, r.headline) for r in spike_news_context(topics, events, records).collect()}
+    assert got == {
+        (1, _month(0), "oil_price"): (2, 3, "first"), (1, _month(0), "wiki_views"): (2, 3, "first"),
+        (1, _month(1), "oil_price"): (0, 0, None), (3, _month(0), "oil_price"): (0, 0, None),
+    }
+
+
+def test_dashboard_keeps_every_panel_row_once(spark):
+    named = spark.createDataFrame([(1, "one"), (2, "no panel")], "topic_id long, topic_name string")
+    panel = spark.createDataFrame(
+        [(1, _month(m), 1.0 * m, 2.0, None) for m in range(3)],
+        "topic_id long, month date, oil_normalized double, wiki_normalized double, interest_all double",
+    )
+    rolling = spark.createDataFrame(
+        [(1, _month(m), w, w / 100, None) for m in range(3) for w in (3, 12)],
+        "topic_id long, month date, window_months int, corr_oil_vs_interest double, corr_oil_vs_wiki double",
+    )
+    events = spark.createDataFrame(
+        [(1, _month(1), "wiki_views", "b"), (1, _month(1), "google_all", "z"), (1, _month(2), "oil_price", "a")],
+        "topic_id long, month date, metric string, event_label string",
+    )
+    rows = dashboard_feed(named, panel, rolling, events).orderBy("month").collect()
+    assert [r.annotations for r in rows] == [[], ["z", "b"], ["a"]]
+    assert {(r.topic_name, r.corr_interest, r.corr_wiki) for r in rows} == {("one", 0.12, None)}

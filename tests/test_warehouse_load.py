@@ -1,4 +1,4 @@
-"""The relational silver load: three tables replaced whole for one snapshot date, or none at all."""
+"""The relational silver load: three tables replaced whole, each with its feed's snapshot date, or none at all."""
 
 from __future__ import annotations
 
@@ -38,9 +38,10 @@ def test_load_replaces_tables_and_fails_before_writing(spark, tmp_path):
     _land(spark, landed, DAY_STAMP)
     _land(spark, landed, OLD_STAMP)
     root = str(tmp_path / "relational")
-    counts = {r.table_name: r.row_count for r in load_silver_to_warehouse(spark, landed, "2024-07-01", root).collect()}
+    counts = {r.table_name: r.row_count for r in load_silver_to_warehouse(spark, landed, root).collect()}
     assert counts == {"silver.oil_prices": 2, "silver.ev_google_trends": 4, "silver.ev_wiki_trends": 1}
     assert spark.table("silver.oil_prices").filter("close_price IS NULL").count() == 1
-    with pytest.raises(ValueError, match="2024-05-01"):
-        load_silver_to_warehouse(spark, landed, "2024-05-01", root)
+    with pytest.raises(ValueError, match="search interest.*2024-05-01"):
+        load_silver_to_warehouse(spark, landed, root, price_day="2024-06-01", interest_day="2024-05-01")
     assert spark.table("silver.ev_google_trends").count() == 4
+    assert spark.table("silver.oil_prices").agg({"extraction_at": "max"}).first()[0] == dt.datetime(2024, 7, 1)

@@ -8,7 +8,7 @@ tie-breaks, so the result does not depend on row order, batching or reruns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.numeric import clean_double
@@ -36,6 +36,16 @@ def price_rows(bars: DataFrame) -> DataFrame:
     )
 
 
+def price_rank() -> list[Column]:
+    """Sort fields that pick the row kept among those of one instant: the largest by close, open, high, low, volume.
+
+    NULL and NaN are lowest; the last fields only settle which of the two is kept.
+    """
+    prices = [f for c in ("close", "open", "high", "low") for f in _nulls_lowest(F.col(c))]
+    volume = [F.col("volume").isNotNull(), F.coalesce(F.col("volume"), F.lit(0))]
+    return [*prices, *volume, *[F.col(c).isNotNull() for c in ("open", "high", "low")]]
+
+
 def merge_price_history(bars: DataFrame) -> DataFrame:
     """One current row per (ticker, bar date): the latest fetch wins, whatever the arrival order.
 
@@ -48,14 +58,7 @@ def merge_price_history(bars: DataFrame) -> DataFrame:
     over its dates; a single (ticker, date) only holds as many rows as fetches re-sent it.
     """
     rows = price_rows(bars)
-    order = F.struct(
-        F.col("at"),
-        *_nulls_lowest(F.col("close")),
-        *_nulls_lowest(F.col("open")),
-        *_nulls_lowest(F.col("high")),
-        *_nulls_lowest(F.col("low")),
-        F.col("volume").isNotNull(), F.coalesce(F.col("volume"), F.lit(0)),
-    )
+    order = F.struct(F.col("at"), *price_rank())
     keep = F.struct(*[F.col(c) for c in PRICE_COLUMNS])
     per_fetch = (
         rows.repartition("ticker", "date")
@@ -77,6 +80,31 @@ def merge_price_history(bars: DataFrame) -> DataFrame:
     )
 
 
+def price_history_versions(bars: DataFrame) -> DataFrame:
+    """Every state a (ticker, bar date) has had, with the instants between which it was current.
+
+    At any instant the state is what :func:`merge_price_history` gives for the rows stamped until
+    then. A refetch of equal values opens no new version (NULL equals NULL, NaN equals NaN), a
+    value that comes back does. ``valid_to`` is NULL for the current version.
+
+    Plan: one shuffle on (ticker, date) serves the aggregation and both windows, which run over
+    the fetches of a single bar.
+    """
+    state = F.struct(*[F.col(c) for c in PRICE_COLUMNS])
+    states = (
+        price_rows(bars).repartition("ticker", "date")
+        .groupBy("ticker", "date", "at")
+        .agg(F.max_by(state, F.struct(*price_rank())).alias("state"))
+    )
+    in_time = Window.partitionBy("ticker", "date").orderBy("at")
+    changes = states.withColumn("before", F.lag("state").over(in_time)).filter(
+        ~F.col("state").eqNullSafe(F.col("before"))
+    )
+    return changes.select(
+        "ticker", "date", "state.*", F.col("at").alias("valid_from"), F.lead("at").over(in_time).alias("valid_to")
+    )
+
+
 def full_history_fetches(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
     """Search-interest records of full-history fetches; rolling ``today 3-m`` fetches are left out."""
     return records.filter(F.col("timeframe").startswith(prefix))

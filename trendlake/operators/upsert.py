@@ -15,19 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.merge import PRICE_COLUMNS, _nulls_lowest, price_rows
+from trendlake.operators.merge import PRICE_COLUMNS, price_rank, price_rows
 
 KEY = ("ticker", "date")
 
 
 def _order():
     """Latest instant first, then the largest (close, open, high, low, volume), NULL and NaN lowest."""
-    return F.struct(
-        F.col("at"),
-        *_nulls_lowest(F.col("close")), *_nulls_lowest(F.col("open")),
-        *_nulls_lowest(F.col("high")), *_nulls_lowest(F.col("low")),
-        F.col("volume").isNotNull(), F.coalesce(F.col("volume"), F.lit(0)),
-    )
+    return F.struct(F.col("at"), *price_rank())
 
 
 def _state(rows: DataFrame) -> DataFrame:

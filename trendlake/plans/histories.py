@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
+from trendlake.operators.merge import (
+    latest_interest_fetch,
+    merge_pageviews,
+    merge_price_history,
+    price_history_versions,
+)
 from trendlake.session import read_landed, read_payloads
 from trendlake.sources.payloads import decode_news, decode_pageviews, pageview_items_with_dates
 from trendlake.sources.sinks import stored_table
@@ -54,6 +59,11 @@ def build_upsert_price_history(spark: SparkSession, landed_dir: str, table: str
     return stored_table(price_history(spark, landed_dir), "price-history", table)
 
 
+def build_price_history_versions(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Stores every state each price bar has had, so the merged history can be read as of any instant."""
+    return stored_table(price_history_versions(read_landed(spark, landed_dir, "price_bars")), "price-versions", table)
+
+
 def build_upsert_search_interest(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
     """Stores each keyword and geo's series from its latest full-history fetch."""
     return stored_table(interest_history(spark, landed_dir), "interest-history", table)

@@ -65,51 +65,65 @@ def bronze_price_pairs(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decode_price_pairs(payloads), price_pair_rejects(payloads)
 
 
-def _one_snapshot(df: DataFrame, day: str, stamp: str = "extraction_at") -> DataFrame:
-    rows = df.filter(F.col(stamp).startswith(day))
+def _one_snapshot(df: DataFrame, day: str, feed: str) -> DataFrame:
+    """The feed's rows of one snapshot date; fails, naming both, when there are none."""
+    rows = df.filter(F.col("extraction_at").startswith(day))
     if not day or rows.isEmpty():
-        raise ValueError(f"no snapshot for {day}")
+        raise ValueError(f"{feed}: no snapshot for {day or 'any date'}")
     return rows
 
 
-def silver_prices(bars: DataFrame, day: str) -> DataFrame:
-    """One snapshot date's bars typed for silver: date, stamp instant, ticker, close (NaN as NULL)."""
-    rows = _one_snapshot(bars, day)
-    return rows.select(
+def typed_prices(bars: DataFrame) -> DataFrame:
+    """Bars typed for silver: date, stamp instant, ticker, close (NaN as NULL) and their snapshot date."""
+    return bars.select(
         bar_date("date").alias("date"),
         stamp_instant("extraction_at").alias("extraction_at"),
         "ticker",
         clean_double("close").alias("close_price"),
+        snapshot_date("extraction_at").alias("snapshot_date"),
     )
 
 
-def silver_search_interest(records: DataFrame, day: str, keywords: Sequence[str] = PANEL_KEYWORDS, geo: str = "") -> DataFrame:
-    """One snapshot date of wide bronze interest as long rows, keeping NULL cells."""
-    wide = _one_snapshot(bronze_search_interest(records, keywords, geo), day)
-    long = wide.unpivot(["date", "extraction_at"], [f"`{k}`" for k in keywords], "keyword", "interest")
-    return long.select(
+def typed_interest(wide: DataFrame, keywords: Sequence[str] = PANEL_KEYWORDS) -> DataFrame:
+    """Wide bronze interest as long silver rows, keeping NULL cells, with their snapshot date."""
+    ids = ["date", "extraction_at", "snapshot_date"]
+    return wide.unpivot(ids, [f"`{k}`" for k in keywords], "keyword", "interest").select(
         bar_date("date").alias("date"),
         stamp_instant("extraction_at").alias("extraction_at"),
         "keyword",
         F.col("interest").cast("bigint").alias("interest"),
+        "snapshot_date",
     )
 
 
-def silver_pageviews(payloads: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
-    """(typed items of one snapshot date, quarantined items whose date is not a real yyyyMMdd)."""
-    items = pageview_items_with_dates(payloads).filter(F.col("extraction_at").startswith(day))
-    if not day or items.isEmpty():
-        raise ValueError(f"no snapshot for {day}")
-    good = items.filter(F.col("day").isNotNull()).select(
-        F.col("day").alias("date"),
-        stamp_instant("extraction_at").alias("extraction_at"),
-        "article",
-        "views",
+def typed_pageviews(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed items, quarantined items whose date is not a real yyyyMMdd), both with their snapshot date."""
+    stamped = items.withColumn("snapshot_date", snapshot_date("extraction_at"))
+    good = stamped.filter(F.col("day").isNotNull()).select(
+        F.col("day").alias("date"), stamp_instant("extraction_at").alias("extraction_at"), "article", "views",
+        "snapshot_date",
     )
-    bad = items.filter(F.col("day").isNull()).select("payload_id", "item_index", "date")
+    bad = stamped.filter(F.col("day").isNull()).select("payload_id", "item_index", "date", "snapshot_date")
     return good, bad
 
 
+def silver_prices(bars: DataFrame, day: str) -> DataFrame:
+    """One snapshot date's bars typed for silver: date, stamp instant, ticker, close (NaN as NULL)."""
+    return typed_prices(_one_snapshot(bars, day, "prices")).drop("snapshot_date")
+
+
+def silver_search_interest(records: DataFrame, day: str, keywords: Sequence[str] = PANEL_KEYWORDS, geo: str = "") -> DataFrame:
+    """One snapshot date of wide bronze interest as long rows, keeping NULL cells."""
+    wide = _one_snapshot(bronze_search_interest(records, keywords, geo), day, "search interest")
+    return typed_interest(wide, keywords).drop("snapshot_date")
+
+
+def silver_pageviews(payloads: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    """(typed items of one snapshot date, quarantined items whose date is not a real yyyyMMdd)."""
+    good, bad = typed_pageviews(_one_snapshot(pageview_items_with_dates(payloads), day, "pageviews"))
+    return good.drop("snapshot_date"), bad.drop("snapshot_date")
+
+
 def long_run_history(payloads: DataFrame, years: int = 20, series: str | None = None) -> DataFrame:
     """Per series, the last ``years`` calendar years of its latest payload that carries a data array.
 
@@ -173,6 +187,19 @@ def latest_snapshot_with(df: DataFrame) -> str:
     return row["d"] if row and row["d"] else ""
 
 
+def latest_interest_day(records: DataFrame) -> str:
+    """The latest snapshot date with worldwide records of a tracked keyword."""
+    return latest_snapshot_with(records.filter((F.col("geo") == "") & F.col("keyword").isin(*PANEL_KEYWORDS)))
+
+
+def latest_pageview_day(payloads: DataFrame) -> str:
+    """The latest snapshot date whose payloads report items; as a rule only the newest payloads are parsed."""
+    day = latest_snapshot_with(payloads)
+    if decode_pageviews(payloads.filter(F.substring("extraction_at", 1, 10) == day)).isEmpty():
+        return latest_snapshot_with(decode_pageviews(payloads))
+    return day
+
+
 def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
     """Replaces the silver price table with one snapshot date's bars (the latest date when none is given)."""
     bars = read_landed(spark, landed_dir, "price_bars")
@@ -182,25 +209,62 @@ def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None =
 def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
     """Replaces the silver interest table with one snapshot date's tracked series (the latest date when none is given)."""
     records = read_landed(spark, landed_dir, "interest_records")
-    if day is None:
-        day = latest_snapshot_with(records.filter((F.col("geo") == "") & F.col("keyword").isin(*PANEL_KEYWORDS)))
-    return stored_table(silver_search_interest(records, day), "silver-interest", table)
+    return stored_table(silver_search_interest(records, day or latest_interest_day(records)), "silver-interest", table)
 
 
 def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
     """Types one snapshot date's pageview items into a fresh silver table, quarantining impossible dates."""
     payloads = read_payloads(spark, landed_dir, "pageview_payloads")
-    if day is None:
-        day = latest_snapshot_with(payloads)
-        if decode_pageviews(payloads.filter(F.substring("extraction_at", 1, 10) == day)).isEmpty():
-            day = latest_snapshot_with(decode_pageviews(payloads))  # the newest payloads hold no items
-    good, bad = silver_pageviews(payloads, day)
+    good, bad = silver_pageviews(payloads, day or latest_pageview_day(payloads))
     out = fresh_dir(spark, "silver")
     good.write.parquet(os.path.join(out, "ev_wiki_trends"))
     bad.write.parquet(os.path.join(out, "ev_wiki_trends_quarantine"))
     return spark.read.parquet(os.path.join(out, "ev_wiki_trends"))
 
 
+def silver_backfill(spark: SparkSession, landed_dir: str, root: str) -> DataFrame:
+    """Type every landed snapshot date into the three silver tables under ``root``; report each date.
+
+    The tables are partitioned by snapshot date and a run replaces the dates it loads. One row
+    per date found in any feed: a feed's row count is NULL when it has nothing usable that day,
+    which stops neither the other feeds nor the other dates. Pageview items without a real date
+    go to a quarantine table.
+    """
+    bars = read_landed(spark, landed_dir, "price_bars")
+    records = read_landed(spark, landed_dir, "interest_records")
+    payloads = read_payloads(spark, landed_dir, "pageview_payloads")
+    decoded = pageview_items_with_dates(payloads).select(
+        "payload_id", "item_index", "date", "day", "extraction_at", "article", "views"
+    )
+    items = stored_table(decoded, "pageview-items")  # bodies are parsed once for both outputs
+    views, rejected = typed_pageviews(items)
+    tables = {
+        "price_rows": ("oil_prices", typed_prices(bars)),
+        "interest_rows": ("ev_google_trends", typed_interest(bronze_search_interest(records))),
+        "view_rows": ("ev_wiki_trends", views),
+        "rejected_rows": ("ev_wiki_trends_quarantine", rejected),
+    }
+    days = [df.select(snapshot_date("extraction_at").alias("snapshot_date")) for df in (bars, records, payloads)]
+    report = days[0].union(days[1]).union(days[2]).distinct()
+    for count, (table, df) in tables.items():
+        stored = land_snapshots(spark, df, os.path.join(root, table))
+        report = report.join(stored.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias(count)), "snapshot_date", "left")
+    rejects = F.coalesce("rejected_rows", F.lit(0))
+    # A date all of whose items were rejected was loaded, with no rows.
+    view_rows = F.coalesce("view_rows", F.when(rejects > 0, F.lit(0)))
+    return report.select(
+        "snapshot_date", "price_rows", "interest_rows",
+        view_rows.cast("long").alias("pageview_rows"),
+        rejects.cast("long").alias("quarantined_items"),
+        (F.col("price_rows").isNotNull() & F.col("interest_rows").isNotNull() & view_rows.isNotNull()).alias("complete"),
+    )
+
+
+def build_silver_backfill(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Loads every landed snapshot date into fresh silver tables and reports what each date held."""
+    return silver_backfill(spark, landed_dir, fresh_dir(spark, "silver-backfill"))
+
+
 def build_long_run_price_history(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Each long-run series' last twenty calendar years from its latest valid payload."""
     return long_run_history(read_payloads(spark, landed_dir, "price_pair_payloads"))

@@ -66,10 +66,11 @@ RELATIVE_UNITS = {
 }
 
 
-def published_dates(records: DataFrame) -> DataFrame:
-    """Resolve each record's free-text date: ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``<n> <unit>`` ago.
+def with_published_date(records: DataFrame) -> DataFrame:
+    """Add ``published_date`` and ``date_kind``, read from each record's free-text date.
 
-    Relative dates count back from the stamp's local wall time in its own offset.
+    The text is ``yyyy-MM-dd``, ``dd/MM/yyyy`` or ``<n> <unit>`` ago. Relative dates count
+    back from the stamp's local wall time in its own offset.
     Anything else, an impossible date, one before year 1 or NULL, is ``unparsed`` with a NULL date.
     """
     text = F.regexp_replace(F.col("date"), r"^\s+|\s+$", "")
@@ -96,9 +97,12 @@ def published_dates(records: DataFrame) -> DataFrame:
         .when(relative.isNotNull(), F.lit("relative"))
         .otherwise(F.lit("unparsed"))
     )
-    return records.select(
-        "payload_id", "position", F.coalesce(absolute, relative).alias("published_date"), kind.alias("date_kind")
-    )
+    return records.withColumns({"published_date": F.coalesce(absolute, relative), "date_kind": kind})
+
+
+def published_dates(records: DataFrame) -> DataFrame:
+    """Each record's place in its payload and its date of publication (see :func:`with_published_date`)."""
+    return with_published_date(records).select("payload_id", "position", "published_date", "date_kind")
 
 
 def volume_by_media(records: DataFrame) -> DataFrame:

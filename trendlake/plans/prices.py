@@ -19,9 +19,10 @@ from trendlake.functions.stamps import bar_date, month_start, snapshot_date, sta
 from trendlake.functions.text import spike_label
 from trendlake.operators.events import threshold_events
 from trendlake.operators.monthly import monthly_price_stats
+from trendlake.operators.tracking import closest_series, monthly_series
 from trendlake.operators.windows import minmax_normalize, previous_values, with_percent_change
 from trendlake.operators.shaping import edge_rows
-from trendlake.plans.histories import price_history
+from trendlake.plans.histories import interest_history, price_history
 from trendlake.session import fresh_dir, read_landed
 
 BENCHMARK_TICKER = "XBR1=F"
@@ -264,6 +265,18 @@ def build_correlation_vs_benchmark(spark: SparkSession, landed_dir: str) -> Data
     return correlation_vs_benchmark(_stats(spark, landed_dir))
 
 
+def build_keywords_tracking_price(spark: SparkSession, landed_dir: str, k: int = 10, min_months: int = 24) -> DataFrame:
+    """For every ticker, the ``k`` search keywords whose worldwide interest moves most closely with its price."""
+    interest = interest_history(spark, landed_dir).filter(F.col("geo") == "")
+    per_month = interest.groupBy("keyword", month_start("date").alias("month")).agg(F.avg("interest").alias("interest"))
+    closest = closest_series(
+        monthly_series(_stats(spark, landed_dir), "ticker", "avg_close", min_months),
+        monthly_series(per_month, "keyword", "interest", min_months),
+        k, min_months,
+    )
+    return closest.withColumnsRenamed({"name": "ticker", "candidate": "keyword"})
+
+
 def build_latest_bars_per_ticker(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The five most recent merged bars of every ticker."""
     return latest_bars(price_history(spark, landed_dir))

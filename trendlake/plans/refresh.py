@@ -18,6 +18,9 @@ from trendlake.plans.landing import (
     bronze_pageviews,
     bronze_price_bars,
     bronze_search_interest,
+    latest_interest_day,
+    latest_pageview_day,
+    latest_snapshot_with,
     silver_pageviews,
     silver_prices,
     silver_search_interest,
@@ -89,33 +92,23 @@ def build_medallion_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     return medallion_refresh(spark, landed_dir, fresh_dir(spark, "warehouse"))
 
 
-#: Relational silver tables replaced by the warehouse load.
-WAREHOUSE_TABLES = ("silver.oil_prices", "silver.ev_google_trends", "silver.ev_wiki_trends")
-
-
-def common_snapshot_date(bars: DataFrame, records: DataFrame, payloads: DataFrame) -> str:
-    """The latest snapshot date present in all three feeds (a small distinct-date lookup)."""
-    def days(df: DataFrame) -> DataFrame:
-        return df.select(F.substring("extraction_at", 1, 10).alias("d")).distinct()
-
-    tracked = records.filter((F.col("geo") == "") & F.col("keyword").isin(*PANEL_KEYWORDS))
-    shared = days(bars).join(days(tracked), "d").join(days(payloads), "d")
-    row = shared.agg(F.max("d").alias("d")).first()
-    return row["d"] if row and row["d"] else ""
-
-
-def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, day: str, root: str,
+def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, root: str, price_day: str | None = None,
+                             interest_day: str | None = None, pageview_day: str | None = None,
                              jdbc_url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
-    """Replace the three relational silver tables with snapshot ``day``'s typed rows.
+    """Replace the three relational silver tables with one snapshot date of each feed.
 
-    All three frames are resolved (and fail if ``day`` is absent) before any table is
-    replaced. With ``jdbc_url`` the tables are written over JDBC; otherwise they are
-    catalog tables stored under ``root``.
+    Feeds may land on different days, so each has its own date; by default the latest on which
+    it has rows. A feed that lacks its date fails the job, naming both, before any table is
+    replaced. With ``jdbc_url`` the tables are written over JDBC; otherwise they are catalog
+    tables stored under ``root``. Returns the rows written to each table.
     """
+    bars = read_landed(spark, landed_dir, "price_bars")
+    records = read_landed(spark, landed_dir, "interest_records")
+    payloads = read_payloads(spark, landed_dir, "pageview_payloads")
     frames = {
-        "silver.oil_prices": silver_prices(read_landed(spark, landed_dir, "price_bars"), day),
-        "silver.ev_google_trends": silver_search_interest(read_landed(spark, landed_dir, "interest_records"), day),
-        "silver.ev_wiki_trends": silver_pageviews(read_payloads(spark, landed_dir, "pageview_payloads"), day)[0],
+        "silver.oil_prices": silver_prices(bars, price_day or latest_snapshot_with(bars)),
+        "silver.ev_google_trends": silver_search_interest(records, interest_day or latest_interest_day(records)),
+        "silver.ev_wiki_trends": silver_pageviews(payloads, pageview_day or latest_pageview_day(payloads))[0],
     }
     counts = []
     if jdbc_url is None:
@@ -132,13 +125,8 @@ def load_silver_to_warehouse(spark: SparkSession, landed_dir: str, day: str, roo
 
 
 def build_load_silver_to_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Loads the latest snapshot date shared by all three feeds into the relational silver tables."""
-    day = common_snapshot_date(
-        read_landed(spark, landed_dir, "price_bars"),
-        read_landed(spark, landed_dir, "interest_records"),
-        read_payloads(spark, landed_dir, "pageview_payloads"),
-    )
-    return load_silver_to_warehouse(spark, landed_dir, day, fresh_dir(spark, "relational"))
+    """Loads each feed's latest snapshot date into the relational silver tables."""
+    return load_silver_to_warehouse(spark, landed_dir, fresh_dir(spark, "relational"))
 
 
 def build_date_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from trendlake.plans.histories import (
     view_series,
 )
 from trendlake.plans.panel import assemble_panel, correlation_stats, event_impact
+from trendlake.plans.news import with_published_date
 from trendlake.session import read_landed
+from trendlake.sources.sinks import stored_table
 
 TOPIC_METRICS = {"oil_price": "oil_avg_usd", "google_all": "interest_all", "wiki_views": "wiki_views_total"}
 TOPIC_CORRELATIONS = {"interest_all": "corr_oil_vs_interest", "wiki_views_total": "corr_oil_vs_wiki"}
@@ -169,6 +171,11 @@ def topic_coverage(topics: DataFrame, prices: DataFrame, interest: DataFrame, vi
     )
 
 
+def keyword_lists(topics: DataFrame) -> DataFrame:
+    """(topic_id, tracked): each topic's distinct keywords in order, so topics with equal ones share a value."""
+    return topic_keywords(topics).groupBy("topic_id").agg(F.array_sort(F.collect_set("keyword")).alias("tracked"))
+
+
 def topic_news_counts(topics: DataFrame, records: DataFrame) -> DataFrame:
     """Monthly titled records and distinct links for each topic's keywords.
 
@@ -178,7 +185,7 @@ def topic_news_counts(topics: DataFrame, records: DataFrame) -> DataFrame:
     per_link = records.groupBy(
         "query", month_start(snapshot_date("extraction_at")).alias("month"), "link"
     ).agg(F.count(F.lit(1)).alias("c"))
-    tracked = topic_keywords(topics).groupBy("topic_id").agg(F.array_sort(F.collect_set("keyword")).alias("tracked"))
+    tracked = keyword_lists(topics)
     lists = tracked.select("tracked").distinct()
     found = lists.select("tracked", F.explode("tracked").alias("query")).join(per_link, "query")
     counts = found.groupBy("tracked", "month").agg(
@@ -187,6 +194,57 @@ def topic_news_counts(topics: DataFrame, records: DataFrame) -> DataFrame:
     return tracked.join(counts, "tracked").select("topic_id", "month", "records", "distinct_links")
 
 
+def spike_news_context(topics: DataFrame, events: DataFrame, records: DataFrame) -> DataFrame:
+    """For every spike event, the news published in its month on the topic's keywords.
+
+    ``links`` and ``media`` count distinct non-NULL texts; ``headline`` is the title published
+    first, ties by payload and position. An event without news keeps its row with zeros.
+
+    Records are first reduced to one row per (query, month, link, media), and only then meet the
+    distinct (keyword list, month) pairs that have an event, so topics and metrics sharing them
+    read the same counts.
+    """
+    first = F.struct("published_date", "payload_id", "position", "title")
+    published = with_published_date(records).filter(F.col("published_date").isNotNull())
+    per_link = published.groupBy("query", month_start("published_date").alias("month"), "link", "media").agg(
+        F.min(first).alias("first")
+    )
+    tracked = keyword_lists(topics)
+    spikes = events.join(tracked, "topic_id", "left")
+    months = spikes.select("tracked", "month").distinct()
+    found = months.select("tracked", "month", F.explode("tracked").alias("query")).join(per_link, ["query", "month"])
+    news = found.groupBy("tracked", "month").agg(
+        F.count_distinct("link").alias("links"), F.count_distinct("media").alias("media"),
+        F.min("first").getField("title").alias("headline"),
+    )
+    return spikes.join(news, ["tracked", "month"], "left").select(
+        "topic_id", "month", "metric", "pct_change", "event_label",
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+        F.coalesce("media", F.lit(0)).cast("long").alias("media"),
+        "headline",
+    )
+
+
+def dashboard_feed(topics: DataFrame, panel: DataFrame, correlations: DataFrame, events: DataFrame,
+                   window: int = 12) -> DataFrame:
+    """One chart-ready row per topic and panel month: trends, rolling correlations and spike labels.
+
+    ``annotations`` lists the month's event labels by metric name and is empty without events.
+    """
+    on = ["topic_id", "month"]
+    rolling = correlations.filter(F.col("window_months") == window).select(
+        *on, F.col("corr_oil_vs_interest").alias("corr_interest"), F.col("corr_oil_vs_wiki").alias("corr_wiki")
+    )
+    labels = events.groupBy(*on).agg(
+        F.array_sort(F.collect_list(F.struct("metric", "event_label"))).getField("event_label").alias("annotations")
+    )
+    named = panel.join(topics.select("topic_id", "topic_name"), "topic_id")
+    return named.join(rolling, on, "left").join(labels, on, "left").select(
+        *on, "topic_name", "oil_normalized", "wiki_normalized", "interest_all", "corr_interest", "corr_wiki",
+        F.coalesce("annotations", F.array().cast("array<string>")).alias("annotations"),
+    )
+
+
 def _inputs(spark: SparkSession, landed_dir: str):
     return (
         read_landed(spark, landed_dir, "topics"),
@@ -239,3 +297,21 @@ def build_topic_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
 def build_topic_news_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Monthly titled news records and distinct links for each topic's keywords."""
     return topic_news_counts(read_landed(spark, landed_dir, "topics"), news_records(spark, landed_dir))
+
+
+def build_spike_news_context(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The news behind every topic's spike events."""
+    events = stored_table(build_event_impact_by_topic(spark, landed_dir), "topic-events")
+    return spike_news_context(read_landed(spark, landed_dir, "topics"), events, news_records(spark, landed_dir))
+
+
+def build_dashboard_feed_by_topic(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the dashboard table of all topics; the panel is stored first and read by all three parts."""
+    panel = stored_table(build_monthly_panel_by_topic(spark, landed_dir), "topic-panel")
+    feed = dashboard_feed(
+        read_landed(spark, landed_dir, "topics"),
+        panel,
+        correlation_stats(panel, "oil_avg_usd", TOPIC_CORRELATIONS, windows=(12,), keys=("topic_id",)),
+        event_impact(panel, TOPIC_METRICS, keys=("topic_id",), ids=()),
+    )
+    return stored_table(feed, "dashboard-feed", table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.stamps import month_start, snapshot_date
-from trendlake.operators.merge import PRICE_COLUMNS, _nulls_lowest, price_rows
+from trendlake.operators.merge import PRICE_COLUMNS, price_rank, price_rows
 from trendlake.operators.monthly import monthly_price_stats
 from trendlake.plans.landing import PRICE_BAR_COLUMNS
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
@@ -48,12 +48,7 @@ def merged_price_updates(bars: DataFrame) -> DataFrame:
     never overwrites a newer one and ``fetches`` counts distinct stamps over all batches.
     """
     rows = price_rows(bars)
-    order = F.struct(
-        F.col("at"),
-        *_nulls_lowest(F.col("close")), *_nulls_lowest(F.col("open")),
-        *_nulls_lowest(F.col("high")), *_nulls_lowest(F.col("low")),
-        F.col("volume").isNotNull(), F.coalesce(F.col("volume"), F.lit(0)),
-    )
+    order = F.struct(F.col("at"), *price_rank())
     agg = rows.groupBy("ticker", "date").agg(
         F.max_by(F.struct(*PRICE_COLUMNS, "at"), order).alias("w"),
         F.min("at").alias("first_seen"),
