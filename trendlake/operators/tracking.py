@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.numeric import COEFFICIENT
+from trendlake.session import let_workers_import
 from trendlake.sources.sinks import stored_table
 
 #: Series of one side that a task compares at a time; two blocks of monthly series take a few MB.
@@ -71,6 +72,7 @@ def closest_series(series: DataFrame, candidates: DataFrame, k: int = 10, min_mo
     Plan: both sides are cut into blocks of bounded size, and each task compares one block with
     another and keeps ``k`` candidates a series, so pairs are neither shuffled nor stored.
     """
+    let_workers_import(series.sparkSession)
     sides = [stored_table(df, "monthly-series") for df in (series, candidates)]
     n_a, n_b = (1 + side.count() // BLOCK_SERIES for side in sides)
     mine, other = F.pmod(F.xxhash64("name"), F.lit(n_a)), F.pmod(F.xxhash64("name"), F.lit(n_b))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Put this package on the path of the session's Python workers, wherever it is installed."""
+    home = str(Path(__file__).resolve().parents[1])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in paths.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, (paths, home)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
