@@ -15,7 +15,7 @@ from trendlake.sources.payloads import decode_news
 from trendlake.streaming import prices as price_streams
 from trendlake.streaming.changelog import current_rows, landed_stream, merge_batch, stored_rows
 from trendlake.streaming.feeds import _changelog_stream, interest_series, interest_series_stream, news_first_sightings
-from trendlake.streaming.prices import MERGED_SCHEMA, bronze_bars_stream, current_alerts, price_stream_job
+from trendlake.streaming.prices import MERGED_SCHEMA, MONTHLY_SCHEMA, bronze_bars_stream, current_alerts, price_stream_job
 
 
 def _same(a, b):
@@ -53,7 +53,7 @@ def test_price_stream_restart_matches_batch(spark, odd_dir, tmp_path):
 
     merged = stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA)
     _same(merged, merge_price_history(bars))
-    monthly = current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"))
+    monthly = stored_rows(spark, os.path.join(root, "monthly"), MONTHLY_SCHEMA)
     stats = monthly_price_stats(merge_price_history(bars))
     _same(monthly, stats)
     _same(current_alerts(spark, root), price_spike_events(price_monthly_changes(stats)))

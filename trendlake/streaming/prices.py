@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlake.functions.stamps import month_start, snapshot_date
+from trendlake.functions.stamps import snapshot_date
 from trendlake.operators.merge import PRICE_COLUMNS, price_rank, price_rows
 from trendlake.operators.monthly import monthly_price_stats
 from trendlake.plans.landing import PRICE_BAR_COLUMNS
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
 from trendlake.session import fresh_dir
 from trendlake.streaming.changelog import (
-    current_rows,
     for_each_batch,
     key_bucket,
     landed_stream,
@@ -64,10 +63,14 @@ def _with_changed_bars(stored: DataFrame, changed: DataFrame) -> DataFrame:
     return stored.join(changed, list(MERGED_KEYS), "left_anti").unionByName(changed)
 
 
+def _with_changed_tickers(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return stored.join(changed.select("ticker").distinct(), "ticker", "left_anti").unionByName(changed)
+
+
 def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bool = True) -> StreamingQuery:
     """Run the merged-price stream; per batch also refresh monthly stats and spike alerts of touched tickers.
 
-    Outputs under ``root``: ``merged`` (the current bars), ``monthly`` (change log of
+    Outputs under ``root``: ``merged`` (the current bars), ``monthly`` (the current
     monthly stats), ``alerts`` + ``alert_versions`` (each touched ticker's current
     alert set) and ``alert_changes`` (raised, changed and withdrawn alerts).
     """
@@ -83,10 +86,9 @@ def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bo
             return
         # Only the buckets of tickers touched by this batch are re-read (at most 64 values).
         touched_buckets = [r[0] for r in changed.select(key_bucket(F.col("ticker"))).distinct().collect()]
-        touched = changed.select("ticker", month_start("date").alias("month")).distinct()
-        stats = monthly_price_stats(merged.join(touched.select("ticker").distinct(), "ticker", "left_semi"))
-        log_batch(stats.join(touched, ["ticker", "month"], "left_semi"), monthly_path, batch_id, buckets_of="ticker")
-        tickers = touched.select("ticker").distinct()
+        tickers = changed.select("ticker").distinct()
+        stats = monthly_price_stats(merged.join(tickers, "ticker", "left_semi"))
+        merge_batch(stats, monthly_path, batch_id, MONTHLY_SCHEMA, "ticker", _with_changed_tickers)
         events = price_spike_events(price_monthly_changes(stats))
         before = current_alerts(spark, root, touched_buckets, before=batch_id).join(tickers, "ticker", "left_semi")
         log_batch(events, alerts_path, batch_id, buckets_of="ticker")
@@ -154,7 +156,7 @@ def build_stream_monthly_price_stats(spark: SparkSession, landed_dir: str) -> Da
     """Streams the landed bars and keeps monthly stats current; returns them."""
     root = fresh_dir(spark, "stream-prices")
     price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root)
-    return current_rows(spark, os.path.join(root, "monthly"), ("ticker", "month"), MONTHLY_SCHEMA)
+    return stored_rows(spark, os.path.join(root, "monthly"), MONTHLY_SCHEMA)
 
 
 def build_stream_price_spike_alerts(spark: SparkSession, landed_dir: str) -> DataFrame:
