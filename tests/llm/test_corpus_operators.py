@@ -171,8 +171,7 @@ def test_benchmark_windows_match_brute_force(spark, corpus):
     assert decontaminate.benchmark_hits(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_repeated_text_is_cut_like_by_brute_force(corpus):
-    docs, rows = corpus
+def _brute_cuts(rows):
     want, seen = [], set()
     named = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
     for r in [r for r in rows if r[0] is None] + named:
@@ -184,12 +183,29 @@ def test_repeated_text_is_cut_like_by_brute_force(corpus):
             seen.add(piece)
         left = bytes(b for b, g in zip(data, gone) if not g)
         want.append((r[0] or -1, len(data), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()), left))
+    return sorted(want)
+
+
+def _cuts(docs, **sizes):
+    return sorted((r.doc_id or -1, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs, **sizes).collect())
+
+
+def test_repeated_text_is_cut_like_by_brute_force(corpus):
+    docs, rows = corpus
     for sizes in ({}, {"chunk_bytes": 3000, "range_bytes": 10_000}):
-        got = repeated_text.remove_repeats(docs, **sizes).collect()
-        assert sorted((r.doc_id or -1, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
+        assert _cuts(docs, **sizes) == _brute_cuts(rows)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_text_that_repeats_itself_is_cut_at_every_period(spark):
+    rng = random.Random(6)
+    line = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n - 1)) + "\n"
+    rows = [(i, line(n) * 6 + line(30)) for i, n in enumerate((1, 2, 36, 64, 65, 65, 66, 99, 100, 101, 130))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for sizes in ({}, {"chunk_bytes": 500, "range_bytes": 1000}):
+        assert _cuts(docs, **sizes) == _brute_cuts(rows)
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(700, 6)), 2)

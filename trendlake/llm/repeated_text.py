@@ -98,10 +98,11 @@ class _Chunk:
         name, text = names[begin], self.hashes(begin, end + (LENGTH - 1))
         state = np.zeros(len(begin), np.uint8)
 
-        # Two places with the name's own hash in one run: the text may be periodic there.
+        # Two places with the name's own hash in one run: the text may be periodic there. Just WINDOW
+        # apart, no string holds both, but the strings of the one border on those of the other.
         padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), names, np.zeros(WINDOW - 1, np.uint64)])
         chosen = np.flatnonzero(grams == _sliding(np.maximum, padded, WINDOW))
-        twice = np.flatnonzero((grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < WINDOW))
+        twice = np.flatnonzero((grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= WINDOW))
         low = np.searchsorted(begin, chosen[twice + 1] - WINDOW + 1, "right") - 1
         high = np.searchsorted(begin, chosen[twice], "right") - 1
         for k in range(int((high - low).max(initial=-1)) + 1):
