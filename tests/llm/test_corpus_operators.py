@@ -273,6 +273,23 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_small_language_keeps_its_place_beside_millions_of_ngrams(spark):
+    # Made-up words: one language of random letters, each text twice, and one of a few words said once.
+    letters = np.random.default_rng(5).integers(97, 123, (260_000, 12), np.uint8)
+    noise = b" ".join(map(bytes, letters)).decode()
+    rows = [(noise, "noise")] * 2 + [("über älter öfter schöner größer", "small")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    new = spark.createDataFrame([("schöner über größer",), (noise[:200],)], "text string")
+    found = language_id.identify_languages(new, language_id.fit_languages(docs)).collect()
+    assert sorted(r.lang_pred for r in found) == ["noise", "small"]
+
+
+def test_language_scores_do_not_depend_on_how_counts_are_filed(spark, corpus):
+    docs = corpus[0].select("doc_id", "text", F.when(F.length("text") % 2 == 0, "even").otherwise("odd").alias("lang"))
+    one, many = (sorted(map(str, language_id.identify_languages(docs, language_id.fit_languages(docs, **k)).collect())) for k in ({}, {"file_counts": 50}))
+    assert one == many
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     # Invented texts; the toxic ones hold common insults or a made-up stem that only labels reveal.

@@ -4,32 +4,35 @@ Each language has a model of the letters in its words: the chance of a letter af
 before it, with a mark for the start and end of a word. A text goes to the language with the
 lowest cross-entropy a letter.
 
-N-grams are kept as sorted 64-bit keys of 12 bits a letter, all languages side by side, so one
-binary search finds the chances in every language. Models are counted over the whole corpus.
+Models are counted over the whole corpus and keep every n-gram. An n-gram is a 64-bit key of its
+order and 12 bits a letter; the counts of all languages lie sorted by key in files of bounded size,
+which tasks search one after the other, so a model may be larger than a task's memory.
 Words recur, so both counting and scoring handle each distinct word of a piece once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.llm.shared_files import load_arrays, save_arrays, work_folder
-from trendlake.llm.text_batches import TextPiece, text_pieces
+from trendlake.llm.shared_files import create_file, load_arrays, read_array, save_arrays, work_folder
+from trendlake.llm.text_batches import PIECE_BYTES, TextPiece, text_pieces
 from trendlake.llm.words import mixed
 
 ORDER = 5
 LETTER_BITS = 12
 EDGE = 1
 DISCOUNT = 0.75
-#: N-grams a model holds at most, the most frequent ones: its size in every task's memory.
-MODEL_GRAMS = 2_000_000
+#: Counts in a file of a model, 32 bytes each, and the files a worker remembers.
+FILE_COUNTS = 1 << 19
+FILES_HELD = 16
 #: Documents that set the sharpness of the scores.
 CALIBRATION_ROWS = 2_000
 SHARPNESS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
@@ -89,67 +92,74 @@ def _tail(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & np.uint64((1 << (LETTER_BITS * order)) - 1)
 
 
-def _find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, (table[at] == keys if len(table) else np.zeros(len(keys), bool))
+def _key(grams: np.ndarray, order: int) -> np.ndarray:
+    """Keys of n-grams; with 0 for the last letter it is the key of the context before it."""
+    return grams | np.uint64(order << LETTER_BITS * ORDER)
+
+
+LAST_LETTER = (1 << LETTER_BITS) - 1
+
+
+@lru_cache(maxsize=FILES_HELD)
+def _counts(uri: str) -> np.ndarray:
+    """A file's counts by rising key, as four rows: key, language, count and kinds."""
+    return read_array(uri, np.uint64).reshape(4, -1)
 
 
 class LanguageModels:
-    """Interpolated Kneser-Ney models of several languages, as sorted arrays of n-gram keys."""
+    """Interpolated Kneser-Ney models of several languages, whose counts lie in sorted files."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
-        self.arrays = arrays
         self.languages = arrays["languages"].tolist()
-        self.sharpness = float(arrays["sharpness"][0]) if "sharpness" in arrays else 1.0
-        if "logs" not in arrays:
-            arrays["logs"] = np.log(self.chances(arrays[f"grams{ORDER}"], ORDER)).astype(np.float32)
-
-    @classmethod
-    def from_counts(cls, languages: list[str], grams: np.ndarray, language: np.ndarray, counts: np.ndarray) -> "LanguageModels":
-        """Build from the counts of (n-gram, language) pairs of the highest order."""
-        arrays: dict[str, np.ndarray] = {"languages": np.array(languages, "U")}
+        self.sharpness = float(arrays["sharpness"][0])
+        self.files, self.first, self.last = arrays["files"].tolist(), arrays["first"], arrays["last"]
+        #: Text to score at a time: every letter takes a number for each language.
+        self.piece_bytes = max(PIECE_BYTES * 8 // max(len(self.languages), 8), 1 << 16)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts and kinds of sorted keys in every language, 0 where there are none."""
+        counts, kinds = np.zeros((2, len(keys), len(self.languages)))
+        low, high = np.searchsorted(keys, self.first), np.searchsorted(keys, self.last, "right")
+        for uri, a, b in zip(self.files, low.tolist(), high.tolist()):
+            if a == b:
+                continue
+            table, language, count, kind = _counts(uri)
+            begin = np.searchsorted(table, keys[a:b])
+            n = np.searchsorted(table, keys[a:b], "right") - begin
+            row, at = np.repeat(np.arange(a, b), n), np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+            own = language[at].astype(np.int64)
+            counts[row, own], kinds[row, own] = count[at], kind[at]
+        return counts, kinds
+
+    def chances(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of a gram's last letter after the ones before it, for every language.
+
+        Returns one row for each distinct gram, and the row of every gram.
+        """
+        levels = []
         for order in range(ORDER, 0, -1):
-            keys, at = np.unique(grams, return_inverse=True)
-            table = np.zeros((len(keys), len(languages)))
-            np.add.at(table, (at, language), counts)
-            contexts, context = np.unique(keys >> np.uint64(LETTER_BITS), return_inverse=True)
-            total, kinds = np.zeros((len(contexts), len(languages))), np.zeros((len(contexts), len(languages)))
-            np.add.at(total, context, table)
-            np.add.at(kinds, context, table > 0)
-            seen = np.maximum(total, 1e-9)
-            arrays |= {
-                f"grams{order}": keys,
-                f"own{order}": np.maximum(table - DISCOUNT, 0) / seen[context],
-                f"contexts{order}": contexts,
-                f"rest{order}": np.where(total > 0, DISCOUNT * kinds / seen, 1.0),
-            }
-            # Lower orders count in how many contexts a gram is new, not how often it occurs.
-            pairs = np.unique(np.stack([grams, language.astype(np.uint64)]), axis=1) if len(grams) else np.empty((2, 0), np.uint64)
-            grams, language = _tail(pairs[0], order - 1), pairs[1].astype(np.int64)
-            counts = np.ones(len(grams))
-        return cls(arrays)
-
-    def chances(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The chance of each gram's last letter after the ones before it, for every language."""
-        if order == 0:
-            return np.full((len(grams), len(self.languages)), 1.0 / (1 << LETTER_BITS))
-        at, known = _find(grams, self.arrays[f"grams{order}"])
-        context, met = _find(grams >> np.uint64(LETTER_BITS), self.arrays[f"contexts{order}"])
-        rest = np.ones((len(grams), len(self.languages)))
-        rest[met] = self.arrays[f"rest{order}"][context[met]]
-        out = rest * self.chances(_tail(grams, order - 1), order - 1)
-        out[known] += self.arrays[f"own{order}"][at[known]]
-        return out
+            grams, at = np.unique(_tail(grams, order), return_inverse=True)
+            levels.append((_key(grams, order), at))
+        before = ~np.uint64(LAST_LETTER)
+        keys = np.unique(np.concatenate([k for own, _ in levels for k in (own, own & before)]))
+        counts, kinds = self.find(keys)
+        out, row = np.full((1, len(self.languages)), 1.0 / (1 << LETTER_BITS)), None
+        for own, at in reversed(levels):
+            context = np.searchsorted(keys, own & before)
+            total = np.maximum(counts[context], 1)
+            rest = np.where(counts[context] > 0, DISCOUNT * kinds[context] / total, 1.0)
+            shorter = out if row is None else out[row]
+            out = np.maximum(counts[np.searchsorted(keys, own)] - DISCOUNT, 0) / total + rest * shorter
+            row = at
+        return out, row
 
     def entropies(self, piece: TextPiece) -> tuple[np.ndarray, np.ndarray]:
         """For each text, its letters and its cross-entropy a letter in every language."""
         grams, word_starts, word_of, text_starts, lengths = _distinct_words(piece)
-        logs = np.empty((len(grams), len(self.languages)), np.float32)
-        at, known = _find(grams, self.arrays[f"grams{ORDER}"])
-        logs[known] = self.arrays["logs"][at[known]]
-        logs[~known] = np.log(self.chances(grams[~known], ORDER))
+        chances, row = self.chances(grams)
+        logs = np.log(chances)[row]
         empty = np.zeros((1, len(self.languages)))
-        words = np.diff(np.concatenate([empty, np.cumsum(logs, axis=0, dtype=np.float64)])[word_starts], axis=0)
+        words = np.diff(np.concatenate([empty, np.cumsum(logs, axis=0)])[word_starts], axis=0)
         texts = np.diff(np.concatenate([empty, np.cumsum(words[word_of], axis=0)])[text_starts], axis=0)
         n = np.diff(np.concatenate([[0], np.cumsum(lengths + 1)])[text_starts])
         return n, -texts / np.maximum(n, 1)[:, None]
@@ -160,12 +170,43 @@ def _shares(entropies: np.ndarray, sharpness: float) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> str:
+def _write_counts(counts: DataFrame, folder: str, languages: list[str], file_counts: int) -> dict[str, np.ndarray]:
+    """Write the counts (lang, key, n) of all orders and their contexts' as sorted files; returns what each file spans."""
+    contexts = counts.groupBy("lang", F.col("key").bitwiseAND(~LAST_LETTER).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    names = pa.array(languages, pa.string())
+
+    def save(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        language = pc.index_in(rows["lang"].cast(pa.string()), value_set=names)
+        table = np.stack([c.to_numpy().astype(np.uint64) for c in (rows["key"], language, rows["n"], rows["kinds"])])
+        uri, out = create_file(folder, ".counts")
+        with out:
+            out.write(table.tobytes())
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in (uri, int(table[0, 0]), int(table[0, -1]))], names=["uri", "first", "last"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, file_counts):
+                held.append(batch.slice(at, file_counts))
+                size += held[-1].num_rows
+                if size >= file_counts:
+                    yield save(held)
+                    held, size = [], 0
+        if held:
+            yield save(held)
+
+    rows = counts.select("lang", "key", "n", F.lit(0).cast("long").alias("kinds")).unionByName(contexts)
+    files = rows.repartitionByRange("key", "lang").sortWithinPartitions("key", "lang").mapInArrow(write, "uri string, first long, last long").collect()  # one row a file
+    return {"files": np.array([f.uri for f in files], "U"), "first": np.array([f.first for f in files], np.uint64), "last": np.array([f.last for f in files], np.uint64)}
+
+
+def fit_languages(docs: DataFrame, file_counts: int = FILE_COUNTS) -> str:
     """Learn a model for each value of ``lang`` from ``docs`` (text, lang); returns its file's URI.
 
-    Every letter of every row with a language is counted, in tasks first and then across them.
-    ``model_grams`` bounds the model: beyond it the rarest n-grams are left to the shorter ones. The scores'
-    sharpness is the one that fits :data:`CALIBRATION_ROWS` of the rows best.
+    Every letter of every row with a language is counted, in tasks first and then across them, and
+    every n-gram is kept, in files of about ``file_counts`` counts. The scores' sharpness is the one
+    that fits :data:`CALIBRATION_ROWS` of the rows best.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "languages")
@@ -189,19 +230,21 @@ def fit_languages(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> str:
                         yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts.write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    if counts.count() > model_grams:
-        counts = counts.orderBy(F.col("n").desc(), "gram", "lang").limit(model_grams)
-    held = counts.toArrow()  # bounded by model_grams
-    languages, language = np.unique(np.array(held["lang"].to_pylist(), "U"), return_inverse=True)
-    models = LanguageModels.from_counts(languages.tolist(), held["gram"].to_numpy().view(np.uint64), language, held["n"].to_numpy())
-    uri = save_arrays(folder, **models.arrays)
+    counts = counts.select("lang", F.col("gram").bitwiseOR(ORDER << LETTER_BITS * ORDER).alias("key"), "n")
+    for order in range(ORDER, 0, -1):
+        counts.write.parquet(f"{folder}/order{order}")
+        # Lower orders count in how many contexts a gram is new, not how often it occurs.
+        tail = F.col("key").bitwiseAND((1 << LETTER_BITS * (order - 1)) - 1).bitwiseOR((order - 1) << LETTER_BITS * ORDER)
+        counts = spark.read.parquet(f"{folder}/order{order}").groupBy("lang", tail.alias("key")).agg(F.count("*").alias("n"))
+    languages = sorted(r.lang for r in spark.read.parquet(f"{folder}/order1").select("lang").distinct().collect())
+    counts = spark.read.parquet(*[f"{folder}/order{k}" for k in range(1, ORDER + 1)])
+    arrays = {"languages": np.array(languages, "U")} | _write_counts(counts, folder, languages, file_counts)
+    uri = save_arrays(folder, **arrays, sharpness=np.ones(1))
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = _models(uri)
         for batch in batches:
-            for piece in text_pieces(batch):
+            for piece in text_pieces(batch, piece_bytes=models.piece_bytes):
                 n, entropies = models.entropies(piece)
                 right = [models.languages.index(x) if x in models.languages else -1 for x in piece.rows.column("lang").to_pylist()]
                 rows = np.flatnonzero((n > 0) & (np.array(right) >= 0))
@@ -214,7 +257,7 @@ def fit_languages(docs: DataFrame, model_grams: int = MODEL_GRAMS) -> str:
     sample = known.where(place < last) if len(languages) > 1 else known.limit(0)
     loss = {r["at"]: r["loss"] for r in sample.mapInArrow(losses, "at long, loss double").groupBy("at").agg(F.sum("loss").alias("loss")).collect()}
     best = SHARPNESS[min(loss, key=loss.get)] if loss else 1.0
-    return save_arrays(folder, **models.arrays, sharpness=np.array([best]))
+    return save_arrays(folder, **arrays, sharpness=np.array([best]))
 
 
 def _models(uri: str) -> LanguageModels:
@@ -239,7 +282,7 @@ def identify_languages(docs: DataFrame, model: str, least_score: float = 0.5) ->
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = _models(model)
         for batch in batches:
-            for piece in text_pieces(batch):
+            for piece in text_pieces(batch, piece_bytes=models.piece_bytes):
                 score, names = np.zeros(piece.rows.num_rows), np.full(piece.rows.num_rows, "und", object)
                 if models.languages:
                     n, entropies = models.entropies(piece)
