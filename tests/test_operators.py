@@ -7,6 +7,7 @@ import math
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -260,6 +261,24 @@ def test_price_upsert_in_any_order_equals_full_merge(spark, data_root, tmp_path)
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
 
 
+@pytest.mark.parametrize("job, name", [("price_history", "price_bars"), ("search_interest", "interest_records"), ("pageviews", "pageview_payloads")])
+def test_upserts_keep_stored_rows_and_newer_fetches(spark, data_root, tmp_path, job, name):
+    from trendlake.plans import histories
+
+    upsert = getattr(histories, f"build_upsert_{job}")
+    whole = f"{data_root}/odd"
+    landed = spark.read.parquet(f"{whole}/{name}.parquet")
+    middle = landed.agg(F.percentile_approx(F.col("extraction_at").cast("timestamp"), 0.5)).first()[0]
+    newer = F.coalesce(F.col("extraction_at").cast("timestamp") > F.lit(middle), F.lit(False))
+    table = str(tmp_path / "table")
+    for k, part in enumerate((landed.filter(newer), landed.filter(~newer), landed.filter(newer).limit(5), landed.limit(0))):
+        part.write.parquet(str(tmp_path / f"{k}/{name}.parquet"))
+        got = upsert(spark, str(tmp_path / str(k)), table=table)
+        if k:
+            want = upsert(spark, whole)
+            assert got.columns == want.columns and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_news_numbers_have_no_gaps_over_many_small_partitions(spark):
     # Made-up records: one query holds most of them, spread over many days and payloads.
     random.seed(9)

@@ -110,13 +110,13 @@ def full_history_fetches(records: DataFrame, prefix: str = "2015-01-01 ") -> Dat
     return records.filter(F.col("timeframe").startswith(prefix))
 
 
-def latest_interest_fetch(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
+def latest_interest_fetch(records: DataFrame, prefix: str = "2015-01-01 ", with_stamp: bool = False) -> DataFrame:
     """Per (keyword, geo), the series of its latest full-history fetch, one row per date.
 
     A fetch is the rows sharing keyword, geo and ``extraction_at``, scaled to its own
     maximum, so older fetches are dropped whole. The latest is chosen by instant, ties by
     the larger stamp text. A repeated date keeps its largest interest and is partial if
-    any copy is.
+    any copy is. ``with_stamp`` adds the fetch's stamp text as ``stamp``.
 
     Plan: fetch identities are aggregated first (one row per fetch, far fewer than
     records), the winner per series is joined back on the full fetch key so a hot
@@ -136,7 +136,8 @@ def latest_interest_fetch(records: DataFrame, prefix: str = "2015-01-01 ") -> Da
         F.bool_or("isPartial").alias("is_partial"),
     )
     return per_date.select(
-        "keyword", "geo", "date", "interest", "is_partial", stamp_instant("extraction_at").alias("extraction_at")
+        "keyword", "geo", "date", "interest", "is_partial", stamp_instant("extraction_at").alias("extraction_at"),
+        *([F.col("extraction_at").alias("stamp")] if with_stamp else []),
     )
 
 
@@ -151,16 +152,20 @@ def merge_pageviews(items: DataFrame) -> DataFrame:
     date are left out. Ties on the instant go to the larger ``payload_id``, then the
     larger ``item_index``. NULL key parts group together.
     """
-    dated = items.filter(F.col("day").isNotNull()).select(
+    return newest_views(dated_views(items)).drop("item_index")
+
+
+def dated_views(items: DataFrame) -> DataFrame:
+    """Decoded pageview items with a real date, and their stamp as an instant."""
+    return items.filter(F.col("day").isNotNull()).select(
         "project", "article", "access", "agent", "granularity",
-        F.col("day").alias("date"), "views", "payload_id", "item_index",
-        stamp_instant("extraction_at").alias("at"),
-    )
-    order = F.struct("at", "payload_id", "item_index")
-    merged = dated.groupBy(*PAGEVIEW_KEY).agg(F.max_by(F.struct("views", "at", "payload_id"), order).alias("w"))
-    return merged.select(
-        *PAGEVIEW_KEY,
-        F.col("w.views").alias("views"),
-        F.col("w.at").alias("extraction_at"),
-        F.col("w.payload_id").alias("payload_id"),
+        F.col("day").alias("date"), "views", stamp_instant("extraction_at").alias("extraction_at"),
+        "payload_id", "item_index",
     )
+
+
+def newest_views(rows: DataFrame) -> DataFrame:
+    """The winner of every pageview key among :func:`dated_views`, in the same columns."""
+    order = F.struct("extraction_at", "payload_id", "item_index")
+    merged = rows.groupBy(*PAGEVIEW_KEY).agg(F.max_by(F.struct("views", "extraction_at", "payload_id", "item_index"), order).alias("w"))
+    return merged.select(*PAGEVIEW_KEY, "w.*")

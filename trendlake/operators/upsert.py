@@ -11,11 +11,21 @@ numbered version of the table beside the old ones and returns a scan of it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.merge import PRICE_COLUMNS, price_rank, price_rows
+from trendlake.operators.merge import (
+    PAGEVIEW_KEY,
+    PRICE_COLUMNS,
+    dated_views,
+    latest_interest_fetch,
+    newest_views,
+    price_rank,
+    price_rows,
+)
+from trendlake.session import path_exists
 
 KEY = ("ticker", "date")
 
@@ -73,3 +83,72 @@ def upsert_price_table(spark: SparkSession, bars: DataFrame, root: str) -> DataF
     target = os.path.join(root, f"version={0 if current is None else current + 1}")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+#: Partitions of a stored table; an upsert replaces those that its keys fall into.
+BUCKETS = 64
+
+
+def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], *bucket_of: str | Column) -> DataFrame:
+    """Merge ``new``, rows as ``merge`` returns them, into the table at ``path``; return a scan of it.
+
+    Rows that ``merge`` compares must agree in ``bucket_of``. Only the buckets of the new rows are
+    read and replaced, and only once all their merged rows are written.
+    """
+    spark = new.sparkSession
+    bucket = F.pmod(F.xxhash64(*bucket_of), F.lit(BUCKETS)).cast("int")
+    rows = new
+    if path_exists(spark, path):
+        touched = [r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect()]  # at most BUCKETS
+        stored = spark.read.schema(new.withColumn("bucket", bucket).schema).parquet(path)
+        rows = stored.filter(F.col("bucket").isin(*touched)).drop("bucket").unionByName(new)
+    (
+        merge(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    return spark.read.schema(new.withColumn("bucket", bucket).schema).parquet(path).drop("bucket")
+
+
+def upsert_prices(bars: DataFrame, path: str) -> DataFrame:
+    """Merge landed bars into the price table at ``path``, as :func:`merge_price_history` merges all bars.
+
+    The table also keeps each key's ``stamps``, so a fetch that lands again is not counted twice.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return _state(rows.withColumnsRenamed({"extraction_at": "at", "first_seen": "first_at"}))
+
+    new = price_rows(bars).withColumn("stamps", F.array("extraction_at")).select(
+        *KEY, *PRICE_COLUMNS, F.col("at").alias("extraction_at"), F.col("at").alias("first_seen"),
+        F.lit(1).alias("fetches"), "stamps",
+    )
+    return _upsert(new, path, merge, "ticker", F.trunc("date", "month")).drop("stamps")
+
+
+def upsert_interest(records: DataFrame, path: str) -> DataFrame:
+    """Merge landed records into the interest table at ``path``: a series is replaced whole by a later full fetch.
+
+    The table also keeps the fetch's ``stamp`` text, which settles ties.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        fetched = rows.select(
+            "keyword", "geo", "date", "interest", F.col("is_partial").alias("isPartial"),
+            F.col("stamp").alias("extraction_at"), F.lit("").alias("timeframe"),
+        )
+        return latest_interest_fetch(fetched, prefix="", with_stamp=True)
+
+    new = latest_interest_fetch(records, with_stamp=True)
+    return _upsert(new, path, merge, "keyword", "geo").drop("stamp")
+
+
+def upsert_views(items: DataFrame, path: str) -> DataFrame:
+    """Merge decoded pageview items into the table at ``path``, as :func:`merge_pageviews` merges all items.
+
+    The table also keeps the winner's ``item_index``, which settles ties.
+    """
+    series = [c for c in PAGEVIEW_KEY if c != "date"]
+    return _upsert(dated_views(items), path, newest_views, *series).drop("item_index")

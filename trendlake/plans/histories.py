@@ -11,7 +11,8 @@ from trendlake.operators.merge import (
     merge_price_history,
     price_history_versions,
 )
-from trendlake.session import read_landed, read_payloads
+from trendlake.operators.upsert import upsert_interest, upsert_prices, upsert_views
+from trendlake.session import fresh_dir, read_landed, read_payloads
 from trendlake.sources.payloads import decode_news, decode_pageviews, pageview_items_with_dates
 from trendlake.sources.sinks import stored_table
 
@@ -55,8 +56,8 @@ def view_series(history: DataFrame, series: dict[str, str] = VIEW_SERIES) -> Dat
 
 
 def build_upsert_price_history(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
-    """Stores the merged price history: one current row per ticker and bar date."""
-    return stored_table(price_history(spark, landed_dir), "price-history", table)
+    """Upserts the landed bars into the price history: one current row per ticker and bar date."""
+    return upsert_prices(read_landed(spark, landed_dir, "price_bars"), table or fresh_dir(spark, "price-history"))
 
 
 def build_price_history_versions(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
@@ -65,13 +66,14 @@ def build_price_history_versions(spark: SparkSession, landed_dir: str, table: st
 
 
 def build_upsert_search_interest(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
-    """Stores each keyword and geo's series from its latest full-history fetch."""
-    return stored_table(interest_history(spark, landed_dir), "interest-history", table)
+    """Upserts the landed series: each keyword and geo has that of its latest full-history fetch."""
+    return upsert_interest(read_landed(spark, landed_dir, "interest_records"), table or fresh_dir(spark, "interest-history"))
 
 
 def build_upsert_pageviews(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
-    """Stores one current row per pageview series and date, latest payload winning."""
-    return stored_table(pageview_history(spark, landed_dir), "pageview-history", table)
+    """Upserts the landed items: one current row per pageview series and date, latest payload winning."""
+    items = pageview_items_with_dates(read_payloads(spark, landed_dir, "pageview_payloads"))
+    return upsert_views(items, table or fresh_dir(spark, "pageview-history"))
 
 
 def build_interest_rescale_chain(spark: SparkSession, landed_dir: str) -> DataFrame:
