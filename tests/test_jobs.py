@@ -74,3 +74,15 @@ def test_news_extract_csv_reads_back_unchanged(spark, small_dir, tmp_path):
     back = read_csv(spark, path, "scrapID string, title string, date string, media string, link string, desc string")
     assert written == rows.count() == back.count()
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_silver_pageviews_replace_the_stored_table(spark, tiny_dir, tmp_path):
+    from trendlake.plans import landing
+
+    table = str(tmp_path / "views")
+    days = [r.d for r in spark.read.parquet(f"{tiny_dir}/pageview_payloads.parquet").selectExpr("substring(extraction_at, 1, 10) d").distinct().orderBy("d").collect()]
+    for day in (days[0], days[-1]):
+        landing.build_silver_pageviews(spark, tiny_dir, day, table=table)
+        want = landing.build_silver_pageviews(spark, tiny_dir, day)
+        assert sorted(map(str, spark.read.parquet(table).collect())) == sorted(map(str, want.collect()))
+    assert spark.read.parquet(f"{table}_quarantine").columns

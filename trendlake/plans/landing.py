@@ -212,14 +212,16 @@ def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str
     return stored_table(silver_search_interest(records, day or latest_interest_day(records)), "silver-interest", table)
 
 
-def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None) -> DataFrame:
-    """Types one snapshot date's pageview items into a fresh silver table, quarantining impossible dates."""
+def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
+    """Replaces the silver pageview table with one snapshot date's items (the latest date when none is given).
+
+    Items with impossible dates replace the table beside it, named with ``_quarantine`` at the end.
+    """
     payloads = read_payloads(spark, landed_dir, "pageview_payloads")
     good, bad = silver_pageviews(payloads, day or latest_pageview_day(payloads))
-    out = fresh_dir(spark, "silver")
-    good.write.parquet(os.path.join(out, "ev_wiki_trends"))
-    bad.write.parquet(os.path.join(out, "ev_wiki_trends_quarantine"))
-    return spark.read.parquet(os.path.join(out, "ev_wiki_trends"))
+    table = (table or fresh_dir(spark, "silver-pageviews")).rstrip("/")
+    stored_table(bad, "silver-pageviews-quarantine", f"{table}_quarantine")
+    return stored_table(good, "silver-pageviews", table)
 
 
 def silver_backfill(spark: SparkSession, landed_dir: str, root: str) -> DataFrame:
