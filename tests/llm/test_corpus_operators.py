@@ -90,6 +90,14 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_text_of_each_group_stays_whatever_its_doc_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, b), (2, a), (3, c), (3, d), (3, d), (None, b), (None, a.replace(" ", "  ")), (None, "lone"), (None, "lone")]
+    left = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(1, a), (2, b), (3, c), (3, d), (None, "lone")]))
+
+
 @pytest.mark.parametrize("distance", [3, 4])
 def test_ball_links_find_every_close_pair(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "GROUP_VARIANTS", 1 << 12)  # small groups, so that crowded ones are split

@@ -208,15 +208,18 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle_words: int = 4,
 
 
 def keep_one_of_each_group(docs: DataFrame, distance: int = 4, shingle_words: int = 4, seed: int = 42) -> DataFrame:
-    """Drop near-duplicates: of each group only the document with the smallest doc_id stays.
+    """Drop near-duplicates: of each group only the row with the smallest doc_id stays.
 
-    All columns are kept as they are. Rows that repeat a doc_id count as one document; rows
-    without a doc_id can't be told apart from their group and stay.
+    Groups are of texts, so rows that share a doc_id but not their text are judged apart. Among
+    them a hash of the text decides, and a row without a doc_id stays only if its whole group has
+    none. All columns are kept as they are.
     """
-    groups = near_duplicates(docs, distance, shingle_words, seed)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    unnamed = "unnamed_text"
-    while unnamed in docs.columns:
-        unnamed += "_"
-    left = docs.join(others, "doc_id", "left_anti").withColumn(unnamed, F.when(F.col("doc_id").isNull(), F.col("text")))
-    return left.dropDuplicates(["doc_id", unnamed]).select(*docs.columns)
+    row = "row_hash"
+    while row in docs.columns:
+        row += "_"
+    marked = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(marked.select(F.col(row).alias("doc_id"), "text"), distance, shingle_words, seed)
+    members = marked.select("doc_id", row).join(groups.select(F.col("doc_id").alias(row), "component_id").distinct(), row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = members.groupBy("component_id").agg(F.min_by(row, order).alias(row)).select(row)
+    return marked.join(first, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
