@@ -247,18 +247,17 @@ def test_duplicate_rows_with_and_without_digests(spark):
 def test_price_upsert_in_any_order_equals_full_merge(spark, data_root, tmp_path):
     import os
 
-    from trendlake.operators.upsert import upsert_price_table
+    from trendlake.operators.upsert import upsert_prices
 
     bars = spark.read.parquet(os.path.join(data_root, "odd", "price_bars.parquet"))
     parts = bars.randomSplit([1.0, 1.0, 1.0], seed=5)
     root = str(tmp_path / "prices")
     for part in (parts[2], parts[0], parts[1]):
-        table = upsert_price_table(spark, part, root)
+        got = upsert_prices(part, root)
     want = merge_price_history(bars)
-    got = table.drop("stamps")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    again = upsert_price_table(spark, parts[0], root).drop("stamps")
-    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+    again = upsert_prices(parts[0], root)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
 @pytest.mark.parametrize("job, name", [("price_history", "price_bars"), ("search_interest", "interest_records"), ("pageviews", "pageview_payloads")])

@@ -1,19 +1,16 @@
-"""Batch upsert of landed price fetches into a stored merged price table.
-
-The stored table keeps, per (ticker, bar date), the current row, its stamp, the first
-instant seen and the set of stamps that carried the key, so an upsert needs only the
-stored table and the new bars, never the whole landing history. New keys are inserted,
-a later stamp replaces the row, an older one never does, and upserting the same bars
-again changes nothing. Parquet has no in-place MERGE, so each upsert writes a new
-numbered version of the table beside the old ones and returns a scan of it.
+"""Upserts of newly landed fetches into stored tables of merged rows.
+
+A stored table keeps, besides each key's current row, what settles later merges, so an upsert needs
+only the stored table and the new rows, never the whole landing history. New keys are inserted, a
+later stamp replaces the row, an older one never does, and upserting the same rows again changes
+nothing. Tables are partitioned by hash buckets of their keys; an upsert replaces those it touches.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.merge import (
@@ -47,44 +44,6 @@ def _state(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version under ``root`` (None when there is none).
-
-    Listed through Hadoop's file system, so ``root`` may be any URI the cluster reads.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
-
-
-def upsert_price_table(spark: SparkSession, bars: DataFrame, root: str) -> DataFrame:
-    """Merge landed ``bars`` into the price table stored under ``root``; return the new version."""
-    new = price_rows(bars).withColumn("first_at", F.col("at")).withColumn("stamps", F.array("extraction_at"))
-    new = new.select(*KEY, *PRICE_COLUMNS, "at", "first_at", "stamps")
-    current = latest_version(spark, root)
-    if current is None:
-        merged = _state(new)
-    else:
-        stored = spark.read.parquet(os.path.join(root, f"version={current}"))
-        touched = new.select(*KEY).distinct()
-        kept = stored.join(touched, list(KEY), "left_anti")
-        old = stored.join(touched, list(KEY), "left_semi").select(
-            *KEY, *PRICE_COLUMNS, F.col("extraction_at").alias("at"), F.col("first_seen").alias("first_at"), "stamps"
-        )
-        merged = kept.unionByName(_state(old.unionByName(new)))
-    target = os.path.join(root, f"version={0 if current is None else current + 1}")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 #: Partitions of a stored table; an upsert replaces those that its keys fall into.
 BUCKETS = 64
 
