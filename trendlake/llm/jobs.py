@@ -5,13 +5,16 @@ Every job takes the session and the folder that holds the corpus tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import chat_format, decontaminate, language_id, repeated_text, simhash, source_mix, token_files, toxicity, url_rules, vector_search
+from trendlake.llm import chat_format, decontaminate, language_id, repeated_text, simhash, source_mix, token_files, toxicity, url_rules, vector_codes, vector_search, whitening
+from trendlake.llm.repeated_lines import LineIndex
+from trendlake.llm.shared_files import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -131,3 +134,35 @@ def cut_repeated_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and the checksum of what is left."""
     left = repeated_text.remove_repeats(read_table(spark, corpus_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many lines of each document other documents repeat, and the checksum of what is left."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    index = LineIndex(spark)
+    index.add(docs)
+    left = index.drop_repeated_lines(docs)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding's code, its error and that of all embeddings with its label, and the codebooks' checksum."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    path = work_folder(spark, "codes")
+    vector_codes.encode_vectors(vectors, books).write.parquet(path)
+    coded = spark.read.parquet(path)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, with the quality of the fit."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    return whitening.whiten(vectors, fit).select(
+        "vec_id", "component", F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
