@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -310,3 +311,34 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(right) >= 0.95 * len(right) and scored[1000] < 0.5 and scored[1001] < 0.5
     plain = toxicity.fit_toxicity(docs, labels.limit(0)).score(docs)
     assert plain.count() == docs.count() and plain.columns == docs.columns
+
+
+def test_long_roles_and_conversations_without_an_id_are_formatted(spark):
+    # Made-up roles: one very long, one of marks alone.
+    rows = [(None, 0, "r" * 100_000, "a"), (None, 1, "\\>" * 30_000, "b>"), (1, 0, "user", "c"), (None, 2, "assistant", "d")]
+    made = chat_format.format_trees(chat_format.as_reply_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
+    got = {r.tree: [tuple(t) for t in r.turns] for r in made.select("tree", chat_format.read_turns(F.col("text")).alias("turns")).collect()}
+    assert got == {None: [(r[2], r[3]) for r in rows if r[0] is None], 1: [("user", "c")]}
+    assert chat_format.format_trees(chat_format.as_reply_trees(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
+
+
+def test_benchmark_search_takes_repetitive_text_in_its_stride(spark):
+    docs = spark.createDataFrame([(1, "same " * 200_000 + "end"), (2, "same " * 12)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "same " * 2000), ("b", "start " + "same " * 900)], "item_id string, text string")
+    started = time.monotonic()
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.benchmark_hits(docs, benchmark).collect()}
+    assert got == {1: (200_001, 200_000, ["a", "b"]), 2: (12, 0, [])}
+    assert time.monotonic() - started < 30
+
+
+def test_rows_without_an_id_link_their_neighbours(spark, monkeypatch):
+    prints = spark.createDataFrame([(5, 0), (None, 0x0F), (3, 0xFF), (None, 0x5555 << 40)], "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "simhash_fingerprints", lambda *_: prints)
+    got = {r.fingerprint: r.component_id for r in simhash.near_duplicates(prints).collect()}
+    assert got == {0: 3, 0x0F: 3, 0xFF: 3, 0x5555 << 40: None}
+
+
+def test_no_document_is_mixed_in_more_than_twice(spark):
+    rows = [(i, "", "small") for i in range(40)] + [(40, "two words", "small")] + [(i, "a b c d", "large") for i in range(100, 160)]
+    mixed = source_mix.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), 1.5, (1, 3))
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2

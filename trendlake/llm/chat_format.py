@@ -68,11 +68,12 @@ def format_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assis
 
     ``messages`` has tree, node, parent, role, text and score, one row for each (tree, node); other
     columns are ignored. Branches are ranked by the mean score of their messages (null: 0), then
-    by leaf. Null roles and texts count as empty; null trees are left out.
+    by leaf. Null roles and texts count as empty; messages without a tree make up one of their own.
 
     Returns one row a branch: tree, leaf, rank (from 1), text, and loss_spans, the character
     spans (start from 0, length) of the texts by ``loss_role``, in order.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # a struct is never null, so it always joins
     content = messages.select("tree", "node", "role", "text", "score")
     turns = reply_paths(messages).join(content, ["tree", "node"])
     head = F.concat(F.lit("<turn "), F.replace(_escape(F.col("role")), F.lit(">"), F.lit("\\>")), F.lit(">"))
@@ -92,13 +93,19 @@ def format_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assis
     )
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.col("score").desc(), "leaf"))
     best = whole.withColumn("rank", rank).where(F.col("rank") <= branches)
-    return best.select("tree", "leaf", "rank", F.array_join("turns.text", "").alias("text"), F.filter("turns.loss", lambda s: s.isNotNull()).alias("loss_spans"))
+    return best.select("tree.tree", "leaf", "rank", F.array_join("turns.text", "").alias("text"), F.filter("turns.loss", lambda s: s.isNotNull()).alias("loss_spans"))
 
 
 def read_turns(text: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text)."""
     parts = F.filter(F.split(text, END), lambda part: part != "")
-    head = lambda part: F.regexp_extract(part, r"(?s)^<turn ((?:[^\\>]|\\.)*)>", 1)
+
+    def head(part: Column) -> Column:
+        """The role, up to the first > that isn't escaped; escapes are blanked out to find it."""
+        plain = F.replace(F.replace(part, F.lit("\\\\"), F.lit("__")), F.lit("\\>"), F.lit("__"))
+        first = len("<turn ") + 1
+        return F.substring(part, first, F.locate(">", plain) - first)
+
     return F.transform(
         parts,
         lambda part: F.struct(

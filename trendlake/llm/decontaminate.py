@@ -3,8 +3,9 @@
 Documents and benchmark items are sequences of words. Of every 7 consecutive 7-word hashes the
 smallest is kept as a fingerprint, on both sides alike. Any 13 words that two texts share hold 7
 such hashes and so keep the same one: looking up a document's fingerprints among the benchmark's
-finds every shared window, at a quarter of the lookups. Each match is then extended word by word
-to both sides, and counts where 13 words or more agree.
+finds every shared window, at a quarter of the lookups. Each match is then extended to the windows of
+13 words around it, which count if the benchmark has them. Equal windows are indexed once, with their
+items, and each window of a document is looked up once, so text that repeats itself costs no more.
 
 Items of fewer words than a window are one window each and are looked up by their own length.
 
@@ -30,8 +31,6 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 7
 #: Text bytes of the items that share one index file.
 INDEX_BYTES = 32 << 20
-#: Candidate matches extended at a time.
-PAIRS_AT_ONCE = 1 << 20
 
 _LAST = np.uint64(2**64 - 1)
 
@@ -87,6 +86,25 @@ def _winnowed(grams: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero((grams == highest) & (grams != _LAST))
 
 
+def _grams_at(words: np.ndarray, starts: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the positions ``at`` from which ``n`` words stay in their text, and the hashes of these words."""
+    at = at[at + n <= starts[np.searchsorted(starts, at, "right")]]
+    h = np.zeros(len(at), np.uint64)
+    for k in range(n):
+        h = h * np.uint64(ODD) + words[at + k]
+    return at, mixed(h)
+
+
+def _window_table(hashes: np.ndarray, items: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    """Every distinct window of ``n`` words, sorted, and the items that hold it, end to end."""
+    order = np.lexsort((items, hashes))
+    hashes, items = hashes[order], items[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1])
+    windows, firsts = np.unique(hashes[new], return_index=True)
+    return {f"windows{n}": windows, f"firsts{n}": np.append(firsts, new.sum()), f"items{n}": items[new]}
+
+
 def build_index(benchmark: DataFrame, folder: str) -> list[str]:
     """Write the index files of a benchmark (item_id, text) and return their URIs.
 
@@ -99,16 +117,13 @@ def build_index(benchmark: DataFrame, folder: str) -> list[str]:
                 words, starts = word_hashes(piece)
                 lengths = np.diff(starts)
                 grams = _grams(words, starts, GRAM_WORDS)
-                kept = _winnowed(grams, WINDOW_WORDS - GRAM_WORDS + 1)
-                kept = kept[np.argsort(grams[kept], kind="stable")]
                 names = piece.rows.column("item_id").fill_null("").to_pylist()
-                arrays = {"words": words, "starts": starts, "prints": grams[kept], "places": kept, "names": np.array(names, "U")}
-                for n in range(1, WINDOW_WORDS):
-                    short = np.flatnonzero(lengths == n)
-                    if len(short):
-                        whole = _grams(words, starts, n)[starts[short]]
-                        order = np.argsort(whole, kind="stable")
-                        arrays |= {f"short{n}": whole[order], f"short{n}_items": short[order]}
+                arrays = {"prints": np.unique(grams[_winnowed(grams, WINDOW_WORDS - GRAM_WORDS + 1)]), "names": np.array(names, "U")}
+                for n in range(1, WINDOW_WORDS + 1):
+                    at = np.arange(len(words)) if n == WINDOW_WORDS else starts[:-1][lengths == n]
+                    if len(at):
+                        at, hashes = _grams_at(words, starts, at, n)
+                        arrays |= _window_table(hashes, np.searchsorted(starts, at, "right") - 1, n)
                 yield pa.RecordBatch.from_arrays([pa.array([save_arrays(folder, **arrays)])], names=["uri"])
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -123,63 +138,49 @@ def _index(uri: str) -> dict[str, np.ndarray]:
     return _loaded[uri]
 
 
-def _pairs(keys: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every (position in ``keys``, position in sorted ``table``) of equal hashes, in slices."""
-    low = np.searchsorted(table, keys)
-    hit = np.flatnonzero(table[np.minimum(low, len(table) - 1)] == keys) if len(table) else np.empty(0, np.int64)
-    low, n = low[hit], np.searchsorted(table, keys[hit], "right") - low[hit]
-    ends = np.cumsum(n)
-    first = 0
-    while first < len(hit):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] - n[first] + PAIRS_AT_ONCE, "right")))
-        count = n[first:last]
-        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        yield np.repeat(hit[first:last], count), np.repeat(low[first:last], count) + within
-        first = last
-
-
-def _agreeing(words, starts, at, item_words, item_starts, place, step: int) -> np.ndarray:
-    """How many words on agree from a matching gram to one side, as far as a window reaches."""
-    texts, items = np.searchsorted(starts, at, "right") - 1, np.searchsorted(item_starts, place, "right") - 1
-    alive, n = np.ones(len(at), bool), np.zeros(len(at), np.int64)
-    origin = GRAM_WORDS - 1 if step > 0 else 0
-    for k in range(1, WINDOW_WORDS - GRAM_WORDS + 1):
-        i, j = at + origin + step * k, place + origin + step * k
-        alive &= (i >= starts[texts]) & (i < starts[texts + 1]) & (j >= item_starts[items]) & (j < item_starts[items + 1])
-        alive[alive] = words[i[alive]] == item_words[j[alive]]
-        n += alive
-    return n
+def _find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` are in a sorted table of distinct ones, and where in it."""
+    if not len(table):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    found = np.flatnonzero(table[at] == keys)
+    return found, at[found]
 
 
 def _hits(piece: TextPiece, index_files: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
     """For each text of a piece: its words, those inside benchmark windows, and the items."""
     words, starts = word_hashes(piece)
     cover = np.zeros(len(words) + 1, np.int64)
-    items: list[set[str]] = [set() for _ in range(len(starts) - 1)]
-
-    def mark(first: np.ndarray, end: np.ndarray, names: np.ndarray) -> None:
-        np.add.at(cover, first, 1)
-        np.add.at(cover, end, -1)
-        found = np.unique(np.stack([np.searchsorted(starts, first, "right") - 1, names]), axis=1)
-        for text, name in zip(*found.tolist()):
-            items[text].add(str(index["names"][name]))
+    items: list[set[int]] = [set() for _ in range(len(starts) - 1)]
+
+    def mark(at: np.ndarray, n: int) -> None:
+        """Look up the windows of ``n`` words at some positions, and note the words and items of those found."""
+        at, hashes = _grams_at(words, starts, at, n)
+        found, window = _find(hashes, index[f"windows{n}"])
+        np.add.at(cover, at[found], 1)
+        np.add.at(cover, at[found] + n, -1)
+        text, window = np.unique(np.stack([np.searchsorted(starts, at[found], "right") - 1, window]), axis=1)
+        firsts = index[f"firsts{n}"]
+        for t, a, b in zip(text.tolist(), firsts[window].tolist(), firsts[window + 1].tolist()):
+            items[t].update(index[f"items{n}"][a:b].tolist())
 
     grams = _grams(words, starts, GRAM_WORDS)
     kept = _winnowed(grams, WINDOW_WORDS - GRAM_WORDS + 1)
+    names: list[set[str]] = [set() for _ in items]
     for uri in index_files:
         index = _index(uri)
-        for key, place in _pairs(grams[kept], index["prints"]):
-            at, place = kept[key], index["places"][place]
-            sides = [_agreeing(words, starts, at, index["words"], index["starts"], place, step) for step in (-1, 1)]
-            real = np.flatnonzero(sides[0] + GRAM_WORDS + sides[1] >= WINDOW_WORDS)
-            names = np.searchsorted(index["starts"], place[real], "right") - 1
-            mark(at[real] - sides[0][real], at[real] + GRAM_WORDS + sides[1][real], names)
-        for n in range(1, WINDOW_WORDS):
-            if f"short{n}" in index:
-                for at, place in _pairs(_grams(words, starts, n), index[f"short{n}"]):
-                    mark(at, at + n, index[f"short{n}_items"][place])
+        near = np.zeros(len(words) + 1, bool)
+        matching = kept[_find(grams[kept], index["prints"])[0]]
+        for k in range(WINDOW_WORDS - GRAM_WORDS + 1):
+            near[np.maximum(matching - k, 0)] = True
+        for n in range(1, WINDOW_WORDS + 1):
+            if f"windows{n}" in index:
+                mark(np.flatnonzero(near[:-1]) if n == WINDOW_WORDS else np.arange(len(words)), n)
+        for own, found in zip(names, items):
+            own.update(str(index["names"][i]) for i in found)
+            found.clear()
     covered = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
-    return np.diff(starts), np.diff(covered[starts]), [sorted(x) for x in items]
+    return np.diff(starts), np.diff(covered[starts]), [sorted(x) for x in names]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from trendlake.llm.shared_files import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+BATCH_BYTES = "8m"
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 
@@ -32,7 +33,11 @@ URL_RULES = [
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """Scan one corpus table, and let the session's Python workers import this package."""
+    """Scan one corpus table, and let the session's Python workers import this package.
+
+    Texts differ widely in length, so the session's Arrow batches are bounded by size, not by rows alone.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     home = str(Path(__file__).resolve().parents[2])
     paths = spark.sparkContext.environment.get("PYTHONPATH", "")
     if home not in paths.split(os.pathsep):

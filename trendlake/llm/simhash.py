@@ -199,12 +199,14 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle_words: int = 4,
     path = work_folder(docs.sparkSession, "fingerprints")
     simhash_fingerprints(docs, shingle_words, seed).write.parquet(path)
     marked = docs.sparkSession.read.parquet(path)
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     nodes.write.parquet(f"{path}-nodes")
     nodes = docs.sparkSession.read.parquet(f"{path}-nodes")
-    groups = connected_components(ball_links(nodes.where("node is not null"), distance))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = connected_components(ball_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    grouped = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = grouped.select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "least")
+    named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return marked.join(grouped.join(named, "component"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, distance: int = 4, shingle_words: int = 4, seed: int = 42) -> DataFrame:

@@ -9,6 +9,7 @@ again by the next 14 bits, until a single slot is left.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,9 +97,9 @@ def plan_mix(docs: DataFrame, budget: float, weights: Sequence[float], most_copi
     return spark.read.parquet(f"{path}/plan")
 
 
-def _copies() -> Column:
+def _copies(most_copies: float) -> Column:
     below = (F.col("mix_slot") < F.col("threshold")) | ((F.col("mix_slot") == F.col("threshold")) & F.col("last"))
-    return F.col("whole") + below.cast("long")
+    return F.least(F.col("whole") + below.cast("long"), F.lit(ceil(most_copies)).cast("long"))
 
 
 def mix_sizes(docs: DataFrame, budget: float, weights: Sequence[float], most_copies: float = 2.0) -> DataFrame:
@@ -112,7 +113,7 @@ def mix_sizes(docs: DataFrame, budget: float, weights: Sequence[float], most_cop
     path = work_folder(docs.sparkSession, "mix")
     plan = plan_mix(docs, budget, weights, most_copies, path)
     placed = docs.sparkSession.read.parquet(f"{path}/sizes")
-    return placed.join(plan, "mix_source").select("doc_id", "source", "size", "source_size", "target", (_copies() * F.col("size")).alias("taken"))
+    return placed.join(plan, "mix_source").select("doc_id", "source", "size", "source_size", "target", (_copies(most_copies) * F.col("size")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, budget: float, weights: Sequence[float], most_copies: float = 2.0) -> DataFrame:
@@ -121,6 +122,6 @@ def mix_documents(docs: DataFrame, budget: float, weights: Sequence[float], most
     Follows the same plan as :func:`mix_sizes`; documents taken twice are two equal rows.
     """
     plan = plan_mix(docs, budget, weights, most_copies)
-    taken = _placed(docs).join(plan, "mix_source").withColumn("mix_copies", _copies()).where("mix_copies > 0")
+    taken = _placed(docs).join(plan, "mix_source").withColumn("mix_copies", _copies(most_copies)).where("mix_copies > 0")
     once = taken.select(*docs.columns, F.explode(F.expr("array_repeat(0, int(mix_copies))")).alias("mix_copy"))
     return once.select(*docs.columns)

@@ -30,8 +30,9 @@ from trendlake.llm.text_batches import text_pieces
 
 NULL_ID = -(1 << 63)
 
-#: Pieces whose ids a worker remembers at most, the first it meets. Bounds memory only.
-REMEMBERED_PIECES = 1_000_000
+#: Memory for the pieces whose ids a worker remembers, the first it meets, and what a piece takes besides text and ids.
+REMEMBERED_BYTES = 160 << 20
+PIECE_COST = 170
 
 # White space as the byte-level split pattern knows it. A text may be cut before any run of it:
 # no piece of that pattern reaches from a visible character into white space.
@@ -51,6 +52,7 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of a flat array."""
@@ -63,9 +65,12 @@ class PieceEncoder:
         self.known.update(zip(new, (flat[a:b] for a, b in zip([0, *ends], ends))))
         get = self.known.__getitem__
         encoded = [b"".join(map(get, p)) for p in pieces]
-        if len(self.known) > REMEMBERED_PIECES:  # frequent pieces came early; the latest are rare
+        more = sum(map(len, new)) + len(flat) + PIECE_COST * len(new)
+        if self.size + more > REMEMBERED_BYTES:  # frequent pieces came early; the latest are rare
             for piece in new:
                 del self.known[piece]
+        else:
+            self.size += more
         return encoded
 
 
@@ -145,6 +150,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoders.clear()  # a worker that encoded before needs its pieces no more
         for batch in batches:
             for f in batch.to_pylist():
                 tokens, offsets = read_array(f["tokens"], f["dtype"]), read_array(f["offsets"], "<i8")

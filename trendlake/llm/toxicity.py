@@ -37,8 +37,6 @@ TRAINING_ROWS = 20_000
 STEM_DOCUMENTS, STEM_RATIO = 3, 20.0
 #: Copies of one text would make all its words look telling; those that agree in any of these are one.
 SKETCHES = ("sketch0", "sketch1", "sketch2")
-#: Stems that the lexicon gains at most: the model's size, not the corpus's.
-STEMS = 2_000
 #: Lengths in bytes by which words are compared; None for whole words.
 STEM_BYTES = (4, 5, 6, None)
 NEAR_WORDS = 5
@@ -204,7 +202,7 @@ def _learn_lexicons(labelled: DataFrame) -> list[Lexicon]:
     counted = labelled.mapInArrow(count, "kind long, stem long, bad0 long, bad1 long, good0 long, good1 long")
     sums = counted.groupBy("kind", "stem").agg(*[F.sum(c).alias(c) for c in sides]).where(F.col("bad0") + F.col("bad1") >= STEM_DOCUMENTS)
     odds = (F.col("bad0") + F.col("bad1")) / (F.col("good0") + F.col("good1") + 1)
-    rows = sums.where(odds * (n.good0 + n.good1) / max(n.bad0 + n.bad1, 1) >= STEM_RATIO / 2).orderBy(odds.desc(), "kind", "stem").limit(STEMS).collect()
+    rows = sums.where(odds * (n.good0 + n.good1) / max(n.bad0 + n.bad1, 1) >= STEM_RATIO / 2).collect()  # stems of at most ``rows`` labelled texts
 
     lexicons = []
     for halves in ((1,), (0,), (0, 1)):
@@ -285,7 +283,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
+
+    Null and empty texts are scored like any other. Without labels only documents with listed words go.
+    """
     score = "toxicity"
     while score in docs.columns:
         score += "_"
