@@ -44,3 +44,4 @@ def text_pieces(batch: pa.RecordBatch, column: str = "text", piece_bytes: int =
         last = min(max(last, first + 1), len(texts))
         yield TextPiece(batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # Arrow keeps freed buffers, and a worker outlives its tasks

@@ -31,7 +31,7 @@ from trendlake.llm.text_batches import text_pieces
 NULL_ID = -(1 << 63)
 
 #: Memory for the pieces whose ids a worker remembers, the first it meets, and what a piece takes besides text and ids.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 128 << 20
 PIECE_COST = 170
 
 # White space as the byte-level split pattern knows it. A text may be cut before any run of it:
