@@ -68,6 +68,7 @@ JOBS = {
     "price_bar_validation": prices.build_price_bar_validation,
     "snapshot_diff": prices.build_snapshot_diff,
     "panel_month_coverage": panel.build_panel_month_coverage,
+    "date_dimension": refresh.build_date_dimension,
     "medallion_refresh": refresh.build_medallion_refresh,
     "approx_top_media": news.build_approx_top_media,
     "approx_monthly_close_quantiles": prices.build_approx_monthly_close_quantiles,

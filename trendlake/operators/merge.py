@@ -155,12 +155,12 @@ def merge_pageviews(items: DataFrame) -> DataFrame:
     return newest_views(dated_views(items)).drop("item_index")
 
 
-def dated_views(items: DataFrame) -> DataFrame:
-    """Decoded pageview items with a real date, and their stamp as an instant."""
+def dated_views(items: DataFrame, *more: Column) -> DataFrame:
+    """Decoded pageview items with a real date, and their stamp as an instant; ``more`` columns may follow."""
     return items.filter(F.col("day").isNotNull()).select(
         "project", "article", "access", "agent", "granularity",
         F.col("day").alias("date"), "views", stamp_instant("extraction_at").alias("extraction_at"),
-        "payload_id", "item_index",
+        "payload_id", "item_index", *more,
     )
 
 

@@ -3,18 +3,19 @@
 A stored table keeps, besides each key's current row, what settles later merges, so an upsert needs
 only the stored table and the new rows, never the whole landing history. New keys are inserted, a
 later stamp replaces the row, an older one never does, and upserting the same rows again changes
-nothing. Tables are partitioned by hash buckets of their keys; an upsert replaces those it touches.
+nothing. Price and pageview tables are partitioned by month, so a fetch of recent days rewrites a month
+or two; the interest table by hash buckets of its series. An upsert replaces the partitions it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlake.operators.merge import (
-    PAGEVIEW_KEY,
     PRICE_COLUMNS,
     dated_views,
     latest_interest_fetch,
@@ -23,19 +24,20 @@ from trendlake.operators.merge import (
     price_rows,
 )
 from trendlake.session import path_exists
+from trendlake.sources.sinks import finish_replacement, replace_partitions
 
 KEY = ("ticker", "date")
 
 
-def _order():
+def price_order(at: str = "at") -> Column:
     """Latest instant first, then the largest (close, open, high, low, volume), NULL and NaN lowest."""
-    return F.struct(F.col("at"), *price_rank())
+    return F.struct(F.col(at), *price_rank())
 
 
 def _state(rows: DataFrame) -> DataFrame:
     """Per key: best row with its instant, earliest instant and the stamps seen."""
     return rows.groupBy(*KEY).agg(
-        F.max_by(F.struct(*PRICE_COLUMNS, "at"), _order()).alias("w"),
+        F.max_by(F.struct(*PRICE_COLUMNS, "at"), price_order()).alias("w"),
         F.min("first_at").alias("first_seen"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("stamps")))).alias("stamps"),
     ).select(
@@ -44,31 +46,52 @@ def _state(rows: DataFrame) -> DataFrame:
     )
 
 
-#: Partitions of a stored table; an upsert replaces those that its keys fall into.
+#: Hash buckets of the interest table, whose series are replaced whole.
 BUCKETS = 64
 
 
-def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], *bucket_of: str | Column) -> DataFrame:
+def month_part() -> Column:
+    """What the price and pageview tables are partitioned by."""
+    return F.trunc("date", "month")
+
+
+def series_part() -> Column:
+    """What the interest table is partitioned by."""
+    return F.pmod(F.xxhash64("keyword", "geo"), F.lit(BUCKETS)).cast("int")
+
+
+def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], part: Column) -> DataFrame:
     """Merge ``new``, rows as ``merge`` returns them, into the table at ``path``; return a scan of it.
 
-    Rows that ``merge`` compares must agree in ``bucket_of``. Only the buckets of the new rows are
-    read and replaced, and only once all their merged rows are written.
+    Rows that ``merge`` compares must agree in ``part``, by which the table is partitioned. Only
+    the partitions of the new rows are read and replaced, and a stop at any point loses none.
     """
     spark = new.sparkSession
-    bucket = F.pmod(F.xxhash64(*bucket_of), F.lit(BUCKETS)).cast("int")
+    schema = new.withColumn("part", part).schema
     rows = new
     if path_exists(spark, path):
-        touched = [r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect()]  # at most BUCKETS
-        stored = spark.read.schema(new.withColumn("bucket", bucket).schema).parquet(path)
-        rows = stored.filter(F.col("bucket").isin(*touched)).drop("bucket").unionByName(new)
-    (
-        merge(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+        finish_replacement(spark, path, "part", schema)
+        rows = stored_part(spark, path, schema, touched_parts(new, part)).unionByName(new)
+    replace_partitions(merge(rows).withColumn("part", part), path, "part")
+    return spark.read.schema(schema).parquet(path).drop("part")
+
+
+def touched_parts(rows: DataFrame, part: Column) -> list:
+    """The partitions that rows fall into: calendar months or hash buckets, so few."""
+    return [r.part for r in rows.select(part.alias("part")).distinct().collect()]
+
+
+def stored_part(spark: SparkSession, path: str, schema: StructType, parts: list) -> DataFrame:
+    """The rows of some partitions of a stored table; the scan skips the others."""
+    return spark.read.schema(schema).parquet(path).filter(F.col("part").isin(*parts)).drop("part")
+
+
+def stored_prices(bars: DataFrame) -> DataFrame:
+    """Landed bars as rows of the stored price table."""
+    return price_rows(bars).withColumn("stamps", F.array("extraction_at")).select(
+        *KEY, *PRICE_COLUMNS, F.col("at").alias("extraction_at"), F.col("at").alias("first_seen"),
+        F.lit(1).alias("fetches"), "stamps",
     )
-    return spark.read.schema(new.withColumn("bucket", bucket).schema).parquet(path).drop("bucket")
 
 
 def upsert_prices(bars: DataFrame, path: str) -> DataFrame:
@@ -80,11 +103,7 @@ def upsert_prices(bars: DataFrame, path: str) -> DataFrame:
     def merge(rows: DataFrame) -> DataFrame:
         return _state(rows.withColumnsRenamed({"extraction_at": "at", "first_seen": "first_at"}))
 
-    new = price_rows(bars).withColumn("stamps", F.array("extraction_at")).select(
-        *KEY, *PRICE_COLUMNS, F.col("at").alias("extraction_at"), F.col("at").alias("first_seen"),
-        F.lit(1).alias("fetches"), "stamps",
-    )
-    return _upsert(new, path, merge, "ticker", F.trunc("date", "month")).drop("stamps")
+    return _upsert(stored_prices(bars), path, merge, month_part()).drop("stamps")
 
 
 def upsert_interest(records: DataFrame, path: str) -> DataFrame:
@@ -101,7 +120,7 @@ def upsert_interest(records: DataFrame, path: str) -> DataFrame:
         return latest_interest_fetch(fetched, prefix="", with_stamp=True)
 
     new = latest_interest_fetch(records, with_stamp=True)
-    return _upsert(new, path, merge, "keyword", "geo").drop("stamp")
+    return _upsert(new, path, merge, series_part()).drop("stamp")
 
 
 def upsert_views(items: DataFrame, path: str) -> DataFrame:
@@ -109,5 +128,4 @@ def upsert_views(items: DataFrame, path: str) -> DataFrame:
 
     The table also keeps the winner's ``item_index``, which settles ties.
     """
-    series = [c for c in PAGEVIEW_KEY if c != "date"]
-    return _upsert(dated_views(items), path, newest_views, *series).drop("item_index")
+    return _upsert(dated_views(items), path, newest_views, month_part()).drop("item_index")

@@ -42,22 +42,28 @@ def panel_sources(
     geo: str = PANEL_GEO,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three monthly frames of the flagship panel, before they are joined."""
-    price_m = monthly_price_stats(prices.filter(F.col("ticker") == ticker), keys=()).select(
-        "month",
-        F.col("avg_close").alias("oil_avg_usd"),
-        F.col("min_close").alias("oil_min_usd"),
-        F.col("max_close").alias("oil_max_usd"),
+    return (
+        panel_prices(monthly_price_stats(prices.filter(F.col("ticker") == ticker), keys=())),
+        panel_interest(interest, keywords, geo),
+        panel_views(monthly_views(view_series(views).filter(F.col("article") == article))),
     )
+
+
+def panel_prices(monthly: DataFrame) -> DataFrame:
+    """The panel's price columns from one ticker's monthly price stats."""
+    names = {"avg_close": "oil_avg_usd", "min_close": "oil_min_usd", "max_close": "oil_max_usd"}
+    return monthly.select("month", *[F.col(c).alias(n) for c, n in names.items()])
+
+
+def panel_interest(interest: DataFrame, keywords: Sequence[str] = PANEL_KEYWORDS, geo: str = PANEL_GEO) -> DataFrame:
+    """The panel's monthly interest columns from the interest history."""
     names = [f"google_{slug(k)}" for k in keywords]
-    interest_m = monthly_interest(
-        interest.filter(F.col("geo") == geo), keywords, all_name="google_interest_all", names=names
-    )
-    views_m = monthly_views(view_series(views).filter(F.col("article") == article)).select(
-        "month",
-        F.col("views_total").alias("wiki_views_total"),
-        F.col("views_avg").alias("wiki_views_avg_daily"),
-    )
-    return price_m, interest_m, views_m
+    return monthly_interest(interest.filter(F.col("geo") == geo), keywords, all_name="google_interest_all", names=names)
+
+
+def panel_views(monthly: DataFrame) -> DataFrame:
+    """The panel's pageview columns from one article's monthly views."""
+    return monthly.select("month", F.col("views_total").alias("wiki_views_total"), F.col("views_avg").alias("wiki_views_avg_daily"))
 
 
 def assemble_panel(
@@ -90,7 +96,12 @@ def monthly_panel(
     geo: str = PANEL_GEO,
 ) -> DataFrame:
     """The 16-column monthly fact of one price, search interest and one article's views."""
-    price_m, interest_m, views_m = panel_sources(prices, interest, views, ticker, keywords, article, geo)
+    return panel_from_months(spark, *panel_sources(prices, interest, views, ticker, keywords, article, geo), keywords)
+
+
+def panel_from_months(spark: SparkSession, price_m: DataFrame, interest_m: DataFrame, views_m: DataFrame,
+                      keywords: Sequence[str] = PANEL_KEYWORDS) -> DataFrame:
+    """The flagship panel from its three monthly frames, as :func:`panel_sources` returns them."""
     panel = assemble_panel(spark, price_m, interest_m, views_m)
     names = [f"google_{slug(k)}" for k in keywords]
     return panel.select(

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.stamps import bar_date
 from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
 from trendlake.operators.monthly import date_dimension
 from trendlake.plans.landing import (
@@ -34,7 +35,7 @@ from trendlake.plans.panel import (
     panel_metrics,
 )
 from trendlake.session import fresh_dir, read_landed, read_payloads
-from trendlake.sources.sinks import replace_jdbc_table, replace_table, write_snapshots
+from trendlake.sources.sinks import replace_jdbc_table, replace_table, stored_table, write_snapshots
 
 
 def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFrame:
@@ -129,7 +130,13 @@ def build_load_silver_to_warehouse(spark: SparkSession, landed_dir: str) -> Data
     return load_silver_to_warehouse(spark, landed_dir, fresh_dir(spark, "relational"))
 
 
-def build_date_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The calendar dimension (it reads no landed table)."""
-    del landed_dir
-    return date_dimension(spark)
+def calendar_with_bars(calendar: DataFrame, bars: DataFrame) -> DataFrame:
+    """The calendar with ``has_bars``: whether any landed bar, of whatever ticker or close, has that date."""
+    days = bars.select(bar_date("date").alias("date")).distinct().withColumn("has_bars", F.lit(True))
+    return calendar.join(days, "date", "left").na.fill(False, ["has_bars"])
+
+
+def build_date_dimension(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the stored calendar, one row a day, and returns it."""
+    days = calendar_with_bars(date_dimension(spark), read_landed(spark, landed_dir, "price_bars"))
+    return stored_table(days, "calendar", table)

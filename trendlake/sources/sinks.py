@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlake.functions.stamps import snapshot_date
-from trendlake.session import fresh_dir
+from trendlake.session import fresh_dir, path_exists
 
 #: Read-side NULL marker that never occurs in text, so an empty quoted field stays ''
 #: while an empty unquoted field (how NULL is written) still reads as NULL.
@@ -129,22 +131,63 @@ def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str
     df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
 
 
-def materialize_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Ensure the table's namespace exists, replace the table with the frame and return a scan of it.
+def materialize_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` with the frame and return a scan of it.
 
-    ``path`` stores the table outside the warehouse folder (an external table), which is
-    how shared storage is named on a cluster.
+    The rows are written to a new folder below ``root`` (by default the shared folder) before the
+    table is pointed at it. So the frame may read the table it replaces, readers never see half a
+    table, and a run that stops while writing leaves the old one as it was. Folders of
+    earlier versions stay until the storage's own retention removes them.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    writer = df.write.mode("overwrite")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}" if root else fresh_dir(spark, name)
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    known = spark.catalog.tableExists(name)
+    if known and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        if known:
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
+def _beside(path: str) -> str:
+    return f"{path.rstrip('/')}-next"
+
+
+def _take_over(spark: SparkSession, path: str, by: str, schema: StructType) -> None:
+    """Put the partitions written beside a table in the place of its own."""
+    rows = spark.read.schema(schema).parquet(_beside(path))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(_beside(path))  # nothing left to do
+
+
+def finish_replacement(spark: SparkSession, path: str, by: str, schema: StructType) -> None:
+    """Complete a :func:`replace_partitions` that was stopped half-way; call it before reading the table."""
+    if path_exists(spark, f"{_beside(path)}/_SUCCESS") and not spark.read.schema(schema).parquet(_beside(path)).isEmpty():
+        _take_over(spark, path, by, schema)
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of a stored table that occur in ``df``; others stay as they are.
+
+    Spark removes old partitions before it moves new ones in, so a stop in between would lose
+    rows. The new partitions are therefore written beside the table first, where
+    :func:`finish_replacement` finds them. ``df`` may read the table.
+    """
+    rows = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
+    if path_exists(df.sparkSession, path):
+        rows.parquet(_beside(path))
+        _take_over(df.sparkSession, path, by, df.schema)
+    else:
+        rows.parquet(path)
+
+
 def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None,
                url: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
     """Read chosen columns of a catalog table, or of a relational table over JDBC when ``url`` is given."""
