@@ -53,25 +53,28 @@ def rolling_correlation(
     time: str,
     anchor: str,
     others: Mapping[str, str],
-    window: int,
+    windows: Sequence[int],
     keys: Sequence[str] = (),
-) -> list[Column]:
-    """Window sums behind Pearson r of ``anchor`` with each ``{source: target}`` over the last ``window`` rows.
+) -> DataFrame:
+    """Pearson r of ``anchor`` with each ``{source: target}`` over the last 3, 6, ... rows.
 
-    Returns named window columns (count and exact decimal sums of x, y, xy, x², y² over
-    pairs without a NULL) to place in one ``select``, so frames of several widths share
-    one exchange and one sort; :func:`correlation_from_window_sums` turns them into r.
+    Returns keys, time, window_months and the targets, one row for each of ``windows``. A window's
+    sums over pairs without a NULL are the running sums at its last row less those before its first.
+    The sums are exact decimals, so nothing is lost, and one pass over the series serves all widths.
     """
-    base = Window.partitionBy(*keys).orderBy(time) if keys else Window.orderBy(time)
-    w = base.rowsBetween(1 - window, 0)
-    cols = []
-    for src, target in others.items():
-        t = pair_terms(F.col(anchor), F.col(src), "p")
-        cols.extend(F.sum(v).over(w).alias(f"{target}__{window}{k[1:]}") for k, v in t.items())
-    return cols
-
-
-def correlation_from_window_sums(target: str, window: int) -> Column:
-    """Pearson r from the window sums named by :func:`rolling_correlation`."""
-    name = f"{target}__{window}"
-    return pearson_from_sums(*(F.col(f"{name}_{s}") for s in ("n", "x", "y", "xy", "xx", "yy")))
+    order = Window.partitionBy(*keys).orderBy(time) if keys else Window.orderBy(time)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    terms = {target: pair_terms(F.col(anchor), F.col(src), target) for src, target in others.items()}
+    sums = [F.coalesce(F.sum(v).over(so_far), F.lit(0)).alias(name) for pair in terms.values() for name, v in pair.items()]
+    running = df.select(*keys, time, F.struct(*sums).alias("upto"))
+    framed = running.select(*keys, time, "upto", *[F.lag("upto", w).over(order).alias(f"before_{w}") for w in windows])
+
+    def within(name: str, w: int) -> Column:
+        return F.col("upto")[name] - F.coalesce(F.col(f"before_{w}")[name], F.lit(0))
+
+    rows = [
+        F.struct(F.lit(w).cast("int").alias("window_months"),
+                 *[pearson_from_sums(*(within(name, w) for name in pair)).alias(target) for target, pair in terms.items()])
+        for w in windows
+    ]
+    return framed.select(*keys, time, F.inline(F.array(*rows)))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from trendlake.operators.events import label_events, stack_metrics, threshold_events
 from trendlake.operators.monthly import calendar_months, monthly_interest, monthly_price_stats, monthly_views, slug
 from trendlake.operators.windows import (
-    correlation_from_window_sums,
     minmax_normalize,
     previous_values,
     rolling_correlation,
@@ -140,19 +139,9 @@ def event_impact(panel: DataFrame, metrics: dict[str, str], threshold: float = 1
 def correlation_stats(panel: DataFrame, anchor: str, others: dict[str, str],
                       windows: Sequence[int] = CORRELATION_WINDOWS, keys: Sequence[str] = ()) -> DataFrame:
     """Rolling Pearson r of ``anchor`` with each measure over the last w rows, one row per month and w.
-
-    All frames are computed in one ``select`` (one exchange, one sort) and then
-    unstacked with ``inline``.
     """
-    sums = [c for w in windows for c in rolling_correlation(panel, "month", anchor, others, w, keys)]
-    with_sums = panel.select(*keys, "month", *sums)
-    per_window = [
-        F.struct(F.lit(w).cast("int").alias("window_months"),
-                 *[correlation_from_window_sums(t, w).alias(t) for t in others.values()])
-        for w in windows
-    ]
-    wide = with_sums.select(*keys, "month", F.inline(F.array(*per_window)))
-    return wide if keys else wide.orderBy("month", "window_months")
+    stats = rolling_correlation(panel, "month", anchor, others, windows, keys)
+    return stats if keys else stats.orderBy("month", "window_months")
 
 
 def panel_correlation_measures(keywords: Sequence[str] = PANEL_KEYWORDS) -> dict[str, str]:
