@@ -31,7 +31,7 @@ from trendlake.llm.text_batches import text_pieces
 NULL_ID = -(1 << 63)
 
 #: Memory for the pieces whose ids a worker remembers, the first it meets, and what a piece takes besides text and ids.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 96 << 20
 PIECE_COST = 170
 
 # White space as the byte-level split pattern knows it. A text may be cut before any run of it:
@@ -83,6 +83,12 @@ def _encoder(tokenizer_json: str, dtype: str) -> PieceEncoder:
     return _encoders[key]
 
 
+def _forget_encoders() -> None:
+    """Free what this worker process remembers for encoding."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into token files and return their manifest.
 
@@ -150,7 +156,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _encoders.clear()  # a worker that encoded before needs its pieces no more
+        _forget_encoders()  # a worker that encoded before needs its pieces no more
         for batch in batches:
             for f in batch.to_pylist():
                 tokens, offsets = read_array(f["tokens"], f["dtype"]), read_array(f["offsets"], "<i8")
