@@ -15,7 +15,7 @@ from trendlake.functions.numeric import percent_change
 from trendlake.operators.merge import latest_interest_fetch, merge_pageviews, merge_price_history
 from trendlake.operators.monthly import date_dimension, monthly_interest, monthly_price_stats
 from trendlake.operators.rescale import stitch_fetches
-from trendlake.operators.sequence import gap_free_numbers
+from trendlake.operators.sequence import gap_free_numbers, in_slices
 from trendlake.operators.windows import minmax_normalize
 from trendlake.plans.news import numbered_by_query, published_dates
 from trendlake.plans.prices import coverage_gaps, forward_fill_weekdays, monthly_close_quantiles, split_valid_bars
@@ -134,7 +134,7 @@ def test_gap_free_numbers_match_row_number(spark):
     rows = [("hot" if random.random() < 0.6 else f"q{random.randint(0, 5)}", random.randint(0, 10**6), i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "q string, t long, id long").repartition(5)
-    got = gap_free_numbers(df, ["q"], ["t", "id"], F.floor(F.col("t") / 10**5), out="n")
+    got = gap_free_numbers(df, ["q"], ["t", "id"], out="n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("q").orderBy("t", "id")).cast("long"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert spark.createDataFrame([(1000,), (7,)], "n int").select(scrap_id(F.col("n"))).collect()[0][0] == "SCRAP-1000"
@@ -324,3 +324,17 @@ def test_daily_fetches_join_the_history_on_its_scale(spark):
     daily = {r.date: r.interest for r in got if r.period == "day"}
     assert set(daily) == set(list(true)[:146]) and len(got) == len(daily) + len(means)
     assert all(abs(daily[d] - 100 * true[d] / max(means.values())) < 2 for d in daily)
+
+
+def test_one_crowded_day_is_numbered_in_several_slices(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data would share one partition
+    try:
+        rows = spark.range(20_000).selectExpr("'hot' AS query", "'2024-03-01' AS day", "id * 7919 % 20011 AS place")
+        sizes = [r["count"] for r in in_slices(rows, ["query"], ["day", "place"]).groupBy("_slice").count().collect()]
+        numbered = gap_free_numbers(rows, ["query"], ["day", "place"], out="n").orderBy("n").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(sizes) >= 6 and max(sizes) < 6_000
+    assert [r.n for r in numbered] == list(range(1, 20_001))
+    assert [r.place for r in numbered] == sorted(r.place for r in numbered)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from trendlake.plans import histories, panel, prices, topics
+from pyspark.sql import functions as F
+
+from trendlake.operators.windows import rolling_correlation
+from trendlake.plans import histories, landing, panel, prices, topics
+from trendlake.sources.sinks import write_snapshots
 
 
 def _plan(df) -> str:
@@ -37,3 +41,21 @@ def test_keyed_jobs_have_no_single_partition_exchange(spark, small_dir):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "EvalPython" not in plan
+
+
+def test_silver_reads_one_snapshot_of_the_stored_bronze_table(spark, small_dir, tmp_path):
+    bars = spark.read.parquet(f"{small_dir}/price_bars.parquet")
+    days = [r.day for r in bars.groupBy(F.substring("extraction_at", 1, 10).alias("day")).count().orderBy(F.desc("count"), "day").limit(3).collect()]
+    bronze = str(tmp_path / "price_bars")
+    write_snapshots(landing.bronze_price_bars(bars.where(F.substring("extraction_at", 1, 10).isin(days))), bronze)
+    snapshot = landing.bronze_snapshot(spark, "price_bars", days[1], lambda: None, bronze)
+    assert {f.split("/")[-2] for f in snapshot.inputFiles()} == {f"snapshot_date={days[1]}"}
+    got = landing.build_silver_prices(spark, small_dir, days[1], bronze=bronze)
+    want = landing.silver_prices(bars, days[1])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rolling_correlations_share_one_exchange(spark):
+    frame = spark.createDataFrame([("a", 1, 1.0, 2.0)], "k string, month int, x double, y double")
+    plan = _plan(rolling_correlation(frame, "month", "x", {"y": "r"}, (3, 6, 12), ["k"]))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1

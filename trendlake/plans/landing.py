@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from trendlake.operators.shaping import align_series, select_series, trailing_ye
 from trendlake.plans.histories import interest_history, pageview_history
 from trendlake.plans.panel import PANEL_KEYWORDS
 from trendlake.session import fresh_dir, path_exists, read_landed, read_payloads
-from trendlake.sources.sinks import stored_table, write_snapshots
+from trendlake.sources.sinks import read_snapshot, stored_table, write_snapshots
 from trendlake.sources.payloads import (
     decode_pageviews,
     decode_price_pairs,
@@ -23,6 +23,7 @@ from trendlake.sources.payloads import (
     pageview_items_with_dates,
     pageview_rejects,
     price_pair_rejects,
+    with_item_dates,
 )
 
 PRICE_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "extraction_at")
@@ -200,28 +201,49 @@ def latest_pageview_day(payloads: DataFrame) -> str:
     return day
 
 
-def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
-    """Replaces the silver price table with one snapshot date's bars (the latest date when none is given)."""
+def bronze_snapshot(spark: SparkSession, dataset: str, day: str, landed: Callable[[], DataFrame], bronze: str | None) -> DataFrame:
+    """One snapshot date as bronze stores it: a scan of that date's folder alone.
+
+    ``bronze`` is the path of the stored dataset. Without it the date's ``landed`` rows are stored in
+    a new one first.
+    """
+    if bronze is None:
+        bronze = os.path.join(fresh_dir(spark, "bronze"), dataset)
+        write_snapshots(landed(), bronze)
+    return read_snapshot(spark, bronze, day)
+
+
+def build_silver_prices(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None,
+                        bronze: str | None = None) -> DataFrame:
+    """Replaces the silver price table with one bronze snapshot's bars (the latest date when none is given)."""
     bars = read_landed(spark, landed_dir, "price_bars")
-    return stored_table(silver_prices(bars, day or latest_snapshot_with(bars)), "silver-prices", table)
+    day = day or latest_snapshot_with(bars)
+    snapshot = bronze_snapshot(spark, "price_bars", day, lambda: bronze_price_bars(_one_snapshot(bars, day, "prices")), bronze)
+    return stored_table(typed_prices(snapshot).drop("snapshot_date"), "silver-prices", table)
 
 
-def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
-    """Replaces the silver interest table with one snapshot date's tracked series (the latest date when none is given)."""
+def build_silver_search_interest(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None,
+                                 bronze: str | None = None) -> DataFrame:
+    """Replaces the silver interest table with one bronze snapshot's tracked series (the latest date when none is given)."""
     records = read_landed(spark, landed_dir, "interest_records")
-    return stored_table(silver_search_interest(records, day or latest_interest_day(records)), "silver-interest", table)
+    day = day or latest_interest_day(records)
+    snapshot = bronze_snapshot(spark, "search_interest", day, lambda: _one_snapshot(bronze_search_interest(records), day, "search interest"), bronze)
+    return stored_table(typed_interest(snapshot).drop("snapshot_date"), "silver-interest", table)
 
 
-def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None) -> DataFrame:
-    """Replaces the silver pageview table with one snapshot date's items (the latest date when none is given).
+def build_silver_pageviews(spark: SparkSession, landed_dir: str, day: str | None = None, table: str | None = None,
+                           bronze: str | None = None) -> DataFrame:
+    """Replaces the silver pageview table with one bronze snapshot's items (the latest date when none is given).
 
     Items with impossible dates replace the table beside it, named with ``_quarantine`` at the end.
     """
     payloads = read_payloads(spark, landed_dir, "pageview_payloads")
-    good, bad = silver_pageviews(payloads, day or latest_pageview_day(payloads))
+    day = day or latest_pageview_day(payloads)
+    snapshot = bronze_snapshot(spark, "pageviews", day, lambda: _one_snapshot(bronze_pageviews(payloads), day, "pageviews"), bronze)
+    good, bad = typed_pageviews(with_item_dates(snapshot))
     table = (table or fresh_dir(spark, "silver-pageviews")).rstrip("/")
-    stored_table(bad, "silver-pageviews-quarantine", f"{table}_quarantine")
-    return stored_table(good, "silver-pageviews", table)
+    stored_table(bad.drop("snapshot_date"), "silver-pageviews-quarantine", f"{table}_quarantine")
+    return stored_table(good.drop("snapshot_date"), "silver-pageviews", table)
 
 
 def silver_backfill(spark: SparkSession, landed_dir: str, root: str) -> DataFrame:

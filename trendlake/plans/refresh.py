@@ -35,6 +35,7 @@ from trendlake.plans.panel import (
     panel_metrics,
 )
 from trendlake.session import fresh_dir, read_landed, read_payloads
+from trendlake.sources.payloads import with_item_dates
 from trendlake.sources.sinks import replace_jdbc_table, replace_table, stored_table, write_snapshots
 
 
@@ -59,9 +60,7 @@ def medallion_refresh(spark: SparkSession, landed_dir: str, root: str) -> DataFr
         counts.append((name, spark.read.parquet(path).count()))
 
     bronze_bars = spark.read.parquet(os.path.join(root, "bronze", "price_bars"))
-    bronze_items = spark.read.parquet(os.path.join(root, "bronze", "pageviews")).withColumn(
-        "day", F.try_to_date(F.substring("date", 1, 8), "yyyyMMdd")
-    )
+    bronze_items = with_item_dates(spark.read.parquet(os.path.join(root, "bronze", "pageviews")))
     silver_dir = os.path.join(root, "silver")
     prices, n = replace_table(merge_price_history(bronze_bars.drop("snapshot_date")), os.path.join(silver_dir, "prices"),
                               ("ticker", "date"))

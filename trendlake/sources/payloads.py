@@ -80,8 +80,12 @@ def pageview_rejects(payloads: DataFrame) -> DataFrame:
 
 
 def pageview_items_with_dates(payloads: DataFrame) -> DataFrame:
-    """Decoded items plus ``day``: the first eight characters of ``date`` read as yyyyMMdd, NULL if impossible."""
-    items = decode_pageviews(payloads)
+    """Decoded items with their ``day`` (see :func:`with_item_dates`)."""
+    return with_item_dates(decode_pageviews(payloads))
+
+
+def with_item_dates(items: DataFrame) -> DataFrame:
+    """Add ``day``: the first eight characters of ``date`` read as yyyyMMdd, NULL if impossible."""
     return items.withColumn("day", F.try_to_date(F.substring("date", 1, 8), "yyyyMMdd"))
 
 
