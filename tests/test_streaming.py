@@ -13,8 +13,8 @@ from trendlake.plans.news import dedup_links
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
 from trendlake.sources.payloads import decode_news
 from trendlake.streaming import prices as price_streams
-from trendlake.streaming.changelog import current_rows, landed_stream, merge_batch, stored_rows
-from trendlake.streaming.feeds import _changelog_stream, interest_series, interest_series_stream, news_first_sightings
+from trendlake.streaming.changelog import landed_stream, merge_batch, stored_rows
+from trendlake.streaming.feeds import interest_series, interest_series_stream, news_links, news_links_stream
 from trendlake.streaming.prices import MERGED_SCHEMA, MONTHLY_SCHEMA, bronze_bars_stream, current_alerts, price_stream_job
 
 
@@ -52,7 +52,7 @@ def test_price_stream_restart_matches_batch(spark, odd_dir, tmp_path):
     price_stream_job(spark, landed_stream(spark, landed, "price_bars", files_per_batch=1), root)
 
     merged = stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA)
-    _same(merged, merge_price_history(bars))
+    _same(merged.drop("stamps"), merge_price_history(bars))
     monthly = stored_rows(spark, os.path.join(root, "monthly"), MONTHLY_SCHEMA)
     stats = monthly_price_stats(merge_price_history(bars))
     _same(monthly, stats)
@@ -84,10 +84,9 @@ def test_news_and_interest_streams(spark, odd_dir, tmp_path):
     for step in range(3):
         news_parts[step]()
         interest_parts[step]()
-        _changelog_stream(news_first_sightings(landed_stream(spark, landed, "news_payloads", 1)), links,
-                          str(tmp_path / "ck-news"))
+        news_links_stream(landed_stream(spark, landed, "news_payloads", 1), links)
         interest_series_stream(landed_stream(spark, landed, "interest_records", 1), str(tmp_path / "interest"))
-    got = current_rows(spark, links, ("link",))
+    got = news_links(spark, links)
     want = dedup_links(decode_news(payloads)).select("link", "first_seen", "title", "media")
     _same(got, want)
     _same(interest_series(spark, str(tmp_path / "interest")), latest_interest_fetch(records))

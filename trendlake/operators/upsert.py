@@ -34,9 +34,9 @@ def price_order(at: str = "at") -> Column:
     return F.struct(F.col(at), *price_rank())
 
 
-def _state(rows: DataFrame) -> DataFrame:
-    """Per key: best row with its instant, earliest instant and the stamps seen."""
-    return rows.groupBy(*KEY).agg(
+def merge_stored_prices(rows: DataFrame) -> DataFrame:
+    """Merge rows of the stored price table: per key the best row, the earliest instant and all stamps seen."""
+    return rows.withColumnsRenamed({"extraction_at": "at", "first_seen": "first_at"}).groupBy(*KEY).agg(
         F.max_by(F.struct(*PRICE_COLUMNS, "at"), price_order()).alias("w"),
         F.min("first_at").alias("first_seen"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("stamps")))).alias("stamps"),
@@ -99,11 +99,7 @@ def upsert_prices(bars: DataFrame, path: str) -> DataFrame:
 
     The table also keeps each key's ``stamps``, so a fetch that lands again is not counted twice.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return _state(rows.withColumnsRenamed({"extraction_at": "at", "first_seen": "first_at"}))
-
-    return _upsert(stored_prices(bars), path, merge, month_part()).drop("stamps")
+    return _upsert(stored_prices(bars), path, merge_stored_prices, month_part()).drop("stamps")
 
 
 def upsert_interest(records: DataFrame, path: str) -> DataFrame:

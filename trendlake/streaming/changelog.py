@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +24,12 @@ def landed_stream(spark: SparkSession, landed_dir: str, name: str, files_per_bat
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(landed_dir)
 
 
-def log_batch(df: DataFrame, path: str, batch_id: int, buckets_of: str | None = None, buckets: int = 64) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``; a replay replaces it, never duplicates.
-
-    With ``buckets_of``, rows are also partitioned by a hash bucket of that column, so
-    readers that need only some keys scan only their buckets.
-    """
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    parts = ["batch_id"]
-    if buckets_of is not None:
-        out = out.withColumn("bucket", key_bucket(F.col(buckets_of), buckets))
-        parts = ["bucket", "batch_id"]
+def log_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``; a replay replaces it, never duplicates."""
     (
-        out.write.mode("overwrite")
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -48,31 +39,10 @@ def key_bucket(c, buckets: int = 64):
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def read_log(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows of a log with their ``batch_id`` and ``bucket``; none if nothing was logged yet.
-
-    ``before`` leaves out that batch and later ones: a batch that runs again after a stop must
-    not read what its first attempt wrote, because it replaces those files.
-    """
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a log or table with their ``batch_id`` and ``bucket``; none if nothing was stored yet."""
     schema = f"{schema}, bucket int, batch_id long"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema).parquet(path)
-    return log if before is None else log.filter(F.col("batch_id") < before)
-
-
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
-                 buckets: Sequence[int] | None = None) -> DataFrame:
-    """The latest logged row of every key (by ``batch_id``), without the log's own columns.
-
-    ``buckets`` limits the scan to those hash buckets (partition pruning).
-    """
-    log = read_log(spark, path, schema) if schema else spark.read.parquet(path)
-    if buckets is not None and "bucket" in log.columns:
-        log = log.filter(F.col("bucket").isin(*buckets))
-    cols = [c for c in log.columns if c not in ("batch_id", "bucket")]
-    latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*keys, "batch_id"]).select(*cols)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -12,7 +12,6 @@ from trendlake.functions.stamps import bar_date, stamp_instant
 from trendlake.session import fresh_dir
 from trendlake.sources.payloads import decode_news, pageview_items_with_dates, pageview_rejects
 from trendlake.streaming.changelog import (
-    current_rows,
     for_each_batch,
     landed_stream,
     log_batch,
@@ -48,11 +47,29 @@ def pageviews_silver_stream(payloads: DataFrame, root: str) -> StreamingQuery:
     return run_until_caught_up(writer, os.path.join(root, "checkpoint"))
 
 
-def news_first_sightings(payloads: DataFrame) -> DataFrame:
-    """Stateful per-link first sighting (earliest instant, payload, position); emits corrected links."""
-    records = decode_news(payloads).filter(F.col("link").isNotNull()).withColumn("at", stamp_instant("extraction_at"))
-    agg = records.groupBy("link").agg(F.min(F.struct("at", "payload_id", "position", "title", "media")).alias("f"))
-    return agg.select("link", F.col("f.at").alias("first_seen"), F.col("f.title").alias("title"), F.col("f.media").alias("media"))
+LINK_SCHEMA = "link string, first_seen timestamp, payload_id bigint, position int, title string, media string"
+
+
+def first_sightings(records: DataFrame) -> DataFrame:
+    """Each link's record with the earliest instant, then smallest payload and position."""
+    first = F.min(F.struct("first_seen", "payload_id", "position", "title", "media")).alias("f")
+    return records.groupBy("link").agg(first).select("link", "f.*")
+
+
+def news_links_stream(payloads: DataFrame, root: str) -> StreamingQuery:
+    """Keep the table ``links`` under ``root`` with every link's first sighting; an earlier one that arrives late corrects it."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        records = decode_news(batch).filter(F.col("link").isNotNull()).withColumn("first_seen", stamp_instant("extraction_at"))
+        merge_batch(first_sightings(records), os.path.join(root, "links"), batch_id, LINK_SCHEMA, "link",
+                    lambda stored, new: first_sightings(stored.unionByName(new)))
+
+    return run_until_caught_up(payloads.writeStream.foreachBatch(for_each_batch(on_batch)), os.path.join(root, "checkpoint"))
+
+
+def news_links(spark: SparkSession, root: str) -> DataFrame:
+    """The links that :func:`news_links_stream` keeps."""
+    return stored_rows(spark, os.path.join(root, "links"), LINK_SCHEMA).select("link", "first_seen", "title", "media")
 
 
 def interest_fetch_rows(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
@@ -98,14 +115,6 @@ def interest_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _changelog_stream(updates: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log_batch(batch, path, batch_id)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
-    return run_until_caught_up(writer, checkpoint)
-
-
 def build_stream_pageviews_silver(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Streams the landed payloads into typed pageview rows with quarantines; returns the rows."""
     root = fresh_dir(spark, "stream-pageviews")
@@ -116,10 +125,8 @@ def build_stream_pageviews_silver(spark: SparkSession, landed_dir: str) -> DataF
 def build_stream_news_dedup(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Streams the landed news payloads into first sightings per link; returns the current links."""
     root = fresh_dir(spark, "stream-news")
-    path = os.path.join(root, "links")
-    _changelog_stream(news_first_sightings(landed_stream(spark, landed_dir, "news_payloads")), path,
-                      os.path.join(root, "checkpoint"))
-    return current_rows(spark, path, ("link",), "link string, first_seen timestamp, title string, media string")
+    news_links_stream(landed_stream(spark, landed_dir, "news_payloads"), root)
+    return news_links(spark, root)
 
 
 def build_stream_interest_latest_fetch(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.stamps import snapshot_date
-from trendlake.operators.merge import PRICE_COLUMNS, price_rank, price_rows
 from trendlake.operators.monthly import monthly_price_stats
+from trendlake.operators.upsert import merge_stored_prices, stored_prices
 from trendlake.plans.landing import PRICE_BAR_COLUMNS
 from trendlake.plans.prices import price_monthly_changes, price_spike_events
-from trendlake.session import fresh_dir
+from trendlake.session import fresh_dir, path_exists
 from trendlake.streaming.changelog import (
     for_each_batch,
     key_bucket,
@@ -25,10 +25,9 @@ from trendlake.streaming.changelog import (
     stored_rows,
 )
 
-MERGED_KEYS = ("ticker", "date")
 MERGED_SCHEMA = (
     "ticker string, date date, open double, high double, low double, close double, volume bigint,"
-    " extraction_at timestamp, first_seen timestamp, fetches int"
+    " extraction_at timestamp, first_seen timestamp, fetches int, stamps array<string>"
 )
 
 
@@ -39,87 +38,52 @@ def bronze_bars_stream(bars: DataFrame, out: str, checkpoint: str) -> StreamingQ
     return run_until_caught_up(writer, checkpoint)
 
 
-def merged_price_updates(bars: DataFrame) -> DataFrame:
-    """Stateful per-(ticker, date) merge; each trigger emits the keys whose current row changed.
-
-    The state holds, per key, the best row by (instant, close, open, high, low, volume),
-    the earliest instant and the set of stamps seen, so an older fetch arriving late
-    never overwrites a newer one and ``fetches`` counts distinct stamps over all batches.
-    """
-    rows = price_rows(bars)
-    order = F.struct(F.col("at"), *price_rank())
-    agg = rows.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS, "at"), order).alias("w"),
-        F.min("at").alias("first_seen"),
-        F.collect_set("extraction_at").alias("stamps"),
-    )
-    return agg.select(
-        "ticker", "date", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS],
-        F.col("w.at").alias("extraction_at"), "first_seen", F.size("stamps").cast("int").alias("fetches"),
-    )
-
-
-def _with_changed_bars(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, list(MERGED_KEYS), "left_anti").unionByName(changed)
-
-
 def _with_changed_tickers(stored: DataFrame, changed: DataFrame) -> DataFrame:
     return stored.join(changed.select("ticker").distinct(), "ticker", "left_anti").unionByName(changed)
 
 
-def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, derive: bool = True) -> StreamingQuery:
-    """Run the merged-price stream; per batch also refresh monthly stats and spike alerts of touched tickers.
+def _merged_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return merge_stored_prices(stored.unionByName(new))
 
-    Outputs under ``root``: ``merged`` (the current bars), ``monthly`` (the current
-    monthly stats), ``alerts`` + ``alert_versions`` (each touched ticker's current
-    alert set) and ``alert_changes`` (raised, changed and withdrawn alerts).
+
+def price_stream_job(spark: SparkSession, bars: DataFrame, root: str, monthly: bool = True, alerts: bool = True) -> StreamingQuery:
+    """Merge arriving bars into the price table; keep monthly stats and publish spike alerts of touched tickers.
+
+    Outputs under ``root``: ``merged`` (the current bars), ``monthly`` (the current monthly stats, from
+    which :func:`current_alerts` follow) and ``alert_changes`` (raised, changed and withdrawn alerts).
+    The stream keeps no state of its own: what a batch needs is in the buckets of these tables.
     """
-    merged_path = os.path.join(root, "merged")
-    monthly_path = os.path.join(root, "monthly")
-    alerts_path = os.path.join(root, "alerts")
-    versions_path = os.path.join(root, "alert_versions")
-    changes_path = os.path.join(root, "alert_changes")
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        merged = merge_batch(changed, merged_path, batch_id, MERGED_SCHEMA, "ticker", _with_changed_bars)
-        if not derive:
+    monthly_path, changes_path = os.path.join(root, "monthly"), os.path.join(root, "alert_changes")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        merged = merge_batch(stored_prices(batch), os.path.join(root, "merged"), batch_id, MERGED_SCHEMA, "ticker", _merged_bars)
+        if not monthly:
             return
-        # Only the buckets of tickers touched by this batch are re-read (at most 64 values).
-        touched_buckets = [r[0] for r in changed.select(key_bucket(F.col("ticker"))).distinct().collect()]
-        tickers = changed.select("ticker").distinct()
+        tickers = batch.select("ticker").distinct()
         stats = monthly_price_stats(merged.join(tickers, "ticker", "left_semi"))
+        # Changes are published before the stats they are compared with go. If they are there, a stopped batch runs again.
+        if alerts and not path_exists(spark, f"{changes_path}/batch_id={batch_id}"):
+            buckets = [r[0] for r in tickers.select(key_bucket(F.col("ticker"))).distinct().collect()]  # at most 64
+            before = read_log(spark, monthly_path, MONTHLY_SCHEMA).filter(F.col("bucket").isin(*buckets)).drop("bucket", "batch_id")
+            log_batch(alert_changes(alerts_of(before.join(tickers, "ticker", "left_semi")), alerts_of(stats)), changes_path, batch_id)
         merge_batch(stats, monthly_path, batch_id, MONTHLY_SCHEMA, "ticker", _with_changed_tickers)
-        events = price_spike_events(price_monthly_changes(stats))
-        before = current_alerts(spark, root, touched_buckets, before=batch_id).join(tickers, "ticker", "left_semi")
-        log_batch(events, alerts_path, batch_id, buckets_of="ticker")
-        log_batch(tickers, versions_path, batch_id, buckets_of="ticker")
-        diff = alert_changes(before, events)
-        log_batch(diff, changes_path, batch_id)
 
-    writer = merged_price_updates(bars).writeStream.outputMode("update").foreachBatch(for_each_batch(on_batch))
-    return run_until_caught_up(writer, os.path.join(root, "checkpoint"))
+    return run_until_caught_up(bars.writeStream.foreachBatch(for_each_batch(on_batch)), os.path.join(root, "checkpoint"))
 
 
 MONTHLY_SCHEMA = (
     "ticker string, month date, bars bigint, avg_close decimal(18,2), min_close decimal(18,2), max_close decimal(18,2)"
 )
-ALERT_SCHEMA = (
-    "ticker string, month date, avg_close decimal(18,2), prev_avg decimal(18,2), pct_change decimal(18,2),"
-    " event_type string, event_label string"
-)
 
 
-def current_alerts(spark: SparkSession, root: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
-    """Alerts of each ticker's latest alert version (a ticker whose latest version is empty has none).
+def alerts_of(stats: DataFrame) -> DataFrame:
+    """The spike alerts that follow from the monthly stats of whole tickers."""
+    return price_spike_events(price_monthly_changes(stats))
 
-    ``buckets`` limits the scan to those ticker buckets, ``before`` to batches before that one.
-    """
-    versions = read_log(spark, os.path.join(root, "alert_versions"), "ticker string", before)
-    alerts = read_log(spark, os.path.join(root, "alerts"), ALERT_SCHEMA, before)
-    if buckets is not None:
-        versions, alerts = (log.filter(F.col("bucket").isin(*buckets)) for log in (versions, alerts))
-    latest = versions.groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
-    return alerts.join(latest, ["ticker", "batch_id"]).drop("batch_id", "bucket")
+
+def current_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts that hold after the last batch."""
+    return alerts_of(stored_rows(spark, os.path.join(root, "monthly"), MONTHLY_SCHEMA))
 
 
 def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -148,14 +112,14 @@ def build_stream_price_bars_bronze(spark: SparkSession, landed_dir: str) -> Data
 def build_stream_price_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Streams the landed bars into the merged price table; returns its current rows."""
     root = fresh_dir(spark, "stream-prices")
-    price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root, derive=False)
-    return stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA)
+    price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root, monthly=False)
+    return stored_rows(spark, os.path.join(root, "merged"), MERGED_SCHEMA).drop("stamps")
 
 
 def build_stream_monthly_price_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Streams the landed bars and keeps monthly stats current; returns them."""
     root = fresh_dir(spark, "stream-prices")
-    price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root)
+    price_stream_job(spark, landed_stream(spark, landed_dir, "price_bars"), root, alerts=False)
     return stored_rows(spark, os.path.join(root, "monthly"), MONTHLY_SCHEMA)
 
 
