@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.plans.histories import pageview_items
-from trendlake.session import LANDED_TABLES, read_landed
+from trendlake.session import LANDED_TABLES, read_landed, read_payloads
+from trendlake.sources.fields import payload_fields
 
 
 #: Wide text columns that are compared by their SHA-256, so their text is not shuffled.
@@ -72,3 +73,11 @@ def build_keyword_variants(spark: SparkSession, landed_dir: str) -> DataFrame:
 def build_approx_distinct_articles_by_project(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Estimated distinct articles per pageview project."""
     return approx_distinct_articles(pageview_items(spark, landed_dir))
+
+
+def build_payload_schema_drift(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every field of the raw payloads with its type, frequency and first and last sighting, for each feed."""
+    feeds = [
+        payload_fields(read_payloads(spark, landed_dir, feed)).select(F.lit(feed).alias("feed"), "*") for feed in DIGESTED
+    ]
+    return reduce(DataFrame.unionByName, feeds)
