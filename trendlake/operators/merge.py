@@ -141,6 +141,22 @@ def latest_interest_fetch(records: DataFrame, prefix: str = "2015-01-01 ", with_
     )
 
 
+def interest_fetch_versions(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
+    """Every full-history series with the instants between which it was its keyword and geo's latest.
+
+    At any instant the rows valid then are what :func:`latest_interest_fetch` gives for the
+    records stamped until then. ``valid_to`` is NULL for the latest fetch of all.
+    """
+    full = full_history_fetches(records, prefix)
+    fetches = full.groupBy("keyword", "geo", stamp_instant("extraction_at").alias("valid_from")).agg(
+        F.max("extraction_at").alias("extraction_at")
+    )
+    in_time = Window.partitionBy("keyword", "geo").orderBy("valid_from")
+    spans = fetches.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    series = full.groupBy("keyword", "geo", "extraction_at", bar_date("date").alias("date")).agg(F.max("interest").alias("interest"))
+    return series.join(spans, ["keyword", "geo", "extraction_at"]).drop("extraction_at")
+
+
 PAGEVIEW_KEY = ("project", "article", "access", "agent", "granularity", "date")
 
 
@@ -169,3 +185,11 @@ def newest_views(rows: DataFrame) -> DataFrame:
     order = F.struct("extraction_at", "payload_id", "item_index")
     merged = rows.groupBy(*PAGEVIEW_KEY).agg(F.max_by(F.struct("views", "extraction_at", "payload_id", "item_index"), order).alias("w"))
     return merged.select(*PAGEVIEW_KEY, "w.*")
+
+
+def pageview_versions(items: DataFrame) -> DataFrame:
+    """Every count a pageview key has had, with the instants between which it was current."""
+    newest = F.max_by("views", F.struct("payload_id", "item_index")).alias("views")
+    states = dated_views(items).groupBy(*PAGEVIEW_KEY, F.col("extraction_at").alias("valid_from")).agg(newest)
+    in_time = Window.partitionBy(*PAGEVIEW_KEY).orderBy("valid_from")
+    return states.withColumn("valid_to", F.lead("valid_from").over(in_time))
