@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from trendlake.operators.merge import (
 from trendlake.operators.upsert import upsert_interest, upsert_prices, upsert_views
 from trendlake.session import fresh_dir, read_landed, read_payloads
 from trendlake.sources.payloads import decode_news, decode_pageviews, pageview_items_with_dates
-from trendlake.sources.sinks import stored_table
+from trendlake.sources.sinks import bucketed_table, stored_table
 
 #: The pageview series the panels read: English project, all access methods and agents, monthly.
 VIEW_SERIES = {"project": "en.encyclo", "access": "all-access", "agent": "all-agents", "granularity": "monthly"}
@@ -55,6 +57,35 @@ def view_series(history: DataFrame, series: dict[str, str] = VIEW_SERIES) -> Dat
     return history.filter(cond)
 
 
+#: The merged histories as tables: what each holds, the columns that name its series, and the order within one.
+STORED_HISTORIES = {
+    "price_history": (price_history, ("ticker",), ("date",)),
+    "interest_history": (interest_history, ("keyword", "geo"), ("date",)),
+    "pageview_history": (pageview_history, ("article",), (*VIEW_SERIES, "date")),
+}
+
+
+def store_histories(spark: SparkSession, landed_dir: str, database: str = "histories") -> DataFrame:
+    """Merge each feed once into a table bucketed by its series, for the reports that read them all.
+
+    Returns the series and rows of each table. The reports by topic take ``database`` as ``histories=``.
+    """
+    report = []
+    for name, (merge, series, order) in STORED_HISTORIES.items():
+        stored = bucketed_table(merge(spark, landed_dir), f"{database}.{name}", series, order)
+        report.append(stored.groupBy(*series).count().agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("series"), F.coalesce(F.sum("count"), F.lit(0)).alias("row_count")
+        ))
+    return reduce(DataFrame.unionByName, report)
+
+
+def merged_histories(spark: SparkSession, landed_dir: str, database: str | None = None) -> list[DataFrame]:
+    """Prices, interest and pageviews: the stored tables of a ``database``, or merged from the landed rows."""
+    if database:
+        return [spark.table(f"{database}.{name}") for name in STORED_HISTORIES]
+    return [merge(spark, landed_dir) for merge, *_ in STORED_HISTORIES.values()]
+
+
 def build_upsert_price_history(spark: SparkSession, landed_dir: str, table: str | None = None) -> DataFrame:
     """Upserts the landed bars into the price history: one current row per ticker and bar date."""
     return upsert_prices(read_landed(spark, landed_dir, "price_bars"), table or fresh_dir(spark, "price-history"))

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.numeric import exact_mean, pair_terms
 from trendlake.functions.stamps import month_start, snapshot_date
 from trendlake.operators.monthly import interest_sums, monthly_price_stats, monthly_views
-from trendlake.plans.histories import (
-    interest_history,
-    news_records,
-    pageview_history,
-    price_history,
-    view_series,
-)
+from trendlake.plans.histories import merged_histories, news_records, view_series
 from trendlake.plans.panel import assemble_panel, correlation_stats, event_impact
 from trendlake.plans.news import with_published_date
 from trendlake.session import read_landed
@@ -245,52 +239,48 @@ def dashboard_feed(topics: DataFrame, panel: DataFrame, correlations: DataFrame,
     )
 
 
-def _inputs(spark: SparkSession, landed_dir: str):
-    return (
-        read_landed(spark, landed_dir, "topics"),
-        price_history(spark, landed_dir),
-        interest_history(spark, landed_dir),
-        pageview_history(spark, landed_dir),
-    )
+def _inputs(spark: SparkSession, landed_dir: str, histories: str | None):
+    """Topics and the three merged histories, which a database may hold already."""
+    return read_landed(spark, landed_dir, "topics"), *merged_histories(spark, landed_dir, histories)
 
 
-def build_monthly_panel_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_monthly_panel_by_topic(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """The monthly panel of every tracked topic."""
-    topics, prices, interest, views = _inputs(spark, landed_dir)
+    topics, prices, interest, views = _inputs(spark, landed_dir, histories)
     return monthly_panel_by_topic(spark, topics, prices, interest, views)
 
 
-def build_event_impact_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_event_impact_by_topic(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """Month-over-month spike events of every topic's panel."""
-    panel = build_monthly_panel_by_topic(spark, landed_dir)
+    panel = build_monthly_panel_by_topic(spark, landed_dir, histories)
     return event_impact(panel, TOPIC_METRICS, keys=("topic_id",), ids=())
 
 
-def build_correlation_stats_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_correlation_stats_by_topic(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """Rolling 3, 6 and 12-row correlations of every topic's panel."""
-    panel = build_monthly_panel_by_topic(spark, landed_dir)
+    panel = build_monthly_panel_by_topic(spark, landed_dir, histories)
     return correlation_stats(panel, "oil_avg_usd", TOPIC_CORRELATIONS, keys=("topic_id",))
 
 
-def build_lead_lag_correlation(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_lead_lag_correlation(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """Each topic's price correlated with its interest shifted by -6 to 6 months."""
-    topics, prices, interest, _ = _inputs(spark, landed_dir)
+    topics, prices, interest, _ = _inputs(spark, landed_dir, histories)
     return lead_lag_correlation(topics, prices, interest)
 
 
-def build_joint_spikes_by_topic(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_joint_spikes_by_topic(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """Months where a topic's price and interest both spiked."""
-    return joint_spikes(build_event_impact_by_topic(spark, landed_dir))
+    return joint_spikes(build_event_impact_by_topic(spark, landed_dir, histories))
 
 
-def build_interest_on_price_regression(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_interest_on_price_regression(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """Each topic's least-squares line of interest on price."""
-    return interest_on_price_regression(build_monthly_panel_by_topic(spark, landed_dir))
+    return interest_on_price_regression(build_monthly_panel_by_topic(spark, landed_dir, histories))
 
 
-def build_topic_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
+def build_topic_coverage(spark: SparkSession, landed_dir: str, histories: str | None = None) -> DataFrame:
     """How much data each topic's ticker, keywords and article have."""
-    topics, prices, interest, views = _inputs(spark, landed_dir)
+    topics, prices, interest, views = _inputs(spark, landed_dir, histories)
     return topic_coverage(topics, prices, interest, views)
 
 

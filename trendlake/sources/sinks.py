@@ -156,6 +156,28 @@ def materialize_table(df: DataFrame, name: str, root: str | None = None) -> Data
     return spark.table(name)
 
 
+def bucketed_table(df: DataFrame, name: str, by: Sequence[str], sort_by: Sequence[str] = (), buckets: int | None = None,
+                   row_group_rows: int = SNAPSHOT_ROW_GROUP_ROWS) -> DataFrame:
+    """Replace the catalog table ``name`` with the frame, clustered by its series, and return a scan of it.
+
+    Series, named by the columns ``by``, lie in hash buckets, so grouping or joining by them needs no
+    shuffle. Each bucket is sorted and its row groups have Bloom filters, so a read of one series
+    skips most of the table. There are as many ``buckets`` as the session has shuffle partitions, unless given.
+    The rows are written before the old table goes.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    draft = f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, *by).write.option("path", fresh_dir(spark, name)).bucketBy(buckets, *by).sortBy(*by, *sort_by)
+    for c in by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.option("parquet.block.row.count.limit", str(row_group_rows)).saveAsTable(draft)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    return spark.table(name)
+
+
 def _beside(path: str) -> str:
     return f"{path.rstrip('/')}-next"
 
