@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,7 +202,7 @@ def _cuts(docs, **sizes):
 
 def test_repeated_text_is_cut_like_by_brute_force(corpus):
     docs, rows = corpus
-    for sizes in ({}, {"chunk_bytes": 3000, "range_bytes": 10_000}):
+    for sizes in ({}, {"chunk_bytes": 3000, "range_bytes": 10_000}, {"chunk_bytes": 3000, "range_bytes": 10_000, "block_chunks": 7}):
         assert _cuts(docs, **sizes) == _brute_cuts(rows)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
@@ -211,10 +212,32 @@ def test_text_that_repeats_itself_is_cut_at_every_period(spark):
     line = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n - 1)) + "\n"
     rows = [(i, line(n) * 6 + line(30)) for i, n in enumerate((1, 2, 36, 64, 65, 65, 66, 99, 100, 101, 130))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for sizes in ({}, {"chunk_bytes": 500, "range_bytes": 1000}):
+    for sizes in ({}, {"chunk_bytes": 500, "range_bytes": 1000}, {"chunk_bytes": 500, "range_bytes": 1000, "block_chunks": 2}):
         assert _cuts(docs, **sizes) == _brute_cuts(rows)
 
 
+def test_suffix_ranges_stay_small_however_many_there_are():
+    rng = np.random.default_rng(8)
+    lead = rng.integers(0, 1 << 63, 3_000_000).astype(np.uint64)
+    lead[::3] = lead[0]  # a third of all suffixes begin alike
+    text = rng.integers(0, 1 << 63, len(lead)).astype(np.uint64)
+    splitters = np.quantile((lead >> np.uint64(8))[::50], np.arange(1, 1001) / 1001, method="nearest").astype(np.uint64)
+    for parts in (1, 30):
+        sizes = np.bincount(repeated_text._suffix_ranges(lead, text, splitters, parts), minlength=1001 * parts)
+        assert len(sizes) == 1001 * parts and sizes.max() < 2.5 * sizes.mean()
+
+
+def test_a_passage_in_every_chunk_sends_few_entries_to_one_group():
+    def row(chunk):  # the same run in every chunk, and one of its own
+        name, text = np.array([5, 100 + chunk], "<u8"), np.array([6, chunk], "<u8")
+        return {"range": 0, "chunk": chunk, "name": name.tobytes(), "text": text.tobytes(), "run": np.array([0, 1], "<u4").tobytes()}
+
+    told = repeated_text._compare_runs(pd.DataFrame([row(c) for c in range(50)]), hand_on=True)
+    on = told[told["range"].notna()]
+    assert sum(len(x) for x in on["name"]) == 8 * 51
+    assert told["state"].notna().sum() == 49
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(700, 6)), 2)

@@ -18,7 +18,7 @@ position, and send packed arrays for each pair of chunk and range instead of a r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +42,10 @@ RANGE_BYTES = 32 << 20
 RUNS_OF_A_NAME = 8
 #: Leading bytes that each chunk gives to the sample for the splitters.
 SAMPLED = 256
+#: Splitters at most. Their sampled ranks are good to a tenth of the suffixes between two of them.
+SPLITTERS = 1000
+#: Chunks whose entries meet in one group: a passage that every chunk holds has an entry in each.
+BLOCK_CHUNKS = 1 << 16
 
 _VALUES = random_values()
 
@@ -180,9 +184,24 @@ def _replies(chunk: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"chunk": found.astype(np.int64)} | {k: [v[own].tobytes() for own in parts] for k, v in columns.items()})
 
 
-def _compare_runs(group: pd.DataFrame) -> pd.DataFrame:
-    """Settle the runs of a range of names: tell chunks which are repeats and which to sort."""
-    chunk, (name, text, run) = _joined(group, name="<u8", text="<u8", run="<u4")
+def _unrepeated(group: pd.DataFrame, repeats: np.ndarray, **columns: str) -> pd.DataFrame:
+    """The rows of a group without the entries at the places ``repeats``."""
+    last, t = list(columns.items())[-1]
+    ends = np.cumsum([len(x) // np.dtype(t).itemsize for x in group[last]])
+    kept = np.ones(ends[-1], bool)
+    kept[repeats] = False
+    kept = np.split(kept, ends[:-1])
+    left = {c: [np.frombuffer(x, t)[k].tobytes() for x, k in zip(group[c], kept)] for c, t in columns.items()}
+    return group[["range", "chunk"]].assign(**left)
+
+
+def _compare_runs(group: pd.DataFrame, hand_on: bool = False) -> pd.DataFrame:
+    """Settle the runs of a range of names: tell chunks which are repeats and which to sort.
+
+    With ``hand_on``, rows of the runs that are no repeats so far follow, for a comparison with other blocks.
+    """
+    columns = {"name": "<u8", "text": "<u8", "run": "<u4"}
+    chunk, (name, text, run) = _joined(group, **columns)
     order = np.lexsort((run, chunk, text, name))
     chunk, name, text, run = chunk[order], name[order], text[order], run[order]
     same_name = np.zeros(len(run), bool)
@@ -193,15 +212,59 @@ def _compare_runs(group: pd.DataFrame) -> pd.DataFrame:
     texts = np.bincount(group_of, weights=~again)[group_of] if len(run) else np.empty(0)
     state = np.where(again, REPEAT, np.where(texts > 1, SORT, NEW)).astype(np.uint8)
     told = state != NEW
-    return _replies(chunk[told], run=run[told], state=state[told])
+    replies = _replies(chunk[told], run=run[told], state=state[told])
+    return pd.concat([replies, _unrepeated(group, order[again], **columns)]) if hand_on else replies
+
 
+def _compare_suffixes(group: pd.DataFrame, hand_on: bool = False) -> pd.DataFrame:
+    """Sort the suffixes of a range; tell chunks which of theirs follow an equal one.
 
-def _compare_suffixes(group: pd.DataFrame) -> pd.DataFrame:
-    """Sort the suffixes of a range; tell chunks which of theirs follow an equal one."""
-    chunk, (lead, text, place) = _joined(group, lead="<u8", text="<u8", place="<u4")
+    With ``hand_on``, rows of the other suffixes follow, for a comparison with other blocks.
+    """
+    columns = {"lead": "<u8", "text": "<u8", "place": "<u4"}
+    chunk, (lead, text, place) = _joined(group, **columns)
     order = np.lexsort((place, chunk, text, lead))
     again = order[1:][(lead[order[1:]] == lead[order[:-1]]) & (text[order[1:]] == text[order[:-1]])]
-    return _replies(chunk[again], place=place[again])
+    replies = _replies(chunk[again], place=place[again])
+    return pd.concat([replies, _unrepeated(group, again, **columns)]) if hand_on else replies
+
+
+def _compared(sent: DataFrame, compare: Callable[..., pd.DataFrame], answer: str, blocks: int, stored: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
+    """What ``compare`` tells the chunks about all they sent, as rows of chunk and ``answer``.
+
+    A range's equal entries meet first within each of ``blocks`` of chunks; the first of each block then
+    meet those of other blocks. So no group grows with the number of chunks that hold one passage.
+    """
+    schema = f"chunk long, {answer}"
+
+    def by_range(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("range").applyInPandas(lambda group: compare(group), schema)
+
+    if blocks == 1:
+        return stored(by_range(sent), name)
+    told = [c.split()[0] for c in schema.split(", ")]
+    entries = [c for c in sent.columns if c not in told]
+    columns = {c: sent.schema[c].dataType.simpleString() for c in entries}
+    # As many ranges are taken together as there are blocks, so groups stay as large as without them.
+    block = [F.floor(F.col("range") / blocks), F.pmod(F.xxhash64("chunk"), F.lit(blocks))]
+    first = stored(
+        sent.groupBy(*block).applyInPandas(
+            lambda group: compare(group, hand_on=True).reindex(columns=[*told, *columns]).astype({"range": "Int64"}),
+            ", ".join([schema, *(f"{c} {t}" for c, t in columns.items())]),
+        ),
+        f"{name}-in-blocks",
+    )
+    rest = by_range(first.where(F.col("range").isNotNull()))
+    return stored(first.where(F.col("range").isNull()).select(*told).unionByName(rest), name)
+
+
+def _suffix_ranges(lead: np.ndarray, text: np.ndarray, splitters: np.ndarray, parts: int) -> np.ndarray:
+    """The range of every suffix: by its leading bytes, then in one of ``parts`` by the hash of its text.
+
+    A very common beginning fills the ranges between several equal splitters. Equal suffixes share a range.
+    """
+    low, high = (np.searchsorted(splitters, lead >> np.uint64(8), side) for side in ("left", "right"))
+    return low * parts + (text % ((high - low + 1) * parts).astype(np.uint64)).astype(np.int64)
 
 
 def _settled(chunk: _Chunk, replies: list[dict]) -> dict[str, np.ndarray]:
@@ -226,13 +289,14 @@ def _first_of_names(runs: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray
     return own[rank < RUNS_OF_A_NAME], own[rank >= RUNS_OF_A_NAME]
 
 
-def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES, block_chunks: int = BLOCK_CHUNKS) -> DataFrame:
     """Remove every byte that a repeated 100-byte string covers.
 
     ``docs`` has doc_id and text; matches never cross documents, overlaps count, and strings are
     judged on the texts as given. Rows that share a doc_id are ordered by a hash of their text,
     null ids come first, and null texts are empty. A task holds one chunk of about ``chunk_bytes``
-    at a time, or what all chunks send for a range; there is a range for every ``range_bytes``.
+    at a time, or what up to ``block_chunks`` chunks send for a range; there is a range for every
+    ``range_bytes``.
 
     Returns one row a document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept, the remaining bytes end to end, which may begin or end inside a character.
@@ -249,6 +313,7 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes:
     total, n_chunks = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     ranges = int(total // range_bytes + 1)
     tasks = max(1, min(n_chunks, ranges * 8))
+    blocks = max(1, -(-n_chunks // block_chunks))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,7 +325,7 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes:
                 yield from _sent(row["chunk"], part, {"name": runs["name"][own], "text": runs["text"][own], "run": own.astype("<u4")})
 
     sent = chunks.repartition(tasks).mapInArrow(compare, "range long, chunk long, name binary, text binary, run binary")
-    replies = stored(sent.groupBy("range").applyInPandas(_compare_runs, "chunk long, run binary, state binary"), "runs")
+    replies = _compared(sent, _compare_runs, "run binary, state binary", blocks, stored, "runs")
     told = chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct("run", "state")).alias("runs")), "chunk", "left")
     told = stored(told, "told")
 
@@ -275,7 +340,9 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes:
                     lead = lead << 8 | text[at + k]
                 yield pa.RecordBatch.from_arrays([pa.array(lead)], names=["lead"])
 
-    steps = [i / ranges for i in range(1, ranges)]
+    coarse = min(ranges, SPLITTERS + 1)
+    parts = -(-ranges // coarse)
+    steps = [i / coarse for i in range(1, coarse)]
     sampled = chunks.repartition(tasks).mapInArrow(sample, "lead long").agg(F.percentile_approx("lead", steps, 10_000)).first()[0] if steps else None
     splitters = np.array(sampled or [], np.uint64)
 
@@ -284,13 +351,10 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes:
             for row in batch.to_pylist():
                 chunk = _Chunk.load(row["uri"])
                 lead, text, place, _ = chunk.suffixes(_settled(chunk, row["runs"]))
-                # A very common beginning fills several ranges; the rest of the text picks one of them.
-                low, high = (np.searchsorted(splitters, lead >> np.uint64(8), side) for side in ("left", "right"))
-                part = low + (text % (high - low + 1).astype(np.uint64)).astype(np.int64)
-                yield from _sent(row["chunk"], part, {"lead": lead, "text": text, "place": place.astype("<u4")})
+                yield from _sent(row["chunk"], _suffix_ranges(lead, text, splitters, parts), {"lead": lead, "text": text, "place": place.astype("<u4")})
 
     sent = told.repartition(tasks).mapInArrow(sort, "range long, chunk long, lead binary, text binary, place binary")
-    found = stored(sent.groupBy("range").applyInPandas(_compare_suffixes, "chunk long, place binary"), "suffixes")
+    found = _compared(sent, _compare_suffixes, "place binary", blocks, stored, "suffixes")
     told = told.join(found.groupBy("chunk").agg(F.collect_list("place").alias("places")), "chunk", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
