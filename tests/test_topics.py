@@ -9,10 +9,12 @@ import pytest
 
 from trendlake.plans.histories import VIEW_SERIES
 from trendlake.plans.topics import (
+    count_by_finders,
     dashboard_feed,
     interest_on_price_regression,
     joint_spikes,
     lead_lag_correlation,
+    links_once,
     spike_news_context,
     topic_coverage,
     topic_news_counts,
@@ -78,6 +80,16 @@ def test_news_links_shared_by_keywords_count_once(spark, topics):
     assert got == both | {(4, _month(0)): (2, 1), (4, _month(1)): (1, 0)}
 
 
+def test_links_are_counted_before_they_meet_topics(spark):
+    rows = [(q, _month(0), f"{q}{i}") for q in ("k1", "k2") for i in range(50)]
+    rows += [(q, _month(0), f"shared{i}") for q in ("k1", "k2") for i in range(5)] + [("k1", _month(0), None)] * 2
+    found = count_by_finders(spark.createDataFrame(rows, "query string, month date, link string"))
+    groups = sorted((r.query, r.records, r.links) for r in found.collect())
+    assert groups == [("k1", 5, 5), ("k1", 52, 50), ("k2", 5, 5), ("k2", 50, 50)]
+    both = links_once(found.selectExpr("array('k1', 'k2') AS tracked", "*")).first()
+    assert (both.records, both.links) == (112, 105)
+
+
 def test_regression_line_and_fit(spark):
     points = [(1.0, 3.0), (2.0, 5.0), (4.0, 8.0), (None, 9.0)]
     rows = [(1, x, y) for x, y in points] + [(2, 5.0, 1.0), (2, 5.0, 2.0)]

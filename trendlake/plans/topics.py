@@ -170,22 +170,40 @@ def keyword_lists(topics: DataFrame) -> DataFrame:
     return topic_keywords(topics).groupBy("topic_id").agg(F.array_sort(F.collect_set("keyword")).alias("tracked"))
 
 
+def count_by_finders(found: DataFrame) -> DataFrame:
+    """Records and distinct links per query, month and ``finders``, from rows of query, month and link.
+
+    ``finders`` stands for the whole set of queries that found a link in a month, so a link is in the same
+    group under each of them. Who adds up several queries takes a group's links once (see
+    :func:`links_once`). There are far fewer groups than links, as most links have one query.
+    """
+    per_link = found.groupBy("query", "month", "link").agg(F.count(F.lit(1)).alias("c"))
+    alone = F.when(F.col("link").isNull(), F.col("query"))  # records without a link have nothing to share
+    shared = per_link.groupBy("month", "link", alone).agg(F.collect_list(F.struct("query", "c")).alias("found"))
+    finders = F.sha2(F.to_json(F.array_sort("found.query")), 256)
+    named = shared.select("month", "link", finders.alias("finders"), "found")
+    return named.select("month", "link", "finders", F.inline("found")).groupBy("query", "month", "finders").agg(
+        F.sum("c").alias("records"), F.count("link").alias("links")
+    )
+
+
+def links_once(found: DataFrame) -> DataFrame:
+    """Records and distinct links per keyword list and month, from the groups that its keywords found."""
+    groups = found.groupBy("tracked", "month", "finders").agg(F.sum("records").alias("records"), F.max("links").alias("links"))
+    return groups.groupBy("tracked", "month").agg(F.sum("records").alias("records"), F.sum("links").alias("links"))
+
+
 def topic_news_counts(topics: DataFrame, records: DataFrame) -> DataFrame:
     """Monthly titled records and distinct links for each topic's keywords.
 
-    Records are first reduced to (query, month, link) counts. Links are then counted once for
-    each distinct list of keywords, so topics that track the same ones only share its counts.
+    Links are counted before they meet the topics, so a popular keyword's links are not repeated
+    for every topic that tracks it. Topics with the same keywords share their counts.
     """
-    per_link = records.groupBy(
-        "query", month_start(snapshot_date("extraction_at")).alias("month"), "link"
-    ).agg(F.count(F.lit(1)).alias("c"))
+    found = records.select("query", month_start(snapshot_date("extraction_at")).alias("month"), "link")
     tracked = keyword_lists(topics)
     lists = tracked.select("tracked").distinct()
-    found = lists.select("tracked", F.explode("tracked").alias("query")).join(per_link, "query")
-    counts = found.groupBy("tracked", "month").agg(
-        F.sum("c").alias("records"), F.count_distinct("link").alias("distinct_links")
-    )
-    return tracked.join(counts, "tracked").select("topic_id", "month", "records", "distinct_links")
+    counts = links_once(lists.select("tracked", F.explode("tracked").alias("query")).join(count_by_finders(found), "query"))
+    return tracked.join(counts, "tracked").select("topic_id", "month", "records", F.col("links").alias("distinct_links"))
 
 
 def spike_news_context(topics: DataFrame, events: DataFrame, records: DataFrame) -> DataFrame:
