@@ -212,24 +212,25 @@ def spike_news_context(topics: DataFrame, events: DataFrame, records: DataFrame)
     ``links`` and ``media`` count distinct non-NULL texts; ``headline`` is the title published
     first, ties by payload and position. An event without news keeps its row with zeros.
 
-    Records are first reduced to one row per (query, month, link, media), and only then meet the
-    distinct (keyword list, month) pairs that have an event, so topics and metrics sharing them
+    Records are first reduced to counts, outlets and a headline per query and month, and only then meet
+    the distinct (keyword list, month) pairs that have an event, so topics and metrics sharing them
     read the same counts.
     """
     first = F.struct("published_date", "payload_id", "position", "title")
-    published = with_published_date(records).filter(F.col("published_date").isNotNull())
-    per_link = published.groupBy("query", month_start("published_date").alias("month"), "link", "media").agg(
-        F.min(first).alias("first")
+    published = with_published_date(records).filter(F.col("published_date").isNotNull()).withColumn(
+        "month", month_start("published_date")
     )
+    per_query = published.groupBy("query", "month").agg(F.collect_set("media").alias("media"), F.min(first).alias("first"))
     tracked = keyword_lists(topics)
     spikes = events.join(tracked, "topic_id", "left")
-    months = spikes.select("tracked", "month").distinct()
-    found = months.select("tracked", "month", F.explode("tracked").alias("query")).join(per_link, ["query", "month"])
-    news = found.groupBy("tracked", "month").agg(
-        F.count_distinct("link").alias("links"), F.count_distinct("media").alias("media"),
+    wanted = spikes.select("tracked", "month").distinct().select("tracked", "month", F.explode("tracked").alias("query"))
+    links = links_once(wanted.join(count_by_finders(published.select("query", "month", "link")), ["query", "month"]))
+    news = wanted.join(per_query, ["query", "month"]).groupBy("tracked", "month").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("media")))).alias("media"),
         F.min("first").getField("title").alias("headline"),
     )
-    return spikes.join(news, ["tracked", "month"], "left").select(
+    on = ["tracked", "month"]
+    return spikes.join(links, on, "left").join(news, on, "left").select(
         "topic_id", "month", "metric", "pct_change", "event_label",
         F.coalesce("links", F.lit(0)).cast("long").alias("links"),
         F.coalesce("media", F.lit(0)).cast("long").alias("media"),
