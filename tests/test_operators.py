@@ -326,6 +326,15 @@ def test_daily_fetches_join_the_history_on_its_scale(spark):
     assert all(abs(daily[d] - 100 * true[d] / max(means.values())) < 2 for d in daily)
 
 
+def test_rescaling_broadcasts_no_fetches(spark, capsys):
+    rows = [("k", "", dt.datetime(2024, m, 1), 50, False, "2015-01-01 2024-06-01", f"2024-0{s}-01T07:00:00+07:00") for m in (1, 2) for s in (5, 6)]
+    schema = "keyword string, geo string, date timestamp_ntz, interest long, isPartial boolean, timeframe string, extraction_at string"
+    stitched = stitch_fetches(spark.createDataFrame(rows, schema))
+    assert len(stitched.collect()) == 2
+    stitched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_one_crowded_day_is_numbered_in_several_slices(spark):
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data would share one partition

@@ -10,7 +10,9 @@ get no scale and contribute nothing.
 
 Plan: values are reduced to one row per (series, fetch, date); the linking join is on
 (keyword, geo, date, next fetch), so a popular keyword spreads over its fetches; the
-per-series windows run over fetch-level rows (one per fetch), never over values.
+per-series windows run over fetch-level rows (one per fetch), never over values. Both sides of
+every join grow with the fetches, so all are merge joins: broadcasts would pass through the driver,
+several at once.
 """
 
 from __future__ import annotations
@@ -39,17 +41,17 @@ def fetch_links(values: DataFrame) -> DataFrame:
     newer = Window.partitionBy(*SERIES).orderBy("at", "extraction_at")
     fetches = fetches.withColumn("next_stamp", F.lead("extraction_at").over(newer))
     old = values.filter(F.col("interest").isNotNull()).join(
-        fetches.select(*SERIES, "extraction_at", "next_stamp").filter(F.col("next_stamp").isNotNull()),
+        fetches.select(*SERIES, "extraction_at", "next_stamp").filter(F.col("next_stamp").isNotNull()).hint("merge"),
         [*SERIES, "extraction_at"],
     )
     new = values.filter(F.col("interest").isNotNull()).select(
         *SERIES, F.col("extraction_at").alias("next_stamp"), "date", F.col("interest").alias("next_interest")
     )
-    overlap = old.join(new, [*SERIES, "next_stamp", "date"]).groupBy(*SERIES, "extraction_at").agg(
+    overlap = old.join(new.hint("merge"), [*SERIES, "next_stamp", "date"]).groupBy(*SERIES, "extraction_at").agg(
         F.sum("interest").alias("old_sum"), F.sum("next_interest").alias("new_sum")
     )
     ratio = F.when(F.col("old_sum") > 0, F.col("new_sum").cast("double") / F.col("old_sum"))
-    return fetches.join(overlap, [*SERIES, "extraction_at"], "left").select(
+    return fetches.join(overlap.hint("merge"), [*SERIES, "extraction_at"], "left").select(
         *SERIES, "extraction_at", "at", "next_stamp", ratio.alias("link_ratio")
     )
 
@@ -73,7 +75,7 @@ def rescale_chain(records: DataFrame, prefix: str = "2015-01-01 ") -> DataFrame:
     """One consistently scaled value per (keyword, geo, date), on the newest fetch's scale."""
     values = fetch_values(records, prefix)
     scales = fetch_scales(fetch_links(values))
-    scaled = values.filter(F.col("interest").isNotNull()).join(scales, [*SERIES, "extraction_at"]).filter(
+    scaled = values.filter(F.col("interest").isNotNull()).join(scales.hint("merge"), [*SERIES, "extraction_at"]).filter(
         F.col("scale").isNotNull()
     )
     picked = scaled.groupBy(*SERIES, "date").agg(
@@ -108,13 +110,13 @@ def rescale_daily(records: DataFrame, monthly: DataFrame, timeframe: str = "toda
         F.avg("value").alias("own"), F.count(F.lit(1)).alias("days")
     ).filter(F.col("days") >= FULL_MONTH_DAYS)
     known = monthly.select(*SERIES, F.col("date").alias("month"), F.col("interest").alias("history"))
-    sums = means.join(known, [*SERIES, "month"]).groupBy(*SERIES, "extraction_at").agg(
+    sums = means.join(known.hint("merge"), [*SERIES, "month"]).groupBy(*SERIES, "extraction_at").agg(
         F.sum("own").alias("own"), F.sum("history").alias("history")
     )
     scales = sums.filter((F.col("own") > 0) & (F.col("history") > 0)).select(
         *SERIES, "extraction_at", (F.col("history") / F.col("own")).alias("scale")
     )
-    scaled = days.join(scales, [*SERIES, "extraction_at"]).withColumn("at", stamp_instant("extraction_at"))
+    scaled = days.join(scales.hint("merge"), [*SERIES, "extraction_at"]).withColumn("at", stamp_instant("extraction_at"))
     newest = F.max_by(F.struct("value", "scale", "at"), F.struct("at", "extraction_at"))
     return scaled.groupBy(*SERIES, "date").agg(newest.alias("w"), F.count(F.lit(1)).cast("int").alias("fetches")).select(
         *SERIES, "date",
