@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlake.operators import upsert
+from trendlake.operators.changes import row_changes
 from trendlake.plans import histories, incremental, panel
 from trendlake.sources import sinks
 
@@ -141,3 +142,14 @@ def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path):
     assert spark.table("gold_stops.t").count() == 5
     assert sinks.materialize_table(old.where("id > 1"), "gold_stops.t", str(tmp_path)).count() == 3  # may read itself
     assert sinks.materialize_table(old.selectExpr("id", "1 as more"), "gold_stops.t", str(tmp_path)).columns == ["id", "more"]
+
+
+def test_changes_compare_a_days_best_row_in_one_sort(spark, capsys):
+    new = spark.createDataFrame(
+        [("a", "2024-01-02", 1, 5), ("a", "2024-01-02", 2, 6), ("a", "2024-01-03", 3, 6), ("a", "2024-01-04", 4, 7), ("a", "2024-01-04", 4, 7)],
+        "date string, snapshot_date string, at int, views int",
+    ).withColumn("snapshot_date", F.to_date("snapshot_date"))
+    found = row_changes(new.limit(0).drop("snapshot_date"), new, ["date"], F.struct("at"), ["views"])
+    assert sorted((r.snapshot_date.day, r.kind) for r in found.collect()) == [(2, "added"), (4, "changed")]
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out

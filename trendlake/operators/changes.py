@@ -22,15 +22,14 @@ def row_changes(base: DataFrame, new: DataFrame, keys: Sequence[str], rank: Colu
     """Changes where the row with the highest ``rank`` wins each key and rows never go.
 
     ``new`` has a snapshot_date besides the columns of ``base``. A winner with equal values
-    changes nothing. One shuffle on the keys serves the aggregation and the window, which runs over the
-    dates on which a key landed.
+    changes nothing. The window runs over the rows that landed for a key; only the first row of a day
+    can differ from the one before it.
     """
     best = F.struct(rank.alias("rank"), F.struct(*values).alias("state")).alias("best")
     landed = new.select(*keys, F.col("snapshot_date").alias("day"), best)
     before_all = base.select(*keys, F.lit(None).cast("date").alias("day"), best)
-    daily = before_all.unionByName(landed).repartition(*keys).groupBy(*keys, "day").agg(F.max("best").alias("best"))
-    in_time = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("day"))
-    running = daily.withColumn("state", F.max("best").over(in_time.rowsBetween(Window.unboundedPreceding, 0))["state"])
+    in_time = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("day"))  # a day's rows are peers and get one state
+    running = before_all.unionByName(landed).withColumn("state", F.max("best").over(in_time)["state"])
     compared = running.withColumn("before", F.lag("state").over(in_time))
     return compared.where(F.col("day").isNotNull() & ~F.col("state").eqNullSafe(F.col("before"))).select(
         F.col("day").alias("snapshot_date"), "date", F.when(F.col("before").isNull(), "added").otherwise("changed").alias("kind")

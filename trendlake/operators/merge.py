@@ -17,12 +17,6 @@ from trendlake.functions.stamps import bar_date, stamp_instant
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def _nulls_lowest(c: Column) -> list[Column]:
-    """Two sort fields that order NULL (and NaN) below every value."""
-    clean = clean_double(c)
-    return [clean.isNotNull(), F.coalesce(clean, F.lit(0.0))]
-
-
 def price_rows(bars: DataFrame) -> DataFrame:
     """Landed bars with the bar's calendar date, NaN closes as NULL and the stamp's instant."""
     return bars.select(
@@ -41,9 +35,8 @@ def price_rank() -> list[Column]:
 
     NULL and NaN are lowest; the last fields only settle which of the two is kept.
     """
-    prices = [f for c in ("close", "open", "high", "low") for f in _nulls_lowest(F.col(c))]
-    volume = [F.col("volume").isNotNull(), F.coalesce(F.col("volume"), F.lit(0))]
-    return [*prices, *volume, *[F.col(c).isNotNull() for c in ("open", "high", "low")]]
+    prices = [clean_double(c).alias(f"{c}_rank") for c in ("close", "open", "high", "low")]  # structs order NULL lowest
+    return [*prices, F.col("volume"), *[F.col(c).isNotNull() for c in ("open", "high", "low")]]
 
 
 def merge_price_history(bars: DataFrame) -> DataFrame:
