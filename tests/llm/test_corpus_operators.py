@@ -62,6 +62,30 @@ def test_cached_pieces_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_cut_at_punctuation_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, rng = Tokenizer.from_file(path), random.Random(2)
+    with open(path) as f:
+        encoder = token_files.PieceEncoder(f.read(), "<u4")
+    latin = [chr(c) for c in range(0x250)]
+    others = [*" \n'.,", "'re", "'s", *"\u0301\u2003\u2019\u3000\ufeffжλक字٣Ⅷ𐄀𝟗😀", "<|endoftext|>"]
+    texts = [f"{c}{mark}{c}" for c in latin for mark in "'._ "]
+    texts += ["".join(rng.choice(rng.choice((latin, others))) for _ in range(rng.randint(0, 12))) for _ in range(20000)]
+    tokenizer.encode_special_tokens = True
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert encoder.encode([]) == [] and encoder.encode(["", ""]) == [b"", b""]
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        encoder = token_files.PieceEncoder(f.read(), "<u2")
+    encoder.encode([" maple, maple. maple; maple's maple", " été! été?"])
+    assert set(encoder.known) == {" maple", ",", ".", ";", "'s", " été", "!", "?"}
+
+
 def _brute_fingerprint(text):
     import xxhash
 

@@ -14,7 +14,8 @@ file; a running sum over it gives each file's base in the whole token stream.
 
 from __future__ import annotations
 
-import re
+import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -34,14 +35,30 @@ NULL_ID = -(1 << 63)
 REMEMBERED_BYTES = 96 << 20
 PIECE_COST = 170
 
-# White space as the byte-level split pattern knows it. A text may be cut before any run of it:
-# no piece of that pattern reaches from a visible character into white space.
-_SPACE = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# White space as the byte-level split pattern knows it. A text may be cut before any run of it, and between
+# a letter or digit and a punctuation mark: no piece of that pattern reaches across either place.
+_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_IS_SPACE, _IS_LETTER, _IS_MARK = 1, 2, 3
+_KINDS = np.zeros(max(_SPACE) + 2, np.uint8)  # by code point; the last entry stands for all above
+_KINDS[[c for c in range(0x250) if chr(c).isalnum()]] = _IS_LETTER  # ASCII and Latin; other scripts are cut at white space only
+_KINDS[[ord(c) for c in string.punctuation]] = _IS_MARK
+_KINDS[list(_SPACE)] = _IS_SPACE
 
 _encoders: dict[int, "PieceEncoder"] = {}
 
 
+def _piece_starts(text: str, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where pieces start in the UTF-8 bytes ``data`` of ``text``, which joins texts that begin at ``starts``; then its end."""
+    kinds = _KINDS.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+    before, here = kinds[:-1], kinds[1:]
+    first = np.zeros(len(kinds), bool)
+    first[1:] = (here == _IS_SPACE) & (before != _IS_SPACE) | (here == _IS_MARK) & (before == _IS_LETTER)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-1][(data & 0xC0) != 0x80] = first  # a character's first byte
+    cut[starts] = True
+    return np.flatnonzero(cut)
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of recurring words."""
 
@@ -56,15 +73,21 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of a flat array."""
-        pieces = [_PIECES.findall(t) for t in texts]
-        new = list(set().union(*pieces).difference(self.known))
+        column = pa.array(texts, pa.large_string())
+        starts = np.frombuffer(column.buffers()[1], np.int64)[: len(texts) + 1]
+        cuts = _piece_starts("".join(texts), np.frombuffer(column.buffers()[2] or b"", np.uint8), starts)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), column.buffers()[2]).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self.known]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
         size = np.dtype(self.dtype).itemsize
         ends = list(accumulate(len(ids) * size for ids in found))
         self.known.update(zip(new, (flat[a:b] for a, b in zip([0, *ends], ends))))
-        get = self.known.__getitem__
-        encoded = [b"".join(map(get, p)) for p in pieces]
+        ids = pa.array([self.known[p] for p in distinct], pa.large_binary()).take(pieces.indices)
+        joined = (ids.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(cuts, starts)].tolist()
+        encoded = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
         more = sum(map(len, new)) + len(flat) + PIECE_COST * len(new)
         if self.size + more > REMEMBERED_BYTES:  # frequent pieces came early; the latest are rare
             for piece in new:
@@ -79,6 +102,7 @@ def _encoder(tokenizer_json: str, dtype: str) -> PieceEncoder:
     key = hash((tokenizer_json, dtype))
     if key not in _encoders:
         _encoders.clear()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         _encoders[key] = PieceEncoder(tokenizer_json, dtype)
     return _encoders[key]
 
