@@ -153,3 +153,22 @@ def test_changes_compare_a_days_best_row_in_one_sort(spark, capsys):
     assert sorted((r.snapshot_date.day, r.kind) for r in found.collect()) == [(2, "added"), (4, "changed")]
     found.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_merged_rows_are_written_where_they_were_merged(spark, landed, tmp_path, monkeypatch):
+    landed_dir, _ = landed
+    write, plans = upsert.replace_partitions, []
+
+    def seen(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(upsert, "replace_partitions", seen)
+    histories.build_upsert_price_history(spark, landed_dir, str(tmp_path / "prices"))
+    histories.build_upsert_pageviews(spark, landed_dir, str(tmp_path / "views"))
+    assert len(plans) == 2
+    for plan in plans:
+        assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(date") == 1
+    files = [f for f in _files(tmp_path / "prices") if f.endswith(".parquet")]
+    months = {os.path.dirname(f) for f in files}
+    assert len(files) < len(months) + 8  # each of 8 tasks shares at most its first month with another

refresh_new_snapshots: write merged rows where they were merged

Symptom: Upserts of prices and pageviews sent their rows over the network twice: once to merge them by key, once to write them by month.
Evidence: With 4.0 million bars and 1.6 million pageview items, the price upsert wrote 304 MB of shuffle files and that of pageviews 62 MB.
Fix: Rows are dealt out in ranges of date and series. A task then merges few months and writes them itself; a busy month is spread over several ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2296 -> 2043 s, shuffle 11.38 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.88 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 9679 -> 8986 s, shuffle 69.64 -> 46.58 GB, spill 11.24 -> 1.42 GB, read 13.49 -> 17.40 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 2619 -> 2619 MB; with hot keys, at 1 GB of input CPU 2221 -> 2235 s, shuffle 11.21 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 3.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 471 -> 503 MB.

@@ -9,13 +9,14 @@ or two; the interest table by hash buckets of its series. An upsert replaces the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlake.operators.merge import (
+    PAGEVIEW_KEY,
     PRICE_COLUMNS,
     dated_views,
     latest_interest_fetch,
@@ -27,6 +28,8 @@ from trendlake.session import path_exists
 from trendlake.sources.sinks import finish_replacement, replace_partitions
 
 KEY = ("ticker", "date")
+#: What names a pageview series.
+VIEW_SERIES_KEY = tuple(c for c in PAGEVIEW_KEY if c != "date")
 
 
 def price_order(at: str = "at") -> Column:
@@ -60,11 +63,15 @@ def series_part() -> Column:
     return F.pmod(F.xxhash64("keyword", "geo"), F.lit(BUCKETS)).cast("int")
 
 
-def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], part: Column) -> DataFrame:
+def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], part: Column, in_order: Sequence[str] = ()) -> DataFrame:
     """Merge ``new``, rows as ``merge`` returns them, into the table at ``path``; return a scan of it.
 
     Rows that ``merge`` compares must agree in ``part``, by which the table is partitioned. Only
     the partitions of the new rows are read and replaced, and a stop at any point loses none.
+
+    ``in_order`` names columns in which compared rows agree too, and whose order is that of ``part``. Tasks then get
+    ranges of these, each within few partitions, so merged rows are written where they are instead of crossing
+    the network again.
     """
     spark = new.sparkSession
     schema = new.withColumn("part", part).schema
@@ -72,7 +79,9 @@ def _upsert(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame],
     if path_exists(spark, path):
         finish_replacement(spark, path, "part", schema)
         rows = stored_part(spark, path, schema, touched_parts(new, part)).unionByName(new)
-    replace_partitions(merge(rows).withColumn("part", part), path, "part")
+    if in_order:
+        rows = rows.repartitionByRange(*in_order)
+    replace_partitions(merge(rows).withColumn("part", part), path, "part", clustered=bool(in_order))
     return spark.read.schema(schema).parquet(path).drop("part")
 
 
@@ -99,7 +108,7 @@ def upsert_prices(bars: DataFrame, path: str) -> DataFrame:
 
     The table also keeps each key's ``stamps``, so a fetch that lands again is not counted twice.
     """
-    return _upsert(stored_prices(bars), path, merge_stored_prices, month_part()).drop("stamps")
+    return _upsert(stored_prices(bars), path, merge_stored_prices, month_part(), ("date", "ticker")).drop("stamps")
 
 
 def upsert_interest(records: DataFrame, path: str) -> DataFrame:
@@ -124,4 +133,4 @@ def upsert_views(items: DataFrame, path: str) -> DataFrame:
 
     The table also keeps the winner's ``item_index``, which settles ties.
     """
-    return _upsert(dated_views(items), path, newest_views, month_part()).drop("item_index")
+    return _upsert(dated_views(items), path, newest_views, month_part(), ("date", *VIEW_SERIES_KEY)).drop("item_index")

@@ -195,14 +195,15 @@ def finish_replacement(spark: SparkSession, path: str, by: str, schema: StructTy
         _take_over(spark, path, by, schema)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str, clustered: bool = False) -> None:
     """Replace the partitions of a stored table that occur in ``df``; others stay as they are.
 
     Spark removes old partitions before it moves new ones in, so a stop in between would lose
     rows. The new partitions are therefore written beside the table first, where
-    :func:`finish_replacement` finds them. ``df`` may read the table.
+    :func:`finish_replacement` finds them. ``df`` may read the table. Its rows are dealt out by partition first, unless
+    each task already holds rows of few: ``clustered``.
     """
-    rows = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
+    rows = (df if clustered else df.hint("rebalance", by)).write.mode("overwrite").partitionBy(by)
     if path_exists(df.sparkSession, path):
         rows.parquet(_beside(path))
         _take_over(df.sparkSession, path, by, df.schema)
