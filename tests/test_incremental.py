@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,14 @@ def test_merged_rows_are_written_where_they_were_merged(spark, landed, tmp_path,
     files = [f for f in _files(tmp_path / "prices") if f.endswith(".parquet")]
     months = {os.path.dirname(f) for f in files}
     assert len(files) < len(months) + 8  # each of 8 tasks shares at most its first month with another
+
+
+def test_price_changes_tell_null_from_nan_and_settle_ties(spark, small_dir):
+    nan, columns = float("nan"), "ticker string, date timestamp_ntz, open double, high double, low double, close double, volume bigint, extraction_at string"
+    states = [(1.0, 5), (nan, 5), (None, 5), (None, 5), (2.0, None), (2.0, 7)]  # opens and volumes, one a day
+    rows = [("A", datetime(2024, 1, 1), o, 3.0, 1.0, 2.0, v, f"2024-02-0{d}T00:00:00+00:00") for d, (o, v) in enumerate(states, 1)]
+    rows += [rows[-1], ("A", datetime(2024, 1, 1), 1.5, 3.0, 1.0, 2.0, 9, rows[-1][-1])]  # repeated; same stamp, lower open
+    bars, prices = spark.createDataFrame(rows, columns), incremental._feeds(spark, small_dir)[0]
+    found = prices.changes(prices.typed(bars).limit(0), bars)
+    assert sorted((r.snapshot_date.day, r.kind) for r in found.collect()) == [(1, "added"), (2, "changed"), (3, "changed"), (5, "changed"), (6, "changed")]
+    assert prices.changes(prices.typed(bars), bars).count() == 0  # all of them are stored already

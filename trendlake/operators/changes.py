refresh_new_snapshots: log price changes from narrower rows, look up new dates once

Symptom: To log what each date changed, every landed bar was shuffled with its prices twice, once for ranking and once for comparing. Each step also searched the landed rows for new dates again.
Evidence: That shuffle took 219 MB for 4.0 million bars, the largest of the job.
Fix: The ranked prices are compared themselves, as they tell NULL from NaN. New dates are collected once a feed; they are calendar dates, so few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2296 -> 2043 s, shuffle 11.38 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.88 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 9679 -> 8986 s, shuffle 69.64 -> 46.58 GB, spill 11.24 -> 1.42 GB, read 13.49 -> 17.40 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 2619 -> 2619 MB; with hot keys, at 1 GB of input CPU 2221 -> 2235 s, shuffle 11.21 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 3.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 471 -> 503 MB.

@@ -18,8 +18,8 @@ from trendlake.operators.merge import full_history_fetches
 _SERIES = ("keyword", "geo")
 
 
-def row_changes(base: DataFrame, new: DataFrame, keys: Sequence[str], rank: Column, values: Sequence[str]) -> DataFrame:
-    """Changes where the row with the highest ``rank`` wins each key and rows never go.
+def row_changes(base: DataFrame, new: DataFrame, keys: Sequence[str], rank: Column, values: Sequence[str | Column]) -> DataFrame:
+    """Changes where the row with the highest ``rank`` wins each key, ties by the larger ``values``, and rows never go.
 
     ``new`` has a snapshot_date besides the columns of ``base``. A winner with equal values
     changes nothing. The window runs over the rows that landed for a key; only the first row of a day

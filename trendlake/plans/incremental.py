@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.stamps import bar_date, snapshot_date, stamp_instant
 from trendlake.operators.changes import changes_by_date, row_changes, series_changes
-from trendlake.operators.merge import PAGEVIEW_KEY, PRICE_COLUMNS, dated_views, full_history_fetches
+from trendlake.operators.merge import PAGEVIEW_KEY, dated_views, full_history_fetches, price_rank
 from trendlake.operators.monthly import monthly_price_stats, monthly_views
 from trendlake.operators.upsert import (
     KEY,
+    VIEW_SERIES_KEY,
     month_part,
-    price_order,
     series_part,
     stored_part,
     stored_prices,
@@ -51,7 +51,6 @@ from trendlake.sources.payloads import pageview_items_with_dates
 from trendlake.sources.sinks import finish_replacement, materialize_table, replace_partitions, stored_table
 
 LOG = "snapshot_date date, added bigint, changed bigint, removed bigint, months bigint"
-VIEW_SERIES_KEY = [c for c in PAGEVIEW_KEY if c != "date"]
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,8 @@ def _interest_rows(records: DataFrame) -> DataFrame:
 def _feeds(spark: SparkSession, landed_dir: str) -> list[Feed]:
     def price_changes(base: DataFrame, bars: DataFrame) -> DataFrame:
         new = stored_prices(bars).withColumn("snapshot_date", snapshot_date(F.col("stamps")[0]))
-        return row_changes(base, new, KEY, price_order("extraction_at"), PRICE_COLUMNS)
+        # Ranks hold the prices, so rows need not carry them twice.
+        return row_changes(base, new, KEY, F.col("extraction_at"), price_rank())
 
     def decoded(payloads: DataFrame) -> DataFrame:
         return stored_table(pageview_items_with_dates(payloads), "pageview-items")  # bodies are parsed once
@@ -124,8 +124,10 @@ def refresh_feed(feed: Feed, root: str) -> None:
         planned = _log(spark, plan).join(done, "snapshot_date", "left_anti")
         resumed = not planned.isEmpty()
         days = planned.select("snapshot_date") if resumed else landed.select("snapshot_date").distinct().join(done, "snapshot_date", "left_anti")
-        if not resumed and days.isEmpty():
+        dates = days.collect()  # looked up once, not by every step below
+        if not dates:
             return
+        days = spark.createDataFrame(dates, "snapshot_date date")
         new = feed.prepare(landed.join(F.broadcast(days), "snapshot_date", "left_semi").drop("snapshot_date"))
         typed = feed.typed(new)
         parts = touched_parts(typed, feed.part)
@@ -141,6 +143,8 @@ def refresh_feed(feed: Feed, root: str) -> None:
         if feed.monthly:
             _refresh_months(merged, parts, feed.monthly, f"{root}/monthly/{feed.name}")
         planned.coalesce(1).write.mode("append").parquet(ledger)
+        if not resumed:
+            return
 
 
 def refresh_facts(spark: SparkSession, root: str) -> None:
