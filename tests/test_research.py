@@ -107,6 +107,20 @@ def test_impact_equals_a_plain_search(spark):
         assert r.median_change == (pytest.approx(statistics.median(found)) if found else None)
 
 
+def test_impact_works_out_changes_once_and_counts_repeated_months(spark):
+    rows = [(t, _month(m), Decimal(m + 1), None) for t in (1, 1, 2, None) for m in range(3)]  # topic 1 comes twice
+    panel = spark.createDataFrame(rows, "topic_id long, month date, interest_all decimal(18,2), wiki_views_total long")
+    spikes = spark.createDataFrame(
+        [(1, _month(1), "oil_price", "spike_up"), (1, _month(1), "oil_price", "spike_up"), (None, _month(1), "oil_price", "spike_up")],
+        "topic_id long, month date, metric string, event_type string",
+    )
+    impact = impact_of_price_spikes(panel, spikes)
+    assert "interest_all" not in impact._jdf.queryExecution().optimizedPlan().toString()  # the median reads stored changes
+    got = {(r.event_type, r.months_after): (r.changes, r.mean_change) for r in impact.collect() if r.metric == "google_all" and r.changes}
+    # A month later starts from 1: topic 1 has two rows with two spikes each; topics 2 and none have no spike.
+    assert got == {("spike_up", 0): (4, 100), ("spike_up", 1): (4, 200), ("none", 0): (6, pytest.approx(200 / 3)), ("none", 1): (2, 200)}
+
+
 def test_impact_of_no_spikes_has_all_rows(spark):
     panel = spark.createDataFrame([], "topic_id long, month date, interest_all decimal(18,2), wiki_views_total long")
     events = spark.createDataFrame([], "topic_id long, month date, metric string, event_type string")

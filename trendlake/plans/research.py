@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ REACTIONS = {m: TOPIC_METRICS[m] for m in ("google_all", "wiki_views")}
 MONTHS_AFTER = 6
 
 
-def changes_after(panel: DataFrame, metrics: Mapping[str, str] = REACTIONS, months: int = MONTHS_AFTER) -> DataFrame:
+def changes_after(panel: DataFrame, metrics: Mapping[str, str] = REACTIONS, months: int = MONTHS_AFTER,
+                  labels: Sequence[str] = ()) -> DataFrame:
     """For every panel row, each metric's percent change from the month before to 0..``months`` months later.
 
     Months are those of the calendar. A change that lacks either month, or starts from 0, is left out.
+    ``labels`` are further columns of the panel that its changes keep.
     """
     in_time = Window.partitionBy("topic_id").orderBy("number")
     value = lambda c, k: F.first(c).over(in_time.rangeBetween(k, k))
@@ -33,18 +35,22 @@ def changes_after(panel: DataFrame, metrics: Mapping[str, str] = REACTIONS, mont
         for metric, c in metrics.items() for k in range(months + 1)
     ]
     numbered = panel.withColumn("number", F.year("month") * 12 + F.month("month"))
-    rows = numbered.select("topic_id", "month", F.array(*changes).alias("changes"))
-    return rows.select("topic_id", "month", F.inline("changes")).filter(F.col("change").isNotNull())
+    rows = numbered.select("topic_id", "month", *labels, F.array(*changes).alias("changes"))
+    return rows.select("topic_id", "month", *labels, F.inline("changes")).filter(F.col("change").isNotNull())
 
 
 def impact_of_price_spikes(panel: DataFrame, events: DataFrame) -> DataFrame:
     """How interest and pageviews moved after months with a price spike up, one down, and none.
 
     One row per kind of month, metric and number of months after; a kind without changes has ``changes`` 0.
+
+    Plan: months get their kind before they are repeated for every change, so only panel rows are joined. The changes
+    are stored, as their median takes several passes over them.
     """
     spikes = events.filter(F.col("metric") == "oil_price").select("topic_id", "month", "event_type")
-    changes = changes_after(panel).join(spikes, ["topic_id", "month"], "left").fillna("none", ["event_type"])
+    starts = panel.join(spikes, ["topic_id", "month"], "left").fillna("none", ["event_type"])
     keys = ["event_type", "metric", "months_after"]
+    changes = stored_table(changes_after(starts, labels=["event_type"]).select(*keys, "change"), "changes-after-spikes")
     every = panel.sparkSession.range(1)
     for name, values in zip(keys, (SPIKE_TYPES, tuple(REACTIONS), range(MONTHS_AFTER + 1))):
         every = every.select("*", F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
