@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import statistics
 
+import numpy as np
+
 from trendlake.operators import tracking
 from trendlake.operators.tracking import closest_series, monthly_series
 
@@ -51,3 +53,21 @@ def test_equals_a_search_over_all_pairs(spark, monkeypatch):
 def test_no_series_give_no_rows(spark):
     empty = monthly_series(spark.createDataFrame([], "id string, month date, v double"), "id", "v", 2)
     assert closest_series(empty, empty).count() == 0
+
+
+def test_screen_keeps_every_winner_and_drops_most_pairs():
+    rng = np.random.default_rng(4)
+    some, others = (np.round(np.cumsum(rng.normal(size=(n, 90)), axis=1), 2) for n in (6, 400))
+    others[1], others[2] = -2 * others[0], others[0]  # equal up to rounding
+    others[3], others[4] = others[0] * 1e200, others[0] + 1e12  # sums of squares overflow, or cancel out
+    others[5, :60] = 7  # constant over most months
+    for side in (some, others):
+        side[rng.random(side.shape) < 0.3] = np.nan
+    others[6, 10:] = np.nan  # too short
+    flags = tracking.near_closest(some, others, 10, 24)
+    assert not flags[:, 6].any() and flags.mean() < 0.1
+    for one, near in zip(some, flags):
+        with np.errstate(over="ignore"):
+            r, months = tracking.correlations(one, others)
+        parts = np.where((months >= 24) & ~np.isnan(r), np.floor(np.abs(r) * 10_000 + 0.5), -1)
+        assert near[np.argsort(-parts, kind="stable")[:10]].all()

keywords_tracking_price: screen all pairs of series with matrix products

Symptom: Every ticker is compared with every keyword one pair at a time, so this part grows with the product of their numbers.
Evidence: Python workers took 62 CPU seconds a GB of input, and the one task that compares series ran 4.4 s.
Fix: Matrix products give near-exact correlations of all pairs; only those near the k best are worked out exactly. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 854 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 62 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 23607 -> 6535 s, shuffle 18.47 -> 18.47 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 451 -> 84 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 1510 -> 769 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 75 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -13,6 +13,10 @@ from trendlake.sources.sinks import stored_table
 
 #: Series of one side that a task compares at a time; two blocks of monthly series take a few MB.
 BLOCK_SERIES = 2000
+#: Series whose pairs with a block are screened together; the matrices of their pairs stay smaller than the block.
+SCREENED_SERIES = 8
+#: How far a screened correlation may lie below the k-th best and still win: a rounding step of 4 places, and as much again.
+MARGIN = 2e-4
 
 
 def monthly_series(rows: DataFrame, name: str, value: str, min_months: int) -> DataFrame:
@@ -62,6 +66,27 @@ def correlations(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where(varies, np.clip(r, -1, 1), np.nan), months
 
 
+def near_closest(some: np.ndarray, others: np.ndarray, k: int, min_months: int) -> np.ndarray:
+    """For each row of ``some``, which rows of ``others`` may be among its ``k`` closest, as a matrix of flags.
+
+    Matrix products give the sums over common months of all pairs at once, which is far cheaper than
+    :func:`correlations` but rounds differently. So pairs within ``MARGIN`` of the k-th best stay in, and so do pairs
+    with a nearly constant side, whose sums cancel out. The result holds every winner and few others.
+    """
+    x_known, y_known = (~np.isnan(side) * 1.0 for side in (some, others))
+    x, y = (np.where(np.isnan(side), 0, side) for side in (some, others))
+    with np.errstate(all="ignore"):  # pairs without a result are settled by the comparisons below
+        n, sum_x, sum_y = x_known @ y_known.T, x @ y_known.T, x_known @ y.T
+        all_x, all_y = n * ((x * x) @ y_known.T), n * (x_known @ (y * y).T)
+        spread_x, spread_y = all_x - sum_x * sum_x, all_y - sum_y * sum_y
+        r = np.abs(n * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        sure = (spread_x > 1e-8 * all_x) & (spread_y > 1e-8 * all_y) & np.isfinite(r)
+    enough = n >= min_months
+    r = np.where(enough & sure, r, -1)
+    bar = np.partition(r, -k, axis=1)[:, -k, None] if k < len(others) else -1
+    return enough & (~sure | (r >= bar - MARGIN))
+
+
 def closest_series(series: DataFrame, candidates: DataFrame, k: int = 10, min_months: int = 24) -> DataFrame:
     """The ``k`` candidates with the strongest correlation to each series, as (name, rank, candidate, months, corr).
 
@@ -70,7 +95,8 @@ def closest_series(series: DataFrame, candidates: DataFrame, k: int = 10, min_mo
     rounded half away from zero to 4 places; ranks go by its absolute value, then by candidate.
 
     Plan: both sides are cut into blocks of bounded size, and each task compares one block with
-    another and keeps ``k`` candidates a series, so pairs are neither shuffled nor stored.
+    another and keeps ``k`` candidates a series, so pairs are neither shuffled nor stored. Matrix products
+    screen all pairs of two blocks; only those near the best are worked out one by one.
     """
     let_workers_import(series.sparkSession)
     sides = [stored_table(df, "monthly-series") for df in (series, candidates)]
@@ -90,16 +116,19 @@ def closest_series(series: DataFrame, candidates: DataFrame, k: int = 10, min_mo
             first = min(min(m) for m in block["months"])
             last = max(max(m) for m in block["months"])
             names, grid = rivals["name"].to_numpy(), _grid(rivals, first, last)
-            for name, values in zip(targets["name"], _grid(targets, first, last)):
-                r, months = correlations(values, grid)
-                found = np.flatnonzero((months >= min_months) & ~np.isnan(r))
-                parts = np.floor(np.abs(r[found]) * 10_000 + 0.5)
-                best = np.argsort(-parts, kind="stable")[:k]  # equal ones stay in the order of their names
-                rows = found[best]
-                out.append(pd.DataFrame({
-                    "name": name, "candidate": names[rows], "months": months[rows],
-                    "parts": (np.sign(r[rows]) * parts[best]).astype("int64"),
-                }))
+            own = _grid(targets, first, last)
+            for start in range(0, len(own), SCREENED_SERIES):
+                some = slice(start, start + SCREENED_SERIES)
+                for name, values, near in zip(targets["name"].iloc[some], own[some], near_closest(own[some], grid, k, min_months)):
+                    r, months = correlations(values, grid[near])
+                    found = np.flatnonzero((months >= min_months) & ~np.isnan(r))
+                    parts = np.floor(np.abs(r[found]) * 10_000 + 0.5)
+                    best = np.argsort(-parts, kind="stable")[:k]  # equal ones stay in the order of their names
+                    rows = found[best]
+                    out.append(pd.DataFrame({
+                        "name": name, "candidate": names[near][rows], "months": months[rows],
+                        "parts": (np.sign(r[rows]) * parts[best]).astype("int64"),
+                    }))
         return pd.concat(out)
 
     best = blocks.groupBy("a", "b").applyInPandas(compare, "name string, candidate string, months int, parts int")
